@@ -7,9 +7,10 @@ the same in scoring as in training, whatever the order of a table's columns.
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,23 @@ _VECTOR, _TREE_MEAN = "_inputs", "_tree_mean"
 _ROWS_FOR_ONE_TASK = 2_500
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """MLlib's model, except that its trees get their Python wrappers only when asked for.
+
+    PySpark otherwise makes them while it looks for the model's parameters. That costs thousands of
+    calls into the JVM under the interpreter lock, and lets concurrent fits run only one at a time.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 def train(
     cohort: DataFrame, inputs: Sequence[str], settings: ForestSettings = DEFAULT_FOREST, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
@@ -45,7 +63,7 @@ def train(
     # MLlib draws its bootstrap samples by partition and position, so both are pinned to the license.
     tasks = math.ceil(math.sqrt(size / _ROWS_FOR_ONE_TASK))
     examples = cohort.repartition(tasks, "license_no").sortWithinPartitions("license_no")
-    forest = RandomForestRegressor(
+    forest = _Forest(
         featuresCol=_VECTOR,
         labelCol=LABEL,
         predictionCol=_TREE_MEAN,

@@ -8,13 +8,16 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
     """Join ``rows``, in which a key may be hot, to a table that was just aggregated by that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. An aggregate on the join key does not: the join would reuse its partitioning, and a
-    hot key would land in one task. Restating the key as an expression gives that narrow side a
-    shuffle of its own. Spark then knows its true size, and broadcasts it if it is small.
+    shuffle. An aggregate on the join key does not: a plain join would reuse its partitioning, and a
+    hot key would land in one task. A null-safe comparison hashes keys differently, which gives the
+    narrow side a shuffle of its own. Spark then also knows its true size, and broadcasts it if it
+    is small. Null keys still match nothing.
     """
-    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
+    own = F.col(key)
+    matches = own.eqNullSafe(F.col("_key")) & F.isnotnull(own)
+    return rows.join(per_key.withColumnRenamed(key, "_key"), matches, how).drop("_key")
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. The key may be hot on either side."""
-    return lookup(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")

@@ -49,15 +49,13 @@ def earliest(unified: DataFrame) -> DataFrame:
 
 def summarize(unified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per permit: the first inspection date, the approved inspections (``insp_count``) and all rows."""
-    return (
-        _with_id(unified)
-        .groupBy("permit_id")
-        .agg(
-            F.min("inspection_date").alias("first_inspection_date"),
-            F.count_if(_is_approved(rules)).alias("insp_count"),
-            F.count("*").alias("inspection_rows"),
-        )
+    summary = unified.groupBy("permit_id").agg(
+        F.min("inspection_date").alias("first_inspection_date"),
+        F.count_if(_is_approved(rules)).alias("insp_count"),
+        F.count("permit_id").alias("inspection_rows"),
     )
+    # This drops the null id. A filter on the id itself would move to the scan and convert each id twice.
+    return summary.where("inspection_rows > 0")
 
 
 def add_summaries(first: DataFrame, second: DataFrame, *also: Column) -> DataFrame:

@@ -16,7 +16,9 @@ PREFERRED_SETTINGS = {
 
 def get_session(app_name: str = "ridgebeam") -> SparkSession:
     """The running session or a new one. Master, memory and folders come from spark-submit."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    # Recording a Python call site for every column expression triples the time to build a wide plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName(app_name).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
