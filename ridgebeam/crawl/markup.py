@@ -6,7 +6,7 @@ about what those texts mean are Spark expressions in the modules beside this one
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -32,6 +32,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
+# No character has such a number, and a long enough one would make ``unescape`` raise.
+_OVERLONG_CODE = re.compile(r"&#[0-9]{20,}")
 
 # Tag families of the HTML standard, as far as they decide where an omitted end tag belongs.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -108,7 +110,8 @@ class _Page:
         self.url, self.texts = url, []
         self.elements = [_Element("", "", 0, 1, 0)]
         self.open, self.depths = [self.elements[0]], {}
-        for text, _, slash, tag, markup, complete in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+        html = _OVERLONG_CODE.sub("&#xFFFD", html.replace("\r\n", "\n").replace("\r", "\n"))
+        for text, _, slash, tag, markup, complete in _TOKEN.findall(html):
             if text:
                 self.texts.append(text)
             elif complete and slash:
@@ -145,10 +148,12 @@ class _Page:
         if tag in _TABLE_PARTS:
             if not self.depths.get("table"):
                 return
-            parents, implied = ({"tr"}, "tr") if tag in _CELLS else (_SECTIONS, "tbody") if tag == "tr" else ((), "")
+            parents = {"tr", *_SECTIONS} if tag in _CELLS else _SECTIONS if tag == "tr" else ()
             self._close_from(self._innermost({"table", *parents}) + 1)
-            if implied and self.open[-1].tag == "table":
-                self._start(implied)
+            if tag in _CELLS and self.open[-1].tag != "tr":
+                self._start("tr")
+            elif tag == "tr" and self.open[-1].tag == "table":
+                self._start("tbody")
         elif tag in _BLOCKS:
             self._close(_CLOSED_BY_SIBLING.get(tag, ()), _LIST_WALLS)
             self._close(("p",), _TABLE_WALLS)
@@ -169,10 +174,10 @@ class _Page:
         elif tag not in ("body", "html"):
             self._close(_HEADINGS if tag in _HEADINGS else (tag,), _TABLE_WALLS if tag in _BLOCKS else _INLINE_WALLS)
 
-    def _innermost(self, tags: set[str] | tuple[str, ...]) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self.depths.get(tag))], default=0)
 
-    def _close(self, tags: set[str] | tuple[str, ...], walls: set[str] | tuple[str, ...]) -> None:
+    def _close(self, tags: Iterable[str], walls: Iterable[str]) -> None:
         """Close the innermost open one of ``tags``, unless one of ``walls`` was opened inside it."""
         depth = self._innermost(tags)
         if depth and depth >= self._innermost(walls):

@@ -8,16 +8,15 @@ WITH assigned AS MATERIALIZED (
               <= ceil(count(*) OVER (PARTITION BY rep) / 5) AS is_test
     FROM (SELECT unnest(range(100)) AS rep, * FROM ({MODEL_INPUTS_SQL}) WHERE in_training))"""
 
-_TOP_TEN = """
-SELECT rep, row_number() OVER (PARTITION BY rep ORDER BY round(adu_performance_score, 6), license_no) AS rank,
-       license_no, adu_performance_score
-FROM assigned WHERE is_test QUALIFY rank <= 10"""
+_TEST_ROWS = """
+SELECT *, row_number() OVER (PARTITION BY rep ORDER BY round(adu_performance_score, 6), license_no) AS true_rank
+FROM assigned WHERE is_test"""
 
 _RANKINGS = " UNION ALL ".join(
     f"""(SELECT rep, '{ranker}' AS ranker,
                 row_number() OVER (PARTITION BY rep ORDER BY round({column}, 6) {direction}, license_no) AS rank,
-                license_no, {column} AS ranked_value
-         FROM assigned WHERE is_test QUALIFY rank <= 10)"""
+                license_no, {column} AS ranked_value, (true_rank <= 10)::INT AS hit
+         FROM ({_TEST_ROWS}) QUALIFY rank <= 10)"""
     for ranker, column, direction in (
         ("experience", "experience", "DESC"),
         ("project_count", "non_adu_proj_count", "DESC"),
@@ -29,15 +28,14 @@ _RANKINGS = " UNION ALL ".join(
 
 HOLDOUT_SPLITS_SQL = f"{_WITH_SPLITS} SELECT rep, license_no, is_test FROM assigned"
 
-HOLDOUT_TOP_TEN_SQL = f"{_WITH_SPLITS} {_TOP_TEN}"
+HOLDOUT_TOP_TEN_SQL = f"""{_WITH_SPLITS}
+SELECT rep, true_rank AS rank, license_no, adu_performance_score FROM ({_TEST_ROWS}) WHERE true_rank <= 10"""
 
-BASELINE_RANKINGS_SQL = f"{_WITH_SPLITS} SELECT * FROM ({_RANKINGS})"
+BASELINE_RANKINGS_SQL = f"{_WITH_SPLITS} SELECT * EXCLUDE (hit) FROM ({_RANKINGS})"
 
 BASELINE_AVERAGE_PRECISION_SQL = f"""{_WITH_SPLITS}
 SELECT rep, ranker, sum(hit)::BIGINT AS hits, sum(hit * hits_so_far / rank) / 10 AS ap
-FROM (SELECT rep, ranker, ranked.rank, (truth.adu_performance_score IS NOT NULL)::INT AS hit,
-             sum(hit) OVER (PARTITION BY rep, ranker ORDER BY ranked.rank) AS hits_so_far
-      FROM ({_RANKINGS}) ranked LEFT JOIN ({_TOP_TEN}) truth USING (rep, license_no))
+FROM (SELECT *, sum(hit) OVER (PARTITION BY rep, ranker ORDER BY rank) AS hits_so_far FROM ({_RANKINGS}))
 GROUP BY rep, ranker"""
 
 BASELINE_MEAN_AVERAGE_PRECISION_SQL = f"""

@@ -10,8 +10,8 @@ TEXTS = [
     "Convert garage to ADU",
     "new A.D.U, rear",
     "a\nd\nu",
-    "a\rd u",
-    "AB   68 unit",
+    "a\rd\u2028u",
+    "AB\u00a0\u2003 68 unit",
     " sb 9",
     "slab 4\nab 5",
     "ADU with FIREplace",

@@ -64,7 +64,7 @@ SQL_BY_JOB = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, request, job, tables):
     folder = request.getfixturevalue(tables)
