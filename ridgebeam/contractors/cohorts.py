@@ -7,6 +7,7 @@ from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.contractors import measures
 from ridgebeam.contractors.features import LABEL, fill_absent, project_features
 from ridgebeam.contractors.profiles import first_saved_numbers
+from ridgebeam.operators.joins import lookup
 
 
 def input_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -45,7 +46,7 @@ def assemble_inputs(facts: DataFrame, rules: Rules = DEFAULT_RULES, count_adus:
             training.alias("in_training"),
             scoring.alias("in_scoring"),
             F.when(training, F.col(LABEL)).alias(LABEL),
-            *(F.col(name).cast("double") for name in input_columns(rules)),
+            *(F.expr(f"CAST({name} AS double) AS {name}") for name in input_columns(rules)),
         )
     )
 
@@ -58,9 +59,8 @@ def with_registry(contractors: DataFrame, registry: DataFrame) -> DataFrame:
     """
     # A left join could only be split on its left side, and here the hot key would be on the right.
     listed = contractors.join(registry, "license_no")
-    unlisted = contractors.join(registry.select("license_no").distinct(), "license_no", "left_anti")
-    details = [name for name in registry.columns if name != "license_no"]
-    return listed.unionByName(unlisted, allowMissingColumns=True).select(*contractors.columns, *details)
+    unlisted = lookup(contractors, registry.select("license_no").distinct(), "license_no", "left_anti")
+    return unlisted.unionByName(listed, allowMissingColumns=True)
 
 
 def coverage(facts: DataFrame, profiles: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -21,9 +21,10 @@ YEARLY_MEASURES = ("proj_count", "performance", "avg_numb_insp")
 _PACE = "norm_construction_time"
 
 
-def per_contractor(facts: DataFrame, measures: Measures, *also_by: Column) -> DataFrame:
+def per_contractor(facts: DataFrame, measures: Measures, *also_by: str) -> DataFrame:
     """One row per license, and per value of any further keys, with the given measures."""
-    return facts.groupBy("license_no", *also_by).agg(*(measure.alias(name) for name, measure in measures.items()))
+    keys = ("license_no", *also_by)
+    return facts.groupBy(*keys).agg(*measures.values()).toDF(*keys, *measures)
 
 
 def type_count_names(rules: Rules = DEFAULT_RULES) -> list[str]:
@@ -61,7 +62,7 @@ def track_record_measures(rules: Rules = DEFAULT_RULES) -> Measures:
         "non_adu_avg_insp": F.avg(_only(other, "insp_count")),
         "avg_construction_time": F.avg(_only(other, "construction_time")),
         "non_adu_avg_time_per_insp": F.avg(_only(other, _PACE)),
-        "non_adu_avg_eval": F.avg(_only(other & ~F.isnan("valuation"), "valuation")),
+        "non_adu_avg_eval": F.avg(_only(other, "nanvl(valuation, NULL)")),
         "w_avg_time_per_insp": weighted_mean(_only(other, _PACE), freshness_days(rules)),
     }
 
@@ -108,12 +109,12 @@ def portfolios(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def activity_by_year(facts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The activity measures in long form: one row per contractor and year with a fact."""
-    year = issue_year(rules)
-    return per_contractor(facts.where(year.isNotNull()), activity_measures(F.lit(True)), year.alias("issue_year"))
+    dated = facts.withColumn("issue_year", issue_year(rules)).where(F.isnotnull("issue_year"))
+    return per_contractor(dated, activity_measures(F.lit(True)), "issue_year")
 
 
-def _only(condition: Column, name: str) -> Column:
-    return F.when(condition, F.col(name))
+def _only(condition: Column, value: str) -> Column:
+    return F.when(condition, F.expr(value))
 
 
 def _count(condition: Column) -> Column:

@@ -6,8 +6,10 @@ about what those texts mean are Spark expressions in the modules beside this one
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from urllib.parse import urljoin
@@ -21,30 +23,40 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_TOKEN = re.compile(
-    rf"""([^<]++|<(?![a-z!?/]))
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(script|style|title|textarea|template|iframe)(?=[\s/>]){_TAG_BODY}.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)
-    | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})(>?)
-    | <[^>]*+>?""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
+# Elements whose content is neither markup nor shown text are skipped whole, as comments are.
+_OPAQUE = "|".join(
+    rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)"
+    for name in ("script", "style", "title", "textarea", "template", "iframe")
+)
+# Splits a page into texts and the insides of the complete tags between them.
+_MARKUP = re.compile(
+    rf"<(?:(?i:{_OPAQUE})|(/?[a-zA-Z]{_TAG_BODY})>|/?[a-zA-Z].*|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 # No character has such a number, and a long enough one would make ``unescape`` raise.
 _OVERLONG_CODE = re.compile(r"&#[0-9]{20,}")
+_REMEMBERED_TAGS = 4096
 
 # Tag families of the HTML standard, as far as they decide where an omitted end tag belongs.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_SECTIONS, _CELLS = {"thead", "tbody", "tfoot"}, {"td", "th"}
-_TABLE_PARTS = {*_SECTIONS, *_CELLS, "tr", "caption", "colgroup"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = {*_HEADINGS, *"article aside blockquote dd div dl dt fieldset figure footer form header".split()}
-_BLOCKS |= set("li main nav ol p pre section table ul".split())
-_CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
-_TABLE_WALLS = {"table", *_CELLS}
-_LIST_WALLS, _INLINE_WALLS = _TABLE_WALLS | _BLOCKS - {"div", "p"}, _TABLE_WALLS | _BLOCKS
+_BLOCKS = _HEADINGS | set(
+    "article aside blockquote dd div dl dt fieldset figure footer form header li main nav ol p section table ul".split()
+)
+_TABLE_PARENTS = {"td": ["tr"], "th": ["tr"], "tr": ["tbody", "thead", "tfoot"]}
+_TABLE_PARENTS |= dict.fromkeys(["tbody", "thead", "tfoot", "caption", "colgroup"], ["table"])
+_TABLE_WALLS = {"table", "td", "th"}
+_INLINE_WALLS = _TABLE_WALLS | _BLOCKS
+_LIST_WALLS = _INLINE_WALLS - {"div", "p"}
+_CLOSED_BY_SIBLING = {
+    "li": (["li"], _LIST_WALLS),
+    "dd": (["dd", "dt"], _LIST_WALLS),
+    "dt": (["dd", "dt"], _LIST_WALLS),
+    "table": (["table"], ["td", "th"]),
+}
 
 
 @dataclass(frozen=True)
@@ -68,10 +80,12 @@ def select_elements(pages: DataFrame, searches: dict[str, Find]) -> DataFrame:
     kept_names, found_type = kept.names, to_arrow_type(found)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A site's pages come from a few templates, so nearly every tag has been read before.
+        read_tag = lru_cache(_REMEMBERED_TAGS)(_read_tag)
         for batch in batches:
             contents = zip(batch["html"], batch["url"], strict=True)
-            parsed = (_Page(html.as_py() or "", url.as_py() or "") for html, url in contents)
-            results = pa.array([page.take(page.elements[0], searches) for page in parsed], found_type)
+            parsed = (_Page(html.as_py() or "", url.as_py() or "", read_tag) for html, url in contents)
+            results = pa.array([page.take(page.root, searches) for page in parsed], found_type)
             yield pa.record_batch([*batch.select(kept_names).columns, *results.flatten()], [*kept_names, *searches])
 
     return pages.mapInArrow(search_batches, StructType([*kept, *found]))
@@ -83,41 +97,53 @@ def _spark_type(take: str | Find | dict[str, Find] | None) -> DataType:
     return ArrayType(_spark_type(take.take)) if isinstance(take, Find) else StringType()
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True)
+class _Tag:
+    name: str
+    is_end: bool
+    attributes: dict[str, str]
+    classes: list[str]
+
+
+def _read_tag(inside: str) -> _Tag:
+    def decode(entity: re.Match) -> str:
+        # In an attribute only a whole entity name counts, so "?a=1&region=2" stays intact.
+        return unescape(entity[0]) if entity[1][0] == "#" else html5.get(entity[1], entity[0])
+
+    (name, *_), *pairs = _ATTRIBUTE.findall(inside)
+    attributes = {key.lower(): _ENTITY.sub(decode, "".join(value)) for key, *value in reversed(pairs)}
+    return _Tag(name.lower(), inside[0] == "/", attributes, attributes.get("class", "").split())
+
+
+@dataclass(slots=True)
 class _Element:
     """An element, as the stretch of the page's elements and the stretch of its texts that it holds."""
 
-    tag: str
-    markup: str
+    tag: _Tag
     depth: int
     first_element: int
     first_text: int
     end_element: int | None = None
     end_text: int | None = None
 
-    def get(self, name: str) -> str | None:
-        for found, *value in _ATTRIBUTE.findall(self.markup):
-            if found.lower() == name:
-                # In an attribute only a whole entity name counts, so "?a=1&region=2" stays intact.
-                return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" else html5.get(m[1], m[0]), "".join(value))
-        return None
-
 
 class _Page:
     """A page read as a browser reads it: end tags may be omitted and the markup may break off."""
 
-    def __init__(self, html: str, url: str):
-        self.url, self.texts = url, []
-        self.elements = [_Element("", "", 0, 1, 0)]
-        self.open, self.depths = [self.elements[0]], {}
-        html = _OVERLONG_CODE.sub("&#xFFFD", html.replace("\r\n", "\n").replace("\r", "\n"))
-        for text, _, slash, tag, markup, complete in _TOKEN.findall(html):
-            if text:
-                self.texts.append(text)
-            elif complete and slash:
-                self._end(tag.lower())
-            elif complete:
-                self._start(tag.lower(), markup)
+    def __init__(self, html: str, url: str, read_tag: Callable[[str], _Tag]):
+        pieces = _MARKUP.split(_OVERLONG_CODE.sub("&#xFFFD", html.replace("\r\n", "\n").replace("\r", "\n")))
+        self.url, self.texts, self.root = url, pieces[::2], _Element(read_tag("#page"), 0, 0, 0)
+        self.elements, self.open, self.open_depths, self.position = [], [self.root], defaultdict(list), 0
+        for inside in pieces[1::2]:
+            self.position += 1
+            if inside:
+                tag = read_tag(inside)
+                if not tag.is_end:
+                    self._start(tag)
+                elif tag.name == self.open[-1].tag.name:
+                    self._close_innermost()
+                else:
+                    self._end(tag.name)
 
     def take(self, element: _Element, what: str | Find | dict[str, Find] | None) -> str | list | dict | None:
         if what is None:
@@ -125,17 +151,17 @@ class _Page:
         if isinstance(what, dict):
             return {name: self.take(element, search) for name, search in what.items()}
         if isinstance(what, str):
-            value = element.get(what)
+            value = element.tag.attributes.get(what)
             return self._resolve(value) if what == "href" and value is not None else value
         found = self.elements[element.first_element : element.end_element]
         if what.tag:
-            found = [each for each in found if each.tag == what.tag]
+            found = [each for each in found if each.tag.name == what.tag]
         if what.children_only:
             found = [each for each in found if each.depth == element.depth + 1]
-        if token := what.has_class:
-            found = [each for each in found if token in each.markup and token in (each.get("class") or "").split()]
+        if what.has_class:
+            found = [each for each in found if what.has_class in each.tag.classes]
         if what.where:
-            found = [each for each in found if each.get(what.where[0]) == what.where[1]]
+            found = [each for each in found if what.where in each.tag.attributes.items()]
         return [self.take(each, what.take) for each in found]
 
     def _resolve(self, href: str) -> str:
@@ -144,47 +170,53 @@ class _Page:
         except ValueError:
             return href
 
-    def _start(self, tag: str, markup: str = "") -> None:
-        if tag in _TABLE_PARTS:
-            if not self.depths.get("table"):
+    def _start(self, tag: _Tag) -> None:
+        name, parent = tag.name, self.open[-1].tag.name
+        if name in _TABLE_PARENTS and parent not in _TABLE_PARENTS[name]:
+            if not self.open_depths["table"]:
                 return
-            parents = {"tr", *_SECTIONS} if tag in _CELLS else _SECTIONS if tag == "tr" else ()
-            self._close_from(self._innermost({"table", *parents}) + 1)
-            if tag in _CELLS and self.open[-1].tag != "tr":
-                self._start("tr")
-            elif tag == "tr" and self.open[-1].tag == "table":
-                self._start("tbody")
-        elif tag in _BLOCKS:
-            self._close(_CLOSED_BY_SIBLING.get(tag, ()), _LIST_WALLS)
-            self._close(("p",), _TABLE_WALLS)
-            if tag == "table":
-                self._close(("table",), _CELLS)
-        element = _Element(tag, markup, len(self.open), len(self.elements) + 1, len(self.texts))
+            self._enter_table(name)
+        elif name in _BLOCKS:
+            if name in _CLOSED_BY_SIBLING:
+                self._close(*_CLOSED_BY_SIBLING[name])
+            if self.open_depths["p"]:
+                self._close(["p"], _TABLE_WALLS)
+        element = _Element(tag, len(self.open), len(self.elements) + 1, self.position)
         self.elements.append(element)
         self.open.append(element)
-        self.depths.setdefault(tag, []).append(element.depth)
-        if tag in _VOID:
-            self._close_from(element.depth)
-
-    def _end(self, tag: str) -> None:
-        if self.open[-1].tag == tag:
-            self._close_from(len(self.open) - 1)
-        elif tag == "table" or tag in _TABLE_PARTS:
-            self._close((tag,), ("table",))
-        elif tag not in ("body", "html"):
-            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _TABLE_WALLS if tag in _BLOCKS else _INLINE_WALLS)
-
-    def _innermost(self, tags: Iterable[str]) -> int:
-        return max([depths[-1] for tag in tags if (depths := self.depths.get(tag))], default=0)
-
-    def _close(self, tags: Iterable[str], walls: Iterable[str]) -> None:
-        """Close the innermost open one of ``tags``, unless one of ``walls`` was opened inside it."""
-        depth = self._innermost(tags)
+        self.open_depths[name].append(element.depth)
+        if name in _VOID:
+            self._close_innermost()
+
+    def _enter_table(self, part: str) -> None:
+        """Get to where a table part belongs: close what is open there, and open the parents it lacks."""
+        parents = _TABLE_PARENTS[part]
+        depth = self._innermost(parents)
+        if depth < self.open_depths["table"][-1]:
+            self._start(_read_tag(parents[0]))
+        else:
+            self._close_from(depth + 1)
+
+    def _end(self, name: str) -> None:
+        if name == "table" or name in _TABLE_PARENTS:
+            self._close([name], ["table"])
+        elif name not in ("body", "html"):
+            self._close(_HEADINGS if name in _HEADINGS else [name], _TABLE_WALLS if name in _BLOCKS else _INLINE_WALLS)
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max([depths[-1] for name in names if (depths := self.open_depths.get(name))], default=0)
+
+    def _close(self, names: Iterable[str], walls: Iterable[str]) -> None:
+        """Close the innermost open one of ``names``, unless one of ``walls`` was opened inside it."""
+        depth = self._innermost(names)
         if depth and depth >= self._innermost(walls):
             self._close_from(depth)
 
     def _close_from(self, depth: int) -> None:
         while len(self.open) > depth:
-            element = self.open.pop()
-            element.end_element, element.end_text = len(self.elements), len(self.texts)
-            self.depths[element.tag].pop()
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        element = self.open.pop()
+        element.end_element, element.end_text = len(self.elements), self.position
+        self.open_depths[element.tag.name].pop()

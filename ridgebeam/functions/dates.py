@@ -10,7 +10,7 @@ _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?![^ T])"
 
 def parse_date(text: Column) -> Column:
     """Read ``M/D/YYYY`` or ``YYYY-MM-DD``; any other text, or an impossible day, gives null."""
-    # This runs on every inspection, and rearranging for a cast is faster than a date formatter.
+    # Rearranging the text for a cast is faster than a date formatter.
     year = F.substring(text, F.locate("/", text, 4) + 1, 4)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
     return (

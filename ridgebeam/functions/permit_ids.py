@@ -3,6 +3,9 @@
 Characters 1-2 are the year of application, 3-5 the work code and 9-11 the supplement number.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +23,11 @@ def normalize_permit_id(spaced: Column) -> Column:
 
 def has_adu_code(permit_id: Column, rules: Rules) -> Column:
     """Whether the id's year and work code are those of ADU construction."""
-    work_code = permit_id.substr(3, 3)
-    is_original = permit_id.substr(9, 3) == NO_SUPPLEMENT
-    return permit_id.substr(1, 2).isin(*rules.adu_application_years) & (
-        work_code.isin(*rules.adu_work_codes)
-        | (work_code.isin(*rules.adu_work_codes_unless_supplement) & is_original)
-    )
+    work_codes = [
+        *map(re.escape, rules.adu_work_codes),
+        *(f"{re.escape(code)}...{NO_SUPPLEMENT}" for code in rules.adu_work_codes_unless_supplement),
+    ]
+    return permit_id.rlike(rf"(?s)\A{_one_of(map(re.escape, rules.adu_application_years))}{_one_of(work_codes)}")
 
 
 def id_pieces(permit_id: Column) -> dict[str, Column]:
@@ -54,3 +56,7 @@ def permit_id_from_url(url: Column) -> Column:
         for name in URL_PARAMETERS
     )
     return F.concat(first, F.lit("-"), second, F.lit("-"), third)
+
+
+def _one_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns) or '(?!)'})"

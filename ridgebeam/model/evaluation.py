@@ -18,6 +18,8 @@ from ridgebeam.operators.ranking import top_k
 from ridgebeam.sources.folders import scratch_folder
 
 _PREDICTIONS = f"license_no bigint, is_test boolean, {LABEL} double, prediction double, trial bigint, rep bigint"
+# Overlapping fits fill the cluster between them, so each takes fewer, larger tasks than a lone fit.
+_ROWS_FOR_ONE_TASK = 2_500
 
 
 class Trial(NamedTuple):
@@ -48,7 +50,7 @@ def fit_holdouts(cohort: DataFrame, splits: Splits, trials: Sequence[Trial], see
 
     def fit(number: int, rep: int) -> PipelineModel | None:
         trial, rows = trials[number - 1], cohort.withColumn("is_test", splits.is_test(rep))
-        model = forests.train(rows.where(~F.col("is_test")), trial.inputs, trial.forest, seed + rep)
+        model = forests.train(rows.where(~F.col("is_test")), trial.inputs, trial.forest, seed + rep, _ROWS_FOR_ONE_TASK)
         predicted = forests.predict(model, rows).withColumnRenamed(forests.PREDICTION, "prediction")
         predicted.select("license_no", "is_test", LABEL, "prediction").write.parquet(f"{folder}/trial={number}/rep={rep}")
         return model if (number, rep) == fits[0] else None

@@ -23,9 +23,6 @@ from ridgebeam.sources.tables import small_table
 
 PREDICTION = "adu_performance_prediction"
 _VECTOR, _TREE_MEAN = "_inputs", "_tree_mean"
-# Every task ships a full set of split statistics at every depth, however few rows it holds. So the
-# number of tasks grows with the square root of the rows, starting from one task for this many.
-_ROWS_FOR_ONE_TASK = 2_500
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -46,12 +43,19 @@ class _Forest(RandomForestRegressor):
 
 
 def train(
-    cohort: DataFrame, inputs: Sequence[str], settings: ForestSettings = DEFAULT_FOREST, seed: int = DEFAULT_SEED
+    cohort: DataFrame,
+    inputs: Sequence[str],
+    settings: ForestSettings = DEFAULT_FOREST,
+    seed: int = DEFAULT_SEED,
+    rows_for_one_task: int = 250,
 ) -> PipelineModel:
     """Fit a forest on a stored table that holds each license once, with its label and ``inputs``.
 
     The model depends on the rows and the seed alone, not on how the rows lie or on the cluster.
     An empty cohort gives a model that scores nobody.
+
+    Every task ships a full set of split statistics at every depth, however few rows it holds. So
+    beyond ``rows_for_one_task`` the number of tasks grows with the square root of the rows.
     """
     require_columns(cohort.columns, ["license_no", LABEL, *inputs], "The training cohort")
     assembler = VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)
@@ -61,7 +65,7 @@ def train(
         return PipelineModel([assembler, SQLTransformer(statement=nobody)])
 
     # MLlib draws its bootstrap samples by partition and position, so both are pinned to the license.
-    tasks = math.ceil(math.sqrt(size / _ROWS_FOR_ONE_TASK))
+    tasks = math.ceil(math.sqrt(size / rows_for_one_task))
     examples = cohort.repartition(tasks, "license_no").sortWithinPartitions("license_no")
     forest = _Forest(
         featuresCol=_VECTOR,

@@ -1,0 +1,24 @@
+"""Reading date texts in bulk."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridgebeam.functions.dates import parse_date
+
+# The usual spellings of every day in twenty years: about 20,000 rows, whatever the size of the data.
+_CALENDAR = """
+SELECT explode(array_distinct(array(date_format(day, 'MM/dd/yyyy'), date_format(day, 'M/d/yyyy'), string(day))))
+           AS _spelling,
+       day AS _day
+FROM (SELECT date_add(DATE '2010-01-01', int(id)) AS day FROM range(0, 7305, 1, 1))"""
+
+
+def parse_date_column(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a text column of a large table or stream by what :func:`parse_date` makes of it.
+
+    Nearly all rows spell one of a few thousand days, and looking a text up is much cheaper than
+    parsing it. Only the texts that are not in the calendar are parsed.
+    """
+    text = F.col(name)
+    looked_up = rows.join(F.broadcast(rows.sparkSession.sql(_CALENDAR)), text == F.col("_spelling"), "left")
+    return looked_up.withColumn(name, F.coalesce("_day", parse_date(text))).drop("_spelling", "_day")

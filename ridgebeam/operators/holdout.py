@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ridgebeam.config import HoldoutSettings
 
+# Texts that sort before and after every lot.
+_BELOW, _ABOVE = "", "~"
+
 
 @dataclass(frozen=True)
 class Splits:
@@ -32,39 +35,43 @@ class Splits:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Each row once per split, with ``rep`` and ``is_test``."""
-        highest = F.get(F.lit(list(self.highest_test_lots)).cast("array<string>"), F.col("rep").cast("int"))
+        highest = F.get(F.split(F.lit(",".join(self.highest_test_lots)), ","), F.col("rep").cast("int"))
         return _per_split(rows, len(self)).withColumn("is_test", _lot(self.seed, F.col("rep"), self.key) <= highest)
 
 
-def draw_splits(rows: DataFrame, key: str, settings: HoldoutSettings) -> Splits:
+def draw_splits(rows: DataFrame, key: str, settings: HoldoutSettings, deviations: float = 7.0) -> Splits:
     """Split a stored table whose ``key`` is a unique, non-negative whole number.
 
-    No split is ever sorted whole. Lots are counted by their leading digits, the counts tell which
-    bucket holds the last test row, and only that bucket is sorted. There are about as many buckets
-    as rows in a bucket, so no task sees more than about the square root of the table per split.
+    No split is ever sorted whole. Lots are uniform, so the last test lot lies within a few standard
+    ``deviations`` of the test share. Lots below that band are only counted, and those inside it,
+    about the square root of the table, are sorted. Should the band miss, it is widened.
     """
     size = rows.count()
-    test_rows = -(-size * settings.test_percent // 100)
-    digits = max(1, round(math.log(max(size, 1), 16) / 2))
-    lots = (
-        _per_split(rows.select(key), settings.splits)
-        .select("rep", _lot(settings.seed, F.col("rep"), key).alias("lot"))
-        .withColumn("bucket", F.substring("lot", 1, digits))
-    )
-    before = F.sum("count").over(Window.partitionBy("rep").orderBy("bucket")) - F.col("count")
-    one_bucket_per_split = (
-        lots.groupBy("rep", "bucket")
-        .count()
-        .withColumn("wanted", test_rows - before)
-        .where(F.col("wanted").between(1, F.col("count")))
-    )
-    one_lot_per_split = (
-        lots.join(F.broadcast(one_bucket_per_split), ["rep", "bucket"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("rep").orderBy("lot")))
-        .where(F.col("place") == F.col("wanted"))
-        .select("rep", "lot")
-    )
-    return Splits(key, settings.seed, size - test_rows, tuple(lot for _, lot in sorted(one_lot_per_split.collect())))
+    if not size:
+        return Splits(key, settings.seed, 0, ())
+    test_rows, share = -(-size * settings.test_percent // 100), settings.test_percent / 100
+    lot = _lot(settings.seed, F.col("rep"), key)
+    lots = _per_split(rows.select(key), settings.splits).select("rep", lot.alias("lot"))
+
+    found, margin = {}, deviations * math.sqrt(share * (1 - share) / size)
+    while len(found) < settings.splits:
+        found = _lots_at_place(lots, test_rows, _lot_at_share(share - margin), _lot_at_share(share + margin))
+        margin *= 4
+    return Splits(key, settings.seed, size - test_rows, tuple(found[rep] for rep in range(settings.splits)))
+
+
+def _lots_at_place(lots: DataFrame, place: int, low: str, high: str) -> dict[int, str]:
+    """The ``place``-th lowest lot of each split in which it lies between ``low`` and ``high``."""
+    lot = F.col("lot")
+    counted = lots.groupBy("rep", F.when(lot < low, _BELOW).when(lot > high, _ABOVE).otherwise(lot).alias("lot")).count()
+    reached = counted.withColumn("so_far", F.sum("count").over(Window.partitionBy("rep").orderBy("lot")))
+    one_per_split = reached.where(F.col("so_far") >= place).groupBy("rep").agg(F.min("lot"))
+    return {rep: found for rep, found in one_per_split.collect() if found not in (_BELOW, _ABOVE)}
+
+
+def _lot_at_share(share: float) -> str:
+    """A text that about this share of all lots sorts before."""
+    return _BELOW if share <= 0 else _ABOVE if share >= 1 else f"{int(share * 16**12):012x}"
 
 
 def _per_split(rows: DataFrame, splits: int) -> DataFrame:

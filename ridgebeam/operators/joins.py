@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a table that was just aggregated by that key.
+    """Join ``rows``, in which a key may be hot, to a table just aggregated by that key of the same type.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. An aggregate on the join key does not: a plain join would reuse its partitioning, and a
-    hot key would land in one task. A null-safe comparison hashes keys differently, which gives the
-    narrow side a shuffle of its own. Spark then also knows its true size, and broadcasts it if it
-    is small. Null keys still match nothing.
+    hot key would land in one task. Joining on the key's hash as well gives the narrow side a shuffle
+    of its own. It also speeds up the sort, which otherwise compares ids that mostly begin alike.
+    Null keys match nothing.
     """
-    own = F.col(key)
-    matches = own.eqNullSafe(F.col("_key")) & F.isnotnull(own)
+    # From a plain equality Spark would infer a null check, and compute a derived key twice for it.
+    same_key = F.equal_null(key, "_key") & F.isnotnull(key)
+    matches = (F.xxhash64(key) == F.xxhash64("_key")) & same_key
     return rows.join(per_key.withColumnRenamed(key, "_key"), matches, how).drop("_key")
 
 

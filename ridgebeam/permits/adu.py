@@ -26,36 +26,33 @@ def is_candidate(rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def find_adu_permits(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct ``permit_id`` of every ADU, with ``is_adu`` true."""
-    evidence = _gather_evidence(eligible, descriptions, rules)
+    """The distinct ``permit_id`` of every ADU."""
+    evidence = _gather_evidence(eligible, descriptions, rules, screen=rules.require_keyword_screen)
     for requirement in _requirements(rules).values():
         evidence = evidence.where(requirement)
-    return evidence.select("permit_id", F.lit(True).alias("is_adu"))
+    return evidence.select("permit_id")
 
 
 def tag_adus(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``is_adu`` to every eligible row. Rows that share an id share the tag, and none multiply."""
-    tagged = lookup(eligible, find_adu_permits(eligible, descriptions, rules), "permit_id", "left")
-    return tagged.withColumn("is_adu", F.col("is_adu").isNotNull())
+    adus = find_adu_permits(eligible, descriptions, rules).withColumn("is_adu", F.lit(True))
+    return lookup(eligible, adus, "permit_id", "left").withColumn("is_adu", F.isnotnull("is_adu"))
 
 
 def audit_tags(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count eligible rows by ``is_candidate`` and ``verdict``: the first unmet requirement, or "adu"."""
     unmet = (F.when(~requirement.eqNullSafe(True), name) for name, requirement in _requirements(rules).items())
-    sides = F.array(
-        F.struct(F.lit(True).alias("is_candidate"), F.col("candidate_rows").alias("rows")),
-        F.struct(F.lit(False).alias("is_candidate"), F.col("other_rows").alias("rows")),
-    )
+    sides = F.expr("stack(2, true, candidate_rows, false, other_rows) AS (is_candidate, rows)")
     return (
-        _gather_evidence(eligible, descriptions, rules)
-        .select(F.coalesce(*unmet, F.lit("adu")).alias("verdict"), F.inline(sides))
+        _gather_evidence(eligible, descriptions, rules, screen=True)
+        .select(F.coalesce(*unmet, F.lit("adu")).alias("verdict"), sides)
         .where(F.col("rows") > 0)
         .groupBy("is_candidate", "verdict")
         .agg(F.sum("rows").alias("permit_rows"))
     )
 
 
-def _gather_evidence(eligible: DataFrame, descriptions: DataFrame, rules: Rules) -> DataFrame:
+def _gather_evidence(eligible: DataFrame, descriptions: DataFrame, rules: Rules, screen: bool) -> DataFrame:
     """What all rows of both tables say about each permit id. Only flags are shuffled, never texts."""
     text = F.col("full_description")
     from_descriptions = descriptions.where(has_text(text)).select(
@@ -64,16 +61,16 @@ def _gather_evidence(eligible: DataFrame, descriptions: DataFrame, rules: Rules)
     from_permits = eligible.select(
         "permit_id",
         (F.col("issue_date") > F.lit(rules.adu_issued_after)).alias("is_recent"),
-        is_candidate(rules).alias("is_candidate"),
+        (is_candidate(rules) if screen else F.lit(False)).alias("is_candidate"),
     )
     return (
         from_descriptions.unionByName(from_permits, allowMissingColumns=True)
         .groupBy("permit_id")
         .agg(
-            F.bool_or("is_clean").alias("is_clean"),
-            F.bool_or("is_recent").alias("is_recent"),
-            F.count_if("is_candidate").alias("candidate_rows"),
-            F.count_if(~F.col("is_candidate")).alias("other_rows"),
+            F.expr("bool_or(is_clean) AS is_clean"),
+            F.expr("bool_or(is_recent) AS is_recent"),
+            F.expr("count_if(is_candidate) AS candidate_rows"),
+            F.expr("count_if(NOT is_candidate) AS other_rows"),
         )
     )
 
@@ -81,7 +78,7 @@ def _gather_evidence(eligible: DataFrame, descriptions: DataFrame, rules: Rules)
 def _requirements(rules: Rules) -> dict[str, Column]:
     """What the evidence on an ADU must show, by the verdict for failing it, in order of precedence."""
     requirements = {
-        "no_description": F.col("permit_id").isNotNull() & F.col("is_clean").isNotNull(),
+        "no_description": F.isnotnull("permit_id") & F.isnotnull("is_clean"),
         "issue_date": F.col("is_recent"),
         "permit_code": has_adu_code(F.col("permit_id"), rules),
         "excluded_term": F.col("is_clean"),

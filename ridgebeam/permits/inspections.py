@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
-from ridgebeam.functions.dates import parse_date
 from ridgebeam.functions.permit_ids import normalize_permit_id
+from ridgebeam.operators.calendar import parse_date_column
 from ridgebeam.operators.ranking import first_per_key
 
 PUBLIC, SCRAPED = "public", "scraped"
@@ -13,9 +13,9 @@ PUBLIC, SCRAPED = "public", "scraped"
 
 def conform_public(inspections: DataFrame) -> DataFrame:
     """The public feed in the common form: ids with dashes, parsed dates and a ``feed`` column."""
-    return inspections.select(
+    return parse_date_column(inspections, "inspection_date").select(
         normalize_permit_id(F.col("permit")).alias("permit_id"),
-        parse_date(F.col("inspection_date")).alias("inspection_date"),
+        "inspection_date",
         "inspection_type",
         "inspection_result",
         F.lit(PUBLIC).alias("feed"),
@@ -24,12 +24,12 @@ def conform_public(inspections: DataFrame) -> DataFrame:
 
 def conform_scraped(requests: DataFrame, *carried: str) -> DataFrame:
     """Crawled inspection requests in the common form, followed by any ``carried`` columns."""
-    return requests.select(
+    return parse_date_column(requests, "request_date").selectExpr(
         "permit_id",
-        parse_date(F.col("request_date")).alias("inspection_date"),
-        F.col("section_name").alias("inspection_type"),
-        F.col("request_status").alias("inspection_result"),
-        F.lit(SCRAPED).alias("feed"),
+        "request_date AS inspection_date",
+        "section_name AS inspection_type",
+        "request_status AS inspection_result",
+        f"'{SCRAPED}' AS feed",
         *carried,
     )
 

@@ -113,11 +113,13 @@ def funnel(records: PermitRecords, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def _with_pace(parts: ProjectParts, how: str) -> DataFrame:
     # Both per-permit tables hold an id once, so they are joined first and permit rows move once.
-    per_permit = parts.summary.join(parts.adu_permits, "permit_id", "left")
+    matched = parts.summary.join(parts.adu_permits.toDF("adu_id"), F.expr("permit_id = adu_id"), "left")
+    # A tag that reads both sides keeps the join outer, and the id tests off the scan of every inspection.
+    per_permit = matched.withColumn("is_adu", F.equal_null("permit_id", "adu_id"))
     days = days_between(F.col("first_inspection_date"), F.col("status_date"))
     return lookup(parts.eligible.select(*_PERMIT_COLUMNS), per_permit, "permit_id", how).select(
         *_PERMIT_COLUMNS,
-        F.col("is_adu").isNotNull().alias("is_adu"),
+        "is_adu",
         "first_inspection_date",
         "insp_count",
         days.alias("construction_time"),

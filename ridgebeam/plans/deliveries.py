@@ -65,7 +65,8 @@ def refresh_contractor_features(
     inspections, and ``delivery_dir`` just the new ones; by default all count as new. ``was_stored``
     tells whether a license was in the table before the delivery.
     """
-    inputs, delivery = Inputs(spark, input_dir, rules), Inputs(spark, delivery_dir or input_dir)
+    inputs = Inputs(spark, input_dir, rules)
+    delivery = Inputs(spark, delivery_dir) if delivery_dir else inputs
     records, saved_profiles = inputs.records, inputs.read(schemas.PROFILES)
     described, inspected = delivery.read(schemas.FULL_DESCRIPTIONS), delivery.read(schemas.INSPECTION_REQUESTS)
     table = KeyedTable(spark, OutputFolder(spark, output_dir).path("current_features"), "license_no")

@@ -20,10 +20,13 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder)
         self.rules = rules
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: schemas.Table) -> DataFrame:
         """One declared table."""
-        return read_table(self.spark, self.folder, table)
+        if table.name not in self._opened:
+            self._opened[table.name] = read_table(self.spark, self.folder, table)
+        return self._opened[table.name]
 
     def read_pages(self, table: schemas.Table) -> DataFrame:
         """Stored pages. Parsing outweighs reading, so a table too small to fill the cores is spread."""

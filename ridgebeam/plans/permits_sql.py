@@ -33,7 +33,9 @@ SELECT *, CASE
     WHEN permit_id IS NULL OR permit_id NOT IN (SELECT permit_id FROM described) THEN 'no_description'
     WHEN (permit_id IN (SELECT permit_id FROM eligible WHERE issue_date > DATE '2017-01-01')) IS NOT TRUE
         THEN 'issue_date'
-    WHEN NOT regexp_matches(permit_id, '(?s)^(17|18|19|20)(010|014|016...000)') THEN 'permit_code'
+    WHEN permit_id[1:2] NOT IN ('17', '18', '19', '20')
+        OR NOT (permit_id[3:5] IN ('010', '014') OR permit_id[3:5] = '016' AND permit_id[9:11] = '000')
+        THEN 'permit_code'
     WHEN permit_id NOT IN (
         SELECT permit_id FROM described WHERE NOT regexp_matches(text, 'supplemental|sprinkler|fire')
     ) THEN 'excluded_term'

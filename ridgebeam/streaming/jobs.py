@@ -106,7 +106,7 @@ def stream_adu_scores(
     summaries = KeyedTable(spark, output.path("streamed_adu_inspections"), "permit_id", summary.schema)
 
     def current_parts() -> projects.ProjectParts:
-        return projects.ProjectParts(adus, adus.select("permit_id", "is_adu").distinct(), summaries.read())
+        return projects.ProjectParts(adus, adus.select("permit_id").distinct(), summaries.read())
 
     score_schema = measures.adu_scores(projects.select_facts(current_parts(), rules), rules).schema
     scores = KeyedTable(spark, output.path("streamed_adu_scores"), "license_no", score_schema)

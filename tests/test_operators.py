@@ -84,10 +84,10 @@ def test_sigma_clip_against_brute_force(spark):
     assert_same_rows(sigma_clip(small_table(spark, rows, "name string, x double"), ["name"], "x"), expected)
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 15, 5001])
-def test_splits_hold_out_the_lowest_digests(spark, size):
+@pytest.mark.parametrize(("size", "deviations"), [(0, 7), (1, 7), (2, 7), (15, 7), (5001, 7), (5001, 0.01)])
+def test_splits_hold_out_the_lowest_digests(spark, size, deviations):
     table = spark.range(size)
-    splits = draw_splits(table, "id", HoldoutSettings(splits=3, seed=9))
+    splits = draw_splits(table, "id", HoldoutSettings(splits=3, seed=9), deviations)
     expected = [
         (rep, key)
         for rep in range(3)

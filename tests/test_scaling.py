@@ -27,7 +27,8 @@ A_THIRD_IS_ZERO = "IF(id % 3 = 0, 0, id)"
 def test_features_take_one_aggregation_and_read_only_what_they_need(spark, small_dir):
     with session_settings(spark, AS_IF_LARGE):
         plan = final_plan(contractors.scoring_cohort(spark, small_dir))
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|Window|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window|SinglePartition", plan)
+    assert all("_spelling" in join for join in re.findall("BroadcastHashJoin.*", plan)), "only the calendar is broadcast"
     assert plan.count("Exchange hashpartitioning(license_no") == 2
     scanned = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
     assert scanned.count({"permit", "inspection_date", "inspection_result"}) == 1
@@ -58,8 +59,8 @@ def test_a_hot_registry_license_is_split_over_tasks(spark):
 @pytest.mark.parametrize("job", [permits.first_inspection, permits.inspection_summary, contractors.first_profiles])
 def test_groups_are_combined_before_their_one_shuffle(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
-    assert plan.count("Exchange") == 1
-    assert "partial_" in plan.split("Exchange")[1]
+    _, before_the_shuffle = re.split(r"\bExchange", plan)
+    assert "partial_" in before_the_shuffle
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
