@@ -1,5 +1,7 @@
 """Directory listings: the cards on stored result pages, and the lines of a saved listings file."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     )
 
 
+def count_cards(pages: DataFrame) -> DataFrame:
+    """The pages with their number of ``cards`` in place of their markup."""
+    found = select_elements(pages, {"cards": replace(_CARDS, take="class")})
+    return found.withColumn("cards", F.size("cards"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The listings in the lines of a CSV file. Short lines are padded; blank, header and overlong ones skipped."""
     record = F.col("record")

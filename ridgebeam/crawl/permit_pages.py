@@ -53,9 +53,9 @@ def statuses(parsed: DataFrame) -> DataFrame:
     return _table_rows(parsed, "statuses", STATUS_COLUMNS)
 
 
-def inspections(parsed: DataFrame) -> DataFrame:
-    """One row per inspection request on each page."""
-    return _table_rows(parsed, "inspections", INSPECTION_COLUMNS)
+def inspections(parsed: DataFrame, *carried: str) -> DataFrame:
+    """One row per inspection request on each page, followed by any ``carried`` columns."""
+    return _table_rows(parsed, "inspections", INSPECTION_COLUMNS, *carried)
 
 
 def descriptions(parsed: DataFrame) -> DataFrame:
@@ -87,10 +87,11 @@ def _filled_cells(table: Column) -> Column:
     return F.coalesce(rows, F.array())
 
 
-def _table_rows(parsed: DataFrame, table: str, names: Sequence[str]) -> DataFrame:
-    return parsed.select("page_id", "permit_id", F.posexplode(table).alias("index", "cells")).select(
+def _table_rows(parsed: DataFrame, table: str, names: Sequence[str], *carried: str) -> DataFrame:
+    return parsed.select("*", F.posexplode(table).alias("index", "cells")).select(
         "page_id",
         (F.col("index") + 1).cast("bigint").alias("row_no"),
         "permit_id",
         *(F.get("cells", at).alias(name) for at, name in enumerate(names)),
+        *carried,
     )

@@ -53,11 +53,19 @@ def pending_profiles(listings: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     return _still_open(links, parsed_pages.withColumnRenamed("url", "link"), "link", profile_pages.is_usable())
 
 
+def pending_result_pages(counted_pages: DataFrame) -> DataFrame:
+    """The addresses of result pages on which no fetch found a card, with the attempts made so far."""
+    return _attempts(counted_pages, "url", F.col("cards") > 0).where(~F.col("_done")).drop("_done")
+
+
 def _still_open(wanted: DataFrame, pages: DataFrame, key: str, succeeded: Column) -> DataFrame:
-    attempts = pages.groupBy(key).agg(
+    still_open = wanted.join(_attempts(pages, key, succeeded), key, "left").where(~F.col("_done").eqNullSafe(True))
+    return still_open.drop("_done").fillna(0, ["attempts"])
+
+
+def _attempts(pages: DataFrame, key: str, succeeded: Column) -> DataFrame:
+    return pages.groupBy(key).agg(
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt_at"),
         F.bool_or(succeeded).alias("_done"),
     )
-    still_open = wanted.join(attempts, key, "left").where(~F.col("_done").eqNullSafe(True))
-    return still_open.drop("_done").fillna(0, ["attempts"])

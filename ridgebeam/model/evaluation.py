@@ -1,10 +1,9 @@
 """Forests measured on repeated holdouts."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from ridgebeam.contractors.features import LABEL
 from ridgebeam.model import baselines, forests
 from ridgebeam.operators.holdout import Splits
 from ridgebeam.operators.metrics import average_precision, holdout_errors
+from ridgebeam.operators.overlap import run_together
 from ridgebeam.operators.ranking import top_k
 from ridgebeam.sources.folders import scratch_folder
 
@@ -55,12 +55,7 @@ def fit_holdouts(cohort: DataFrame, splits: Splits, trials: Sequence[Trial], see
         predicted.select("license_no", "is_test", LABEL, "prediction").write.parquet(f"{folder}/trial={number}/rep={rep}")
         return model if (number, rep) == fits[0] else None
 
-    pool = ThreadPoolExecutor(parallel_fits)
-    try:
-        pending = [pool.submit(inheritable_thread_target(spark)(fit), *each) for each in fits]
-        models = [future.result() for future in pending]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    models = run_together(spark, [partial(fit, *each) for each in fits], parallel_fits)
     last_model = models[0] if models else forests.train(cohort.limit(0), trials[-1].inputs)
     return Holdouts(spark.read.schema(_PREDICTIONS).parquet(folder), last_model)
 

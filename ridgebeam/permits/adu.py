@@ -12,6 +12,7 @@ from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.functions.permit_ids import has_adu_code
 from ridgebeam.functions.text import any_of, contains_any, has_text
 from ridgebeam.operators.joins import lookup
+from ridgebeam.operators.ranking import first_per_key
 
 # In screen patterns a dot is any character but a line feed, and \s is any Unicode white space.
 _PATTERN_FLAGS = "(?dU)"
@@ -39,6 +40,13 @@ def tag_adus(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAUL
     return lookup(eligible, adus, "permit_id", "left").withColumn("is_adu", F.isnotnull("is_adu"))
 
 
+def describe_adus(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each ADU permit once, with the first saved of the descriptions that earn it the tag."""
+    accepted = descriptions.where(_is_described() & _is_clean(rules))
+    first = first_per_key(accepted, "permit_id", ["shard", "row_no"])
+    return first.join(find_adu_permits(eligible, descriptions, rules), "permit_id", "left_semi")
+
+
 def audit_tags(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count eligible rows by ``is_candidate`` and ``verdict``: the first unmet requirement, or "adu"."""
     unmet = (F.when(~requirement.eqNullSafe(True), name) for name, requirement in _requirements(rules).items())
@@ -52,12 +60,17 @@ def audit_tags(eligible: DataFrame, descriptions: DataFrame, rules: Rules = DEFA
     )
 
 
+def _is_described() -> Column:
+    return has_text(F.col("full_description"))
+
+
+def _is_clean(rules: Rules) -> Column:
+    return ~contains_any(F.lower("full_description"), rules.description_exclusions)
+
+
 def _gather_evidence(eligible: DataFrame, descriptions: DataFrame, rules: Rules, screen: bool) -> DataFrame:
     """What all rows of both tables say about each permit id. Only flags are shuffled, never texts."""
-    text = F.col("full_description")
-    from_descriptions = descriptions.where(has_text(text)).select(
-        "permit_id", (~contains_any(F.lower(text), rules.description_exclusions)).alias("is_clean")
-    )
+    from_descriptions = descriptions.where(_is_described()).select("permit_id", _is_clean(rules).alias("is_clean"))
     from_permits = eligible.select(
         "permit_id",
         (F.col("issue_date") > F.lit(rules.adu_issued_after)).alias("is_recent"),

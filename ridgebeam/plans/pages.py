@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgebeam.config import DEFAULT_RULES, Rules
+from ridgebeam.config import DEFAULT_CRAWL, DEFAULT_RULES, CrawlSettings, Rules
 from ridgebeam.contractors import measures, profiles
-from ridgebeam.crawl import listings, permit_pages, profile_pages
+from ridgebeam.crawl import listings, permit_pages, profile_pages, shards
 from ridgebeam.functions.permit_ids import has_adu_code
 from ridgebeam.operators.joins import having_key
 from ridgebeam.permits import adu, inspections, projects
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources.folders import OutputFolder, materialize
-from ridgebeam.sources.schemas import LISTING_PAGES
+from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, LISTING_PAGES
 
 
 def listing_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,6 +102,35 @@ def permit_page_harvest(spark: SparkSession, input_dir: str, output_dir: str | N
     return permit_pages.outcomes(parsed)
 
 
+def crawl_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, crawl: CrawlSettings = DEFAULT_CRAWL
+) -> DataFrame:
+    """Turn stored permit pages into new shards of descriptions and inspections, and report on each shard.
+
+    Each permit gives its newest complete page. A permit whose inspections an earlier shard holds
+    gives only its description, or they would count twice. Shard numbers go on from the highest in
+    the input folder. Writes ``full_descriptions.parquet`` and ``inspection_requests.parquet`` in
+    the folder ``delivery``.
+    """
+    inputs, output = Inputs(spark, input_dir), OutputFolder(spark, output_dir)
+    earlier = inputs.read(INSPECTION_REQUESTS)
+    numbers = earlier.select("shard").union(inputs.read(FULL_DESCRIPTIONS).select("shard"))
+    first_shard = numbers.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+
+    seen = earlier.select("permit_id", F.lit(True).alias("seen")).distinct()
+    newest = permit_pages.current(inputs.parsed_permit_pages, "full_description", "inspections")
+    unseen = F.when(F.isnull("seen"), F.col("inspections")).otherwise(F.array())
+    pages = newest.join(seen, "permit_id", "left").withColumn("inspections", unseen)
+    sharded = shards.assign_shards(pages, first_shard, crawl)
+    output.save_table(f"delivery/{FULL_DESCRIPTIONS.name}", shards.description_shards(sharded))
+    output.save_table(f"delivery/{INSPECTION_REQUESTS.name}", shards.request_shards(sharded))
+    return sharded.groupBy("shard").agg(
+        F.count("*").alias("permits"),
+        F.count("full_description").alias("description_rows"),
+        F.sum(F.size("inspections")).alias("inspection_rows"),
+    )
+
+
 def adu_scores_after_crawl(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each ADU builder's count and score without and with the stored permit pages."""
     inputs, may_be_adu = Inputs(spark, input_dir, rules), has_adu_code(F.col("permit_id"), rules)

@@ -26,6 +26,12 @@ def adu_permit_tags(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_
     return tagged.select("permit_id", "license_no", "permit_type", "issue_date", "is_adu")
 
 
+def adu_descriptions(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show the full description behind each ADU tag and where it was saved, for spot checks."""
+    inputs = Inputs(spark, input_dir, rules)
+    return adu.describe_adus(inputs.eligible, inputs.read(FULL_DESCRIPTIONS), rules)
+
+
 def adu_tag_audit(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count where the keyword screen and the ADU tag part ways, by the reason."""
     inputs = Inputs(spark, input_dir, rules)

@@ -45,6 +45,12 @@ FROM eligible"""
 ADU_PERMIT_TAGS_SQL = f"""
 SELECT permit_id, license_no, permit_type, issue_date, verdict = 'adu' AS is_adu FROM ({_VERDICTS})"""
 
+ADU_DESCRIPTIONS_SQL = f"""
+SELECT * FROM full_descriptions
+WHERE permit_id IN (SELECT permit_id FROM ({_VERDICTS}) WHERE verdict = 'adu')
+  AND full_description <> '' AND NOT regexp_matches(lower(full_description), 'supplemental|sprinkler|fire')
+QUALIFY row_number() OVER (PARTITION BY permit_id ORDER BY shard, row_no) = 1"""
+
 ADU_TAG_AUDIT_SQL = f"""
 SELECT {_IS_CANDIDATE} AS is_candidate, verdict, count(*) AS permit_rows FROM ({_VERDICTS}) GROUP BY ALL"""
 

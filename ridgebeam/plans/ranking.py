@@ -9,6 +9,7 @@ from ridgebeam.config import DEFAULT_FOREST, DEFAULT_RULES, DEFAULT_SEED, Forest
 from ridgebeam.contractors import cohorts, features, measures
 from ridgebeam.model import forests
 from ridgebeam.model.forests import PREDICTION
+from ridgebeam.operators.overlap import run_together
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources.folders import OutputFolder, materialize
 from ridgebeam.sources.schemas import LICENSE_REGISTRY, PROFILES, require_columns
@@ -34,10 +35,14 @@ def rank_contractors(
     sparse = materialize(features.sparse_features(facts, saved_profiles, rules))
     contractors = features.fill_absent(sparse)
     builders = contractors.where(cohorts.in_training(rules))
-    output.save_csv("builder_permit_detail", features.adu_detail(sparse, facts, rules))
-    output.save_csv("training_cohort", cohorts.with_registry(builders, registry))
+    # The fit is a chain of short stages, so the two side outputs run in its gaps.
+    steps = [
+        lambda: forests.train(builders, cohorts.input_columns(rules), forest, seed),
+        lambda: output.save_csv("builder_permit_detail", features.adu_detail(sparse, facts, rules)),
+        lambda: output.save_csv("training_cohort", cohorts.with_registry(builders, registry)),
+    ]
+    model, *_ = run_together(spark, steps)
 
-    model = forests.train(builders, cohorts.input_columns(rules), forest, seed)
     ranked = forests.rank(model, contractors.where(cohorts.in_scoring(rules)))
     ranking = output.save_table("ranked_contractors", cohorts.with_registry(ranked, registry))
     # The second key lets the entries of a much-repeated license spread over several partitions.

@@ -8,7 +8,7 @@ from ridgebeam.crawl import listings, worklists
 from ridgebeam.functions.permit_ids import URL_PARAMETERS, id_pieces
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources.folders import OutputFolder, materialize
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, LISTING_LINES, PERMITS
+from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, LISTING_LINES, LISTING_PAGES, PERMITS
 
 
 def permit_page_worklist(
@@ -64,6 +64,15 @@ def pending_permit_pages(
     return OutputFolder(spark, output_dir).save_table("pending_permit_pages", pending)
 
 
+def pending_listing_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the directory's result pages that have failed every time, and whose contractors are missing.
+
+    Writes ``pending_listing_pages.parquet``.
+    """
+    counted = listings.count_cards(Inputs(spark, input_dir).read_pages(LISTING_PAGES))
+    return OutputFolder(spark, output_dir).save_table("pending_listing_pages", worklists.pending_result_pages(counted))
+
+
 def listing_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the profile link on each line of a damaged listings file.
 

@@ -29,7 +29,10 @@ class KeyedTable:
     Every write goes to a new folder under ``data``, and counts once an empty file of the same name
     is in ``commits``. A stop at any moment therefore leaves the old table or the new one, on object
     stores too. A merge writes only the keys it changes; after ``compact_after`` merges the table is
-    rewritten as one copy. Nothing is deleted, so running readers are safe. One writer at a time.
+    rewritten as one copy. There must be one writer at a time.
+
+    A long-running writer clears away its own writes once two newer copies exist, which leaves
+    readers a whole copy's lifetime to finish. What earlier runs wrote is never deleted.
 
     With a ``schema``, a table that was never written reads as empty.
     """
@@ -42,6 +45,7 @@ class KeyedTable:
         self.key = key
         self.schema = schema
         self.compact_after = compact_after
+        self._written: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether anything was committed."""
@@ -74,7 +78,10 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Make ``rows`` the whole table. A ``ledger`` records what went into it, in the same commit."""
+        outgoing = self._live_commits()
         self._commit(self._next_commit("full"), rows, ledger)
+        while outgoing and self._written[0].version < outgoing[0].version:
+            self._discard(self._written.pop(0))
 
     def merge(self, rows: DataFrame, scope: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return the keys that were written.
@@ -100,6 +107,12 @@ class KeyedTable:
             ledger.write.parquet(self._folder(commit, "ledger"))
         file_system, marker = hadoop_path(self.spark, f"{self.path}/commits/{commit.name}")
         file_system.create(marker, False).close()
+        self._written.append(commit)
+
+    def _discard(self, own: _Commit) -> None:
+        for area in ("commits", "data"):
+            file_system, location = hadoop_path(self.spark, f"{self.path}/{area}/{own.name}")
+            file_system.delete(location, True)
 
     def _commits(self) -> list[_Commit]:
         names = (name.split("-") for name in list_names(self.spark, f"{self.path}/commits") if name[0].isdigit())

@@ -24,6 +24,7 @@ SQL_BY_JOB = {
     permits.eligible_permits: permits_sql.ELIGIBLE_PERMITS_SQL,
     permits.adu_candidates: permits_sql.ADU_CANDIDATES_SQL,
     permits.adu_permit_tags: permits_sql.ADU_PERMIT_TAGS_SQL,
+    permits.adu_descriptions: permits_sql.ADU_DESCRIPTIONS_SQL,
     permits.adu_tag_audit: permits_sql.ADU_TAG_AUDIT_SQL,
     permits.unified_inspections: permits_sql.UNIFIED_INSPECTIONS_SQL,
     permits.first_inspection: permits_sql.FIRST_INSPECTION_SQL,

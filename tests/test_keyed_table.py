@@ -28,6 +28,15 @@ def test_merges_and_compactions_act_like_a_dictionary(spark, tmp_path):
     assert len(list((tmp_path / "commits").glob("0*-full-*"))) == 2
 
 
+def test_a_writer_clears_away_only_its_own_old_copies(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "key").replace(pairs(spark, {0: "from an earlier run"}))
+    table = KeyedTable(spark, str(tmp_path), "key")
+    for version in range(1, 5):
+        table.replace(pairs(spark, {version: "own"}))
+    assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir()) == [0, 3, 4]
+    assert_same_rows(table.read(), [(4, "own")])
+
+
 def test_null_is_a_key_like_any_other(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key")
     table.replace(pairs(spark, {None: "old", 0: "zero"}))
