@@ -100,14 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         for parameter in _parameters(job):
-            if is_dataclass(parameter.default):
-                continue
-            is_required = parameter.default is parameter.empty
-            presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, **presence, **_OPTION_BY_TYPE.get(parameter.annotation, {}))
+            if not is_dataclass(parameter.default):
+                _add_option(command, parameter)
         command.add_argument("--settings", metavar="TOML", help="a file that overrides rules and settings")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new folder, as CSV or Parquet by its name")
+        command.add_argument("--save", metavar="PATH", help="a new folder for the result: Parquet, or CSV if *.csv")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
     return parser
 
@@ -116,6 +112,14 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, parsing = "--" + parameter.name.replace("_", "-"), _OPTION_BY_TYPE.get(parameter.annotation, {})
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, **parsing)
+    else:
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+
+
 def _read_settings(path: str | None) -> dict[str, dict]:
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
     _reject_unknown(settings, _SETTINGS_SECTIONS)

@@ -99,11 +99,13 @@ class StreamSettings:
     """How a stream takes its files.
 
     Without an ``interval`` it works through those that have arrived and returns. With one, such as
-    ``"5 minutes"``, it keeps running.
+    ``"5 minutes"``, it keeps running. ``state_partitions`` is fixed for good at a stream's first
+    start, so choose it for the size the state will reach; by default it is the session's setting.
     """
 
     files_per_chunk: int = 1_000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 DEFAULT_RULES = Rules()

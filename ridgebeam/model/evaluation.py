@@ -5,7 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.config import ForestSettings, HoldoutSettings
@@ -52,7 +52,8 @@ def fit_holdouts(cohort: DataFrame, splits: Splits, trials: Sequence[Trial], see
         trial, rows = trials[number - 1], cohort.withColumn("is_test", splits.is_test(rep))
         model = forests.train(rows.where(~F.col("is_test")), trial.inputs, trial.forest, seed + rep, _ROWS_FOR_ONE_TASK)
         predicted = forests.predict(model, rows).withColumnRenamed(forests.PREDICTION, "prediction")
-        predicted.select("license_no", "is_test", LABEL, "prediction").write.parquet(f"{folder}/trial={number}/rep={rep}")
+        kept = predicted.select("license_no", "is_test", LABEL, "prediction")
+        kept.write.parquet(f"{folder}/trial={number}/rep={rep}")
         return model if (number, rep) == fits[0] else None
 
     models = run_together(spark, [partial(fit, *each) for each in fits], parallel_fits)
@@ -66,9 +67,9 @@ def measure(predictions: DataFrame, settings: HoldoutSettings) -> DataFrame:
     test_rows = predictions.where("is_test")
     ranked = top_k(test_rows, groups, ["prediction", "license_no"], k)
     truth = baselines.best_actual(test_rows.where(F.col("trial") == 1), k)
-    precision = average_precision(ranked, truth, groups, "license_no", k).select(*groups, F.col("ap").alias("ap_model"))
-    errors = holdout_errors(predictions, groups, LABEL, "prediction")
-    return errors.select(*groups, "n_train", "n_test", "train_rmse", "test_rmse", "baseline_rmse").join(precision, groups)
+    precision = average_precision(ranked, truth, groups, "license_no", k).withColumnRenamed("ap", "ap_model")
+    both = holdout_errors(predictions, groups, LABEL, "prediction").join(precision, groups)
+    return both.select(*groups, "n_train", "n_test", "train_rmse", "test_rmse", "baseline_rmse", "ap_model")
 
 
 def average(measures: DataFrame, trial_columns: Sequence[str]) -> DataFrame:
@@ -79,6 +80,7 @@ def average(measures: DataFrame, trial_columns: Sequence[str]) -> DataFrame:
     return measures.groupBy(*trial_columns).agg(F.count("*").alias("splits"), mean_ap.alias("mean_ap"), *errors)
 
 
-def mark_best(averages: DataFrame, number: str) -> DataFrame:
-    """Add ``is_best`` to one row per trial: the highest ``mean_ap``, and the lowest number on a tie."""
-    return averages.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("mean_ap"), number)) == 1)
+def best_trial(averages: DataFrame, number: str) -> int | None:
+    """The ``number`` of the trial with the highest ``mean_ap``, the lowest on a tie; None without trials."""
+    best = averages.orderBy(F.desc("mean_ap"), number).first()
+    return best[number] if best else None

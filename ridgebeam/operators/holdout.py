@@ -63,7 +63,8 @@ def draw_splits(rows: DataFrame, key: str, settings: HoldoutSettings, deviations
 def _lots_at_place(lots: DataFrame, place: int, low: str, high: str) -> dict[int, str]:
     """The ``place``-th lowest lot of each split in which it lies between ``low`` and ``high``."""
     lot = F.col("lot")
-    counted = lots.groupBy("rep", F.when(lot < low, _BELOW).when(lot > high, _ABOVE).otherwise(lot).alias("lot")).count()
+    lumped = F.when(lot < low, _BELOW).when(lot > high, _ABOVE).otherwise(lot)
+    counted = lots.groupBy("rep", lumped.alias("lot")).count()
     reached = counted.withColumn("so_far", F.sum("count").over(Window.partitionBy("rep").orderBy("lot")))
     one_per_split = reached.where(F.col("so_far") >= place).groupBy("rep").agg(F.min("lot"))
     return {rep: found for rep, found in one_per_split.collect() if found not in (_BELOW, _ABOVE)}

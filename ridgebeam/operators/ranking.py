@@ -56,5 +56,8 @@ def with_rank(rows: DataFrame, order: Ordering, groups: Sequence[str] = (), name
     parts = placed.groupBy(*groups, "_part").agg(F.count("*").alias("_size"), F.min("_place").alias("_start"))
     rows_before = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_size")
     shifts = parts.select(*groups, "_part", (rows_before + 1 - F.col("_start")).alias("_shift"))
+    if not groups:
+        # One row per partition. With groups there may be many more, and Spark decides by their size.
+        shifts = F.broadcast(shifts)
     rank = F.col("_place") + F.col("_shift")
     return placed.join(shifts, [*groups, "_part"]).select(*rows.columns, rank.alias(name))

@@ -1,6 +1,6 @@
 """Jobs that draw the holdout splits and measure on them what can be had without a model."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_HOLDOUT, DEFAULT_RULES, DEFAULT_SEED, HoldoutSettings, Rules
@@ -55,9 +55,8 @@ def baseline_mean_average_precision(
     spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES, holdout: HoldoutSettings = DEFAULT_HOLDOUT
 ) -> DataFrame:
     """Rank the rules of thumb by their mean average precision over the splits."""
-    one_row_per_ranker = _over_splits(baseline_average_precision(spark, input_dir, rules, holdout), "ranker", "ap")
-    best_first = Window.orderBy(F.round("mean_ap", 9).desc(), "ranker")
-    return one_row_per_ranker.withColumn("rank", F.row_number().over(best_first).cast("bigint"))
+    means = _over_splits(baseline_average_precision(spark, input_dir, rules, holdout), "ranker", "ap")
+    return with_rank(means, [F.round("mean_ap", 9).desc(), "ranker"])
 
 
 def mean_baseline_rmse(

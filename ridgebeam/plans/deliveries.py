@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ridgebeam import updates
 from ridgebeam.config import DEFAULT_RULES, Rules
-from ridgebeam.contractors import features
 from ridgebeam.crawl import profile_pages
-from ridgebeam.permits import inspections, projects
+from ridgebeam.permits import adu
+from ridgebeam.permits.projects import ProjectParts
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import OutputFolder
@@ -45,40 +45,41 @@ def upsert_inspection_summary(
     ``delivery_dir``, by default the input folder; each shard number is applied once.
     """
     requests = Inputs(spark, delivery_dir or input_dir).read(schemas.INSPECTION_REQUESTS)
-    table = KeyedTable(spark, OutputFolder(spark, output_dir).path("current_inspection_summary"), "permit_id")
-    if not table.exists():
-        updates.start_summary(table, Inputs(spark, input_dir).read(schemas.INSPECTIONS), rules)
+    table = _started_summary(Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir))
     updates.upsert_summary(table, requests, rules)
     return table.read()
 
 
 def refresh_contractor_features(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    delivery_dir: str | None = None,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Update the table ``current_features`` for the contractors that a crawl touches, and return it.
+    """Update the table ``current_features`` for the contractors that new shards touch, and return it.
 
-    The table starts from the public files. The input folder holds all crawled descriptions and
-    inspections, and ``delivery_dir`` just the new ones; by default all count as new. ``was_stored``
-    tells whether a license was in the table before the delivery.
+    The table starts from the public files. Each run finds the shards of descriptions and inspections
+    that were added to the input folder since the last. It keeps ``current_inspection_summary`` too,
+    so the public feed is read only once. ``was_stored`` tells whether a license was in the table
+    before this run's shards.
     """
-    inputs = Inputs(spark, input_dir, rules)
-    delivery = Inputs(spark, delivery_dir) if delivery_dir else inputs
-    records, saved_profiles = inputs.records, inputs.read(schemas.PROFILES)
-    described, inspected = delivery.read(schemas.FULL_DESCRIPTIONS), delivery.read(schemas.INSPECTION_REQUESTS)
-    table = KeyedTable(spark, OutputFolder(spark, output_dir).path("current_features"), "license_no")
+    inputs, output = Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir)
+    eligible, saved_profiles = inputs.eligible, inputs.read(schemas.PROFILES)
+    descriptions, requests = inputs.read(schemas.FULL_DESCRIPTIONS), inputs.read(schemas.INSPECTION_REQUESTS)
+    summary = _started_summary(inputs, output)
+    table = KeyedTable(spark, output.path("current_features"), "license_no")
+    adus = adu.find_adu_permits(eligible, descriptions, rules)
     if not table.exists():
-        public = records._replace(
-            descriptions=records.descriptions.where(F.lit(False)),
-            inspections=records.inspections.where(F.col("feed") == inspections.PUBLIC),
-        )
-        facts = projects.select_facts(projects.reduce_records(public, rules), rules)
-        table.replace(features.build_features(facts, saved_profiles, rules))
-
+        updates.start_features(table, ProjectParts(eligible, adus.limit(0), summary.read()), saved_profiles, rules)
     before = table.read().select("license_no", F.lit(True).alias("was_stored"))
-    changed = described.select("permit_id").union(inspected.select("permit_id"))
-    updates.refresh_features(table, inputs.parts, saved_profiles, changed, rules)
+
+    updates.upsert_summary(summary, requests, rules)
+    crawled = descriptions.selectExpr("'descriptions' AS source", "shard", "permit_id").union(
+        requests.selectExpr("'inspections'", "shard", "permit_id")
+    )
+    updates.refresh_features(table, ProjectParts(eligible, adus, summary.read()), saved_profiles, crawled, rules)
     return table.read().join(before, "license_no", "left").fillna(False, ["was_stored"])
+
+
+def _started_summary(inputs: Inputs, output: OutputFolder) -> KeyedTable:
+    table = KeyedTable(inputs.spark, output.path("current_inspection_summary"), "permit_id")
+    if not table.exists():
+        updates.start_summary(table, inputs.read(schemas.INSPECTIONS), inputs.rules)
+    return table

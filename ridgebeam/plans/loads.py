@@ -13,14 +13,15 @@ from ridgebeam.operators.ranking import with_rank
 from ridgebeam.permits import inspections, scope
 from ridgebeam.sources import schemas
 from ridgebeam.sources.csv_files import read_csv_table
+from ridgebeam.sources.csv_records import LINE_ORDER, read_lines
 from ridgebeam.sources.folders import OutputFolder
 
 
 def load_permits_csv(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, split_large: bool = True
 ) -> DataFrame:
     """Load the city's ``permits.csv``, with its dates parsed, into ``permits.parquet``."""
-    permits = scope.with_parsed_dates(read_csv_table(spark, input_dir, schemas.PERMITS, multiline))
+    permits = scope.with_parsed_dates(read_csv_table(spark, input_dir, schemas.PERMITS, split_large))
     return OutputFolder(spark, output_dir).save_table(schemas.PERMITS.name, permits)
 
 
@@ -28,15 +29,15 @@ def load_inspection_files(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    multiline: bool = True,
+    split_large: bool = True,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load both inspection feeds into one table, and report on each feed and shard.
 
     Reads ``inspections.csv`` and ``inspection_requests<N>.csv``. Writes ``unified_inspections.parquet``.
     """
-    public = inspections.conform_public(read_csv_table(spark, input_dir, schemas.INSPECTIONS, multiline))
-    requests = read_csv_table(spark, input_dir, schemas.INSPECTION_REQUESTS, multiline)
+    public = inspections.conform_public(read_csv_table(spark, input_dir, schemas.INSPECTIONS, split_large))
+    requests = read_csv_table(spark, input_dir, schemas.INSPECTION_REQUESTS, split_large)
     both = public.unionByName(inspections.conform_scraped(requests, "shard"), allowMissingColumns=True)
     loaded = OutputFolder(spark, output_dir).save_table(schemas.UNIFIED_INSPECTIONS.name, both)
     return loaded.groupBy("feed", "shard").agg(
@@ -66,8 +67,8 @@ def load_license_registry(spark: SparkSession, input_dir: str, output_dir: str |
     """
     entries = read_csv_table(spark, input_dir, schemas.LICENSE_REGISTRY, pass_through=True)
     registry = OutputFolder(spark, output_dir).save_table(schemas.LICENSE_REGISTRY.name, entries)
-    licensed = registry.where(F.col("license_no").isNotNull())
-    return lookup(registry, licensed.groupBy("license_no").agg(F.count("*").alias("license_rows")), "license_no", "left")
+    counts = registry.groupBy("license_no").agg(F.count("*").alias("license_rows"))
+    return lookup(registry, counts, "license_no", "left")
 
 
 def load_listings_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,13 +76,7 @@ def load_listings_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Writes the raw lines, numbered from 1, to ``listing_lines.parquet``.
     """
-    lines = spark.read.text(f"{input_dir}/listings.csv", lineSep="\n").select(
-        F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    numbered = with_rank(lines, ["file_path", "file_block_start", "read_order"], name="line_no")
+    numbered = with_rank(read_lines(spark, [f"{input_dir}/listings.csv"]), LINE_ORDER, name="line_no")
     table = schemas.LISTING_LINES
     return listings.parse_lines(OutputFolder(spark, output_dir).save_table(table.name, numbered.to(table.schema)))
 

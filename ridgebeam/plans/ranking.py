@@ -99,5 +99,6 @@ def ranking_backtest(
     table = materialize(cohorts.assemble_inputs(facts.where(is_history), rules))
     model = forests.train(table.where("in_training"), cohorts.input_columns(rules), forest, seed)
     ranked = forests.rank(model, table.where("in_scoring")).select("license_no", "rank", PREDICTION)
-    later = measures.adu_scores(facts.where(~is_history), rules).toDF("license_no", "later_adu_count", "later_adu_score")
-    return ranked.join(later, "license_no", "left").fillna(0, ["later_adu_count"])
+    later = measures.adu_scores(facts.where(~is_history), rules)
+    outcomes = later.toDF("license_no", "later_adu_count", "later_adu_score")
+    return ranked.join(outcomes, "license_no", "left").fillna(0, ["later_adu_count"])

@@ -135,11 +135,10 @@ def forest_grid_search(
 
     measures = _compare(cohort, trials, grid, ", ".join(f"{axis} bigint" for axis in axes), seed, holdout)
     measures = output.save_table("grid_measures", measures.withColumnRenamed("trial", "config_no"))
-    report = materialize(evaluation.mark_best(evaluation.average(measures, ["config_no", *axes]), "config_no"))
-    best = report.where("is_best").first()
-    settings = trials[best.config_no - 1].forest if best else forest
-    forests.save(forests.train(cohort, names, settings, seed), output.path("model"))
-    return report
+    report = evaluation.average(measures, ["config_no", *axes])
+    best = evaluation.best_trial(report, "config_no")
+    forests.save(forests.train(cohort, names, trials[best - 1].forest if best else forest, seed), output.path("model"))
+    return report.withColumn("is_best", F.col("config_no") == F.lit(best))
 
 
 def forest_input_comparison(

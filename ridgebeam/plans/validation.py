@@ -25,7 +25,7 @@ def input_validation_report(spark: SparkSession, input_dir: str, output_dir: str
     ``input_validation_report.parquet``.
     """
     inputs = Inputs(spark, input_dir)
-    known = inputs.read(schemas.PERMITS).select(F.col("permit_id").alias("id"), F.lit(True).alias("is_known")).distinct()
+    known = inputs.read(schemas.PERMITS).selectExpr("permit_id AS id", "true AS is_known").distinct()
 
     def check(table: schemas.Table, row_id: Column, id_rules: Sequence[str], **row_rules: Column) -> DataFrame:
         failures = _count_failures(inputs.read(table), row_id, id_rules, row_rules, known)

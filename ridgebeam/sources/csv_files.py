@@ -19,26 +19,32 @@ from pyspark.sql.types import StructField, StructType
 
 from ridgebeam.functions.dates import parse_date
 from ridgebeam.functions.text import parse_whole_number
-from ridgebeam.sources.folders import CSV_DIALECT, hadoop_path, list_names
+from ridgebeam.sources.csv_records import read_records
+from ridgebeam.sources.folders import CSV_DIALECT, data_names, hadoop_path
 from ridgebeam.sources.schemas import DATE, LONG, ROW_NO, SHARD, TEXT, Field, InputError, Table, require_columns
 
+Header = tuple[str, ...]
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PARALLEL_HEADER_READS = 16
+# Sharing a file among tasks costs a second scan and a shuffle, which pays from about this size on.
+_SPLITS_IN_A_LARGE_FILE = 4
 
 
 def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
     """The paths of the table in ``folder``: ``<name>.csv``, or every numbered shard."""
     pattern = re.compile(_name_pattern(table))
-    return [f"{folder}/{name}" for name in list_names(spark, folder) if pattern.fullmatch(name)]
+    return [f"{folder}/{name}" for name in data_names(spark, folder) if pattern.fullmatch(name)]
 
 
 def read_csv_table(
-    spark: SparkSession, folder: str, table: Table, multiline: bool = True, pass_through: bool = False
+    spark: SparkSession, folder: str, table: Table, split_large: bool = True, pass_through: bool = False
 ) -> DataFrame:
     """Read a table's CSV files into its declared schema. Empty and unreadable values become null.
 
-    A file whose values may span lines is read by one task. Pass ``multiline=False`` for a large
-    file without such values, and Spark splits it. With ``pass_through`` only the table's first
-    column is required, and undeclared columns are kept as text.
+    Values may span lines. A file of several splits is still shared among tasks, unless it is gzipped
+    or ``split_large`` is off. With ``pass_through`` only the table's first column is required, and
+    undeclared columns are kept as text.
     """
     paths = find_csv(spark, folder, table)
     if not paths:
@@ -48,20 +54,29 @@ def read_csv_table(
     fields = (*table.fields, ROW_NO) if table.shard_prefix else table.fields
     declared = {"", *table.schema.names, *(field.header for field in fields)}
     rows = spark.createDataFrame([], table.schema).limit(0)
-    for header, files in _files_by_header(spark, paths).items():
+    for (header, is_large), files in _group_files(spark, paths).items():
         require_columns(header, [field.header for field in (fields[:1] if pass_through else fields)], files[0])
         wanted = [field for field in fields if field.header in header]
         if pass_through:
             wanted += [Field(name, TEXT) for name in dict.fromkeys(header) if name not in declared]
-        scan = spark.read.csv(files, _text_schema(header), multiLine=multiline, **CSV_DIALECT)
+        scan = _scan(spark, files, _text_schema(header), split=is_large and split_large)
         columns = [_typed(scan[header.index(field.header)], field).alias(field.name) for field in wanted]
         if table.shard_prefix:
             number_in_path = rf".*/{_name_pattern(table)}(?:/[^/]+)?\z"
-            columns.append(F.regexp_extract("_metadata.file_path", number_in_path, 1).cast(LONG).alias(SHARD.name))
+            columns.append(F.regexp_extract("_path", number_in_path, 1).cast(LONG).alias(SHARD.name))
         rows = rows.unionByName(scan.select(*columns), allowMissingColumns=True)
     return rows
 
 
+def _scan(spark: SparkSession, files: list[str], schema: StructType, split: bool) -> DataFrame:
+    """The files' columns in order, followed by ``_path``."""
+    if split:
+        columns = ", ".join(f"_c{at} string" for at in range(len(schema)))
+        parsed = F.from_csv("record", columns, {"escape": CSV_DIALECT["escape"]})
+        return read_records(spark, files).withColumn("row", parsed).selectExpr("row.*", "file_path AS _path")
+    return spark.read.csv(files, schema, multiLine=True, **CSV_DIALECT).selectExpr("*", "_metadata.file_path AS _path")
+
+
 def _name_pattern(table: Table) -> str:
     stem = f"{table.shard_prefix}([0-9]+)" if table.shard_prefix else table.name
     return rf"{stem}\.csv(?:\.gz|\.bz2)?"
@@ -85,14 +100,16 @@ def _text_schema(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The data files at or directly under ``paths``, by their header. Empty files are left out."""
+def _group_files(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[Header, bool], list[str]]:
+    """The non-empty data files at or directly under ``paths``, by header and by whether they are large."""
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    large = _SPLITS_IN_A_LARGE_FILE * spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(split_size)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_PARALLEL_HEADER_READS) as pool:
         files = [file for found in pool.map(partial(_data_files, spark), paths) for file in found]
-        for file, header in zip(files, pool.map(partial(_read_header, spark), files), strict=True):
+        for file, (header, size) in zip(files, pool.map(partial(_header_and_size, spark), files), strict=True):
             if header:
-                groups[header].append(file)
+                groups[header, size > large and not file.endswith(".gz")].append(file)
     return groups
 
 
@@ -100,14 +117,15 @@ def _data_files(spark: SparkSession, path: str) -> list[str]:
     file_system, location = hadoop_path(spark, path)
     if file_system.getFileStatus(location).isFile():
         return [path]
-    return [f"{path}/{name}" for name in list_names(spark, path) if not name.startswith(("_", "."))]
+    return [f"{path}/{name}" for name in data_names(spark, path)]
 
 
-def _read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+def _header_and_size(spark: SparkSession, file: str) -> tuple[Header, int]:
     file_system, location = hadoop_path(spark, file)
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
     codec, java_io = codecs.getCodec(location), spark._jvm.java.io
     with closing(file_system.open(location)) as stream:
         content = stream if codec is None else codec.createInputStream(stream)
         line = java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8")).readLine()
-    return tuple(next(csv.reader([line.removeprefix("\ufeff")])) or [""]) if line is not None else ()
+    header = () if line is None else next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])) or [""]
+    return tuple(header), file_system.getFileStatus(location).getLen()

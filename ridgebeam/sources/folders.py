@@ -29,12 +29,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from ridgebeam.sources.folders import hadoop_path, list_names
+from ridgebeam.sources.folders import data_names, hadoop_path
 from ridgebeam.sources.schemas import InputError
 
 _CHANGE_FIELDS = [StructField("_present", BooleanType()), StructField("_version", LongType())]
@@ -115,7 +115,7 @@ class KeyedTable:
             file_system.delete(location, True)
 
     def _commits(self) -> list[_Commit]:
-        names = (name.split("-") for name in list_names(self.spark, f"{self.path}/commits") if name[0].isdigit())
+        names = (name.split("-") for name in data_names(self.spark, f"{self.path}/commits"))
         return [_Commit(int(version), kind, attempt) for version, kind, attempt in names]
 
     def _live_commits(self) -> list[_Commit]:

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgebeam.sources.csv_files import find_csv, read_csv_table
-from ridgebeam.sources.folders import exists
+from ridgebeam.sources.folders import data_names, exists
 from ridgebeam.sources.schemas import InputError, Table, require_columns
 
 # Stored types that turn into the declared one without loss.
@@ -40,10 +40,18 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_chunk: int) -> DataFrame:
-    """The Parquet files that arrive in the folder ``<name>.parquet``, as a stream."""
+    """The Parquet files that arrive in the folder ``<name>.parquet``, as a stream.
+
+    If some have arrived already, their columns are checked as in :func:`read_table`.
+    """
+    path = f"{folder}/{table.name}.parquet"
+    if not exists(spark, path):
+        raise InputError(f"There is no folder {path} for files to arrive in")
+    if data_names(spark, path):
+        conform(spark.read.parquet(path), table.schema, path)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_chunk)
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{table.name}.parquet")
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:

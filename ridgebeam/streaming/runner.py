@@ -13,6 +13,8 @@ from ridgebeam.config import StreamSettings
 from ridgebeam.sources.folders import OutputFolder
 from ridgebeam.sources.keyed_table import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def append_rows(rows: DataFrame, output: OutputFolder, name: str, settings: StreamSettings) -> DataFrame:
     """Append a stream to ``<name>.parquet``, each chunk exactly once, and return all that is saved."""
@@ -40,7 +42,15 @@ def on_changes(
 
 def _run(writer: DataStreamWriter, output: OutputFolder, name: str, settings: StreamSettings) -> None:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", output.path(f"_progress/{name}")).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", output.path(f"_progress/{name}")).trigger(**trigger)
+    # A stream copies the session's settings as it starts, so the session can have its own back at once.
+    conf = output.spark.conf
+    usual_partitions = conf.get(_PARTITIONS)
+    conf.set(_PARTITIONS, settings.state_partitions or usual_partitions)
+    try:
+        query = writer.start()
+    finally:
+        conf.set(_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:

@@ -42,25 +42,33 @@ def upsert_summary(table: KeyedTable, requests: DataFrame, rules: Rules = DEFAUL
 
     The list of applied shards is committed with the counts, so neither can get ahead of the other.
     """
-    applied = table.read_ledger()
-    fresh = requests.join(applied, "shard", "left_anti")
+    fresh, ledger = _not_yet_applied(table, requests)
     if fresh.isEmpty():
         return
     added = inspections.summarize(inspections.conform_scraped(fresh), rules)
     action = _next_action(F.bool_or(F.col("merge_action") != INSERTED)).alias("merge_action")
     merged = inspections.add_summaries(having_key(table.read(), fresh, "permit_id"), added, action)
-    table.merge(merged, ledger=applied.union(fresh.select("shard")).distinct())
+    table.merge(merged, ledger=ledger)
+
+
+def start_features(table: KeyedTable, parts: ProjectParts, saved: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Store the features of all contractors, with their ``saved`` profiles and no crawled shard applied yet."""
+    nothing_applied = small_table(table.spark, [], "source string, shard bigint")
+    table.replace(features.build_features(select_facts(parts, rules), saved, rules), ledger=nothing_applied)
 
 
 def refresh_features(
-    table: KeyedTable, parts: ProjectParts, saved_profiles: DataFrame, changed: DataFrame, rules: Rules = DEFAULT_RULES
+    table: KeyedTable, parts: ProjectParts, saved: DataFrame, crawled: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Recompute the features of the contractors who hold a ``changed`` permit id.
+    """Recompute the features of the contractors who have a permit in a shard that is not applied yet.
 
-    ``parts`` include the change. Whoever is left without a non-ADU fact is deleted.
+    ``crawled`` gives the ``source``, ``shard`` and ``permit_id`` of all crawled rows, and ``parts``
+    take all of them into account. Whoever is left without a non-ADU fact is deleted.
     """
-    touched, facts = _facts_of_touched(parts, changed, rules)
-    table.merge(features.build_features(facts, saved_profiles, rules), scope=touched)
+    fresh, ledger = _not_yet_applied(table, crawled)
+    if not fresh.isEmpty():
+        touched, facts = _facts_of_touched(parts, fresh, rules)
+        table.merge(features.build_features(facts, saved, rules), touched, ledger)
 
 
 def refresh_scores(table: KeyedTable, parts: ProjectParts, changed: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -72,6 +80,12 @@ def refresh_scores(table: KeyedTable, parts: ProjectParts, changed: DataFrame, r
     table.merge(measures.adu_scores(facts, rules), scope=touched)
 
 
+def _not_yet_applied(table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the shards that the table's ledger lacks, and the ledger with those shards added."""
+    applied = table.read_ledger()
+    return rows.join(applied, applied.columns, "left_anti"), applied.union(rows.select(*applied.columns)).distinct()
+
+
 def _facts_of_touched(parts: ProjectParts, changed: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     touched = materialize(having_key(parts.eligible, changed, "permit_id").select("license_no").distinct())
     their_permits = parts.eligible.join(touched, "license_no", "left_semi")

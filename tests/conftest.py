@@ -19,6 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone far from UTC shows up any date that passes through a timestamp.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -78,7 +78,8 @@ def bars(page: dict) -> list[tuple[str | None, str | None]]:
     tree = _tree(page)
     rows = [row for table in _of_class(tree, "bar-graph-set") for row in table.iter("tr")]
     values = _of_class(tree, "bar-graph-fill-text")
-    return [(_nth_text(_of_class(row, "bar-graph-right-text"), 0), _nth_text(values, at)) for at, row in enumerate(rows)]
+    labels = [_nth_text(_of_class(row, "bar-graph-right-text"), 0) for row in rows]
+    return [(label, _nth_text(values, at)) for at, label in enumerate(labels)]
 
 
 def profile(page: dict) -> dict | None:
@@ -92,7 +93,8 @@ def profile(page: dict) -> dict | None:
     return (
         {"page_id": page["page_id"], "link": page["url"]}
         | {field.name: shown.get(field.header) for field in PROFILES.fields}
-        | {"license_no": _number(shown.get("License #")), "numb_permits": _nth_text(_of_class(tree, "badge-text-value"), 1)}
+        | {"license_no": _number(shown.get("License #"))}
+        | {"numb_permits": _nth_text(_of_class(tree, "badge-text-value"), 1)}
         | ({"numb_revs": reviews, "rate": float(rate)} if is_rated else {"numb_revs": 0, "rate": -1.0})
     )
 

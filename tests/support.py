@@ -75,7 +75,7 @@ def project(
     return {
         "permits": [permit(permit_id, license_no, issue_date=issued, status_date=finished, **changes)],
         "inspections": [inspection] * approved,
-        "full_descriptions": [{"permit_id": permit_id, "full_description": text}] if text else [],
+        "full_descriptions": [{"permit_id": permit_id, "full_description": text, "shard": 0}] if text else [],
     }
 
 

@@ -20,7 +20,8 @@ def test_a_job_runs_under_a_settings_file_and_saves_its_result(tmp_path):
     folder = write_tables(tmp_path / "in", **project("15010-1-1", 1, "2015-05-05", 100, 3))
     settings = tmp_path / "settings.toml"
     settings.write_text('[rules]\nmin_inspections = 3\npermit_types = ["Bldg-New"]\nexperience_as_of = 2015-05-15\n')
-    cli.main(["contractor_portfolio", "--input-dir", folder, "--settings", str(settings), "--save", f"{tmp_path}/out.csv"])
+    options = ["--input-dir", folder, "--settings", str(settings), "--save", f"{tmp_path}/out.csv"]
+    cli.main(["contractor_portfolio", *options])
     (row,) = read_csv_parts(tmp_path / "out.csv")
     assert list(row.values()) == ["1", "false", "0", "1", "10"]
 

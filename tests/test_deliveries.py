@@ -37,14 +37,23 @@ def test_a_crawl_inserts_updates_and_deletes_only_the_contractors_it_touches(spa
         project("18010-3-1", deleted, "2018-05-05", 100, 5, "adu"),
         project("18010-4-1", inserted, "2018-05-05", 100, 3),
     )
-    requests = [{"permit_id": "18010-4-1", "request_status": "Approved"}]
-    folder, output = write_tables(tmp_path / "in", **rows, inspection_requests=requests), tmp_path / "out"
+    rows["inspection_requests"] = [{"permit_id": "18010-4-1", "request_status": "Approved", "shard": 1}]
+    folder, output = write_tables(tmp_path / "in", **rows), tmp_path / "out"
+
+    def changed_in(version):
+        (written,) = output.glob(f"current_features/data/{version:010d}-changes-*/rows")
+        return sorted(row.license_no for row in spark.read.parquet(str(written)).collect())
 
     refreshed = deliveries.refresh_contractor_features(spark, folder, str(output))
     summary = refreshed.select("license_no", "adu_proj_count", "was_stored")
     assert_same_rows(summary, [(untouched, 0, True), (updated, 1, True), (inserted, 0, False)])
-    changes = spark.read.parquet(str(output / "current_features" / "data" / "*-changes-*" / "rows"))
-    assert_same_rows(changes.select("license_no"), [(updated,), (deleted,), (inserted,)])
-
+    assert changed_in(1) == [updated, deleted, inserted]
     again = deliveries.refresh_contractor_features(spark, folder, str(output))
-    assert_same_rows(again.drop("was_stored"), contractors.contractor_features(spark, folder))
+    assert_same_rows(again.drop("was_stored"), refreshed.drop("was_stored"))
+
+    rows["full_descriptions"].append({"permit_id": "18010-4-1", "full_description": "adu", "shard": 1})
+    from_scratch = contractors.contractor_features(spark, write_tables(tmp_path / "all", **rows))
+    without_the_feed = write_tables(tmp_path / "later", **rows | {"inspections": []})
+    later = deliveries.refresh_contractor_features(spark, without_the_feed, str(output))
+    assert changed_in(2) == [inserted]
+    assert_same_rows(later.drop("was_stored"), from_scratch)

@@ -85,7 +85,8 @@ def test_columns_follow_the_years_and_types_in_the_rules(spark, three_contractor
 def test_bounds_of_measured_projects_and_facts(spark, tmp_path):
     unmeasured, outliers, facts = [(90, 3), (30, 4), (1000, 40)], [(31, 4), (201, 4)], [(32, 4), (200, 4), (999, 40)]
     shapes = unmeasured + outliers + facts
-    folder = write_tables(tmp_path, **together(*(project(f"p{at}", 1, None, *shape) for at, shape in enumerate(shapes))))
+    rows = together(*(project(f"p{at}", 1, None, *shape) for at, shape in enumerate(shapes)))
+    folder = write_tables(tmp_path, **rows)
     shape = ("construction_time", "insp_count")
     assert_same_rows(permits.permit_performance(spark, folder).select(*shape), outliers + facts)
     assert_same_rows(permits.permit_facts(spark, folder).select(*shape), facts)

@@ -56,7 +56,8 @@ def test_importances_find_the_signal(spark, cohort):
 def test_predictions_from_a_tiny_cohort_stay_within_its_labels(cohort, size):
     few = cohort.where(F.col("license_no") < size)
     labels = [row[LABEL] for row in few.collect()]
-    assert all(min(labels) <= value <= max(labels) for value in predictions(forests.train(few, INPUTS), cohort).values())
+    predicted = predictions(forests.train(few, INPUTS), cohort).values()
+    assert all(min(labels) <= value <= max(labels) for value in predicted)
 
 
 @pytest.mark.parametrize("size", [0, 300])
@@ -85,4 +86,4 @@ def test_held_out_labels_never_reach_their_forest(cohort):
 
 def test_the_first_of_equally_good_trials_is_best(spark):
     averages = small_table(spark, [(3, 0.5), (1, 0.2), (2, 0.5)], "trial bigint, mean_ap double")
-    assert [row.trial for row in evaluation.mark_best(averages, "trial").where("is_best").collect()] == [2]
+    assert evaluation.best_trial(averages, "trial") == 2

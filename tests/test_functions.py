@@ -86,7 +86,8 @@ def test_csv_fields_agree_with_the_standard_library(spark):
         return len(fields) > 4, [value or None for value in (fields + [""] * 4)[:4]]
 
     def parts(line):
-        return F.struct(csv_lines.has_more_fields_than(line, 4), F.array(*(csv_lines.field(line, at) for at in range(4))))
+        fields = F.array(*(csv_lines.field(line, at) for at in range(4)))
+        return F.struct(csv_lines.has_more_fields_than(line, 4), fields)
 
     assert [tuple(row) for row in evaluate(spark, parts, lines)] == [read(line) for line in lines]
 

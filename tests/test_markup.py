@@ -89,7 +89,11 @@ def test_cards_with_missing_parts(spark, tmp_path):
     cards = pages.listing_cards(spark, write_tables(tmp_path, listing_pages=[page(1, URL, html), page(2, URL, None)]))
     assert_same_rows(
         cards.drop("page_id"),
-        [(1, None, -1, "", None), (2, "A B", 12, "1 Deck &  & ", None), (3, None, -1, "", "https://directory.example/c")],
+        [
+            (1, None, -1, "", None),
+            (2, "A B", 12, "1 Deck &  & ", None),
+            (3, None, -1, "", "https://directory.example/c"),
+        ],
     )
 
 

@@ -122,7 +122,7 @@ def test_grid_search_saves_a_model_with_the_best_settings(spark, sample_dir, tmp
 
 def test_input_sets_are_compared_on_the_same_splits(spark, sample_dir):
     report = training.forest_input_comparison(spark, sample_dir, forest=SMALL).collect()
-    assert_same_rows([row[:3] for row in report], [("standard", 24, 3), ("with_reviews", 26, 3), ("non_adu_only", 24, 3)])
+    assert sorted(row[:3] for row in report) == [("non_adu_only", 24, 3), ("standard", 24, 3), ("with_reviews", 26, 3)]
     assert len({row.mean_test_rmse for row in report}) == 3
     assert all(row.mean_test_rmse < row.mean_baseline_rmse == pytest.approx(report[0][-1]) for row in report)
 
@@ -144,7 +144,7 @@ def test_the_backtest_does_not_look_ahead(spark, tmp_path):
     history = [project(f"15010-{n}-{at}", n, "2015-05-05", 50 + 20 * n, 5) for n in range(1, 9) for at in range(2)]
     history += [project(f"18010-{n}-0", n, "2018-05-05", 60 + 20 * n, 5, "adu") for n in (1, 2, 4, 6, 7, 8)]
     # Started on 1 August 2019, these two end on the cutoff day and after it.
-    later = [project("19010-3-1", 3, "2017-01-11", 335, 10, "adu"), project("19010-3-2", 3, "2017-01-31", 400, 10, "adu")]
+    later = [project(f"19010-3-{day}", 3, f"2017-01-{day}", days, 10, "adu") for day, days in ((11, 335), (31, 400))]
     without, with_later = (
         ranking.ranking_backtest(spark, write_tables(tmp_path / name, **together(*projects)), forest=SMALL)
         for name, projects in (("history", history), ("all", history + later))
@@ -167,7 +167,9 @@ def test_random_rankings_are_repeatable_unrelated_permutations(spark, sample_dir
     assert sorted(baselines.random_ranking(spark, sample_dir, seed=1).collect()) != rows
 
 
-@pytest.mark.parametrize("job", [ranking.rank_contractors, ranking.ranking_backtest, training.forest_feature_importances])
+@pytest.mark.parametrize(
+    "job", [ranking.rank_contractors, ranking.ranking_backtest, training.forest_feature_importances]
+)
 def test_without_adu_builders_nobody_is_ranked(spark, tmp_path, job):
     rows = together(*(project(f"15010-1-{at}", 1, "2015-05-05", 100, 5) for at in range(2)))
     assert job(spark, write_tables(tmp_path, **rows)).isEmpty()

@@ -28,7 +28,8 @@ def test_features_take_one_aggregation_and_read_only_what_they_need(spark, small
     with session_settings(spark, AS_IF_LARGE):
         plan = final_plan(contractors.scoring_cohort(spark, small_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window|SinglePartition", plan)
-    assert all("_spelling" in join for join in re.findall("BroadcastHashJoin.*", plan)), "only the calendar is broadcast"
+    joins_the_calendar = ["_spelling" in join for join in re.findall("BroadcastHashJoin.*", plan)]
+    assert all(joins_the_calendar)
     assert plan.count("Exchange hashpartitioning(license_no") == 2
     scanned = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
     assert scanned.count({"permit", "inspection_date", "inspection_result"}) == 1
@@ -43,7 +44,8 @@ def test_a_hot_permit_id_is_split_over_tasks(spark, tmp_path, job):
     spark.range(30_000, numPartitions=8).withColumns(row).write.parquet(str(tmp_path / "permits.parquet"))
     inspection = {"permit": "18010 10000 0", "inspection_date": "9/1/2018", "inspection_result": "Approved"}
     description = {"permit_id": "18010-10000-0", "full_description": "adu"}
-    for table, rows in {"inspections": [inspection] * 5, "inspection_requests": [], "full_descriptions": [description]}.items():
+    others = {"inspections": [inspection] * 5, "inspection_requests": [], "full_descriptions": [description]}
+    for table, rows in others.items():
         write_rows(tmp_path / f"{table}.parquet", table, rows)
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "8"}):
         assert "skew=true" in final_plan(job(spark, str(tmp_path)))
@@ -51,7 +53,8 @@ def test_a_hot_permit_id_is_split_over_tasks(spark, tmp_path, job):
 
 def test_a_hot_registry_license_is_split_over_tasks(spark):
     licenses = materialize(spark.range(100).toDF("license_no"))
-    registry = spark.range(30_000, numPartitions=8).selectExpr(f"{A_THIRD_IS_ZERO} AS license_no", "md5(id || '') AS city")
+    entries = spark.range(30_000, numPartitions=8)
+    registry = entries.selectExpr(f"{A_THIRD_IS_ZERO} AS license_no", "md5(string(id)) AS city")
     with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(cohorts.with_registry(licenses, registry))
 

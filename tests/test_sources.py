@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from ridgebeam.plans import contractors, loads
 from ridgebeam.plans.contractors_sql import CONTRACTOR_FEATURES_SQL
@@ -16,8 +17,9 @@ from ridgebeam.sources.csv_files import read_csv_table
 from ridgebeam.sources.schemas import InputError
 from ridgebeam.sources.tables import read_table, small_table
 from tests import awkward
-from tests.support import TABLES, assert_matches_sql, assert_same_rows, read_csv_parts, session_settings
+from tests.support import TABLES, assert_matches_sql, assert_same_rows, final_plan, read_csv_parts, session_settings
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 EXPORTED = ["permits", "inspections", "inspection_requests", "full_descriptions", "profiles", "license_registry"]
 
 
@@ -38,16 +40,18 @@ def export_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.mark.parametrize("split_size", ["128m", "500"])
 @pytest.mark.parametrize("name", EXPORTED)
-def test_csv_exports_read_back_exactly(spark, export_dir, name):
-    columns = TABLES[name].schema.names
-    expected = [[None if row.get(column) == "" else row.get(column) for column in columns] for row in awkward.tables()[name]]
-    assert_same_rows(read_table(spark, export_dir, TABLES[name]), expected)
+def test_csv_exports_read_back_exactly(spark, export_dir, name, split_size):
+    values = ([row.get(column) for column in TABLES[name].schema.names] for row in awkward.tables()[name])
+    expected = [[None if value == "" else value for value in row] for row in values]
+    with session_settings(spark, {SPLIT_SIZE: split_size}):
+        assert_same_rows(read_table(spark, export_dir, TABLES[name]), expected)
 
 
 def test_loaded_tables_make_an_input_folder(spark, export_dir, awkward_dir, tmp_path):
-    jobs = (loads.load_permits_csv, loads.load_inspection_files, loads.load_description_shards, loads.load_profile_shards)
-    for job in (*jobs, loads.load_permits_csv):
+    shard_loads = (loads.load_inspection_files, loads.load_description_shards, loads.load_profile_shards)
+    for job in (*shard_loads, loads.load_permits_csv, loads.load_permits_csv):
         job(spark, export_dir, str(tmp_path))
     assert_matches_sql(contractors.contractor_features(spark, str(tmp_path)), awkward_dir, CONTRACTOR_FEATURES_SQL)
 
@@ -59,14 +63,35 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "full_descriptions3.csv").write_text("")
     (tmp_path / "full_descriptions_old4.csv").write_text("not,this,one\n")
     expected = [("a", "first", 0, 0), ("b", "second", 1, 5), ("c", "third", 12, 0)]
-    for multiline in (True, False):
-        assert_same_rows(read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS, multiline), expected)
+    for split_size in ("128m", "4"):
+        with session_settings(spark, {SPLIT_SIZE: split_size}):
+            assert_same_rows(read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS), expected)
+
+
+def test_a_value_may_span_many_splits_of_a_large_file(spark, tmp_path):
+    rows = [(0, "a", 'x\n"\n\n,' * 200), (1, "two\nlines", "and\nagain"), (2, "b", "plain")]
+    with open(tmp_path / "full_descriptions4.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("", "permit_ID", "full_description"), *rows])
+    with session_settings(spark, {SPLIT_SIZE: "100"}):
+        table = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS)
+        assert "FileScan csv" not in final_plan(table)
+        assert_same_rows(table, [(permit_id, text, 4, row_no) for row_no, permit_id, text in rows])
+
+
+def test_a_stray_quote_in_a_large_file_is_never_misread(spark, tmp_path):
+    (tmp_path / "full_descriptions0.csv").write_text(',permit_ID,full_description\n0,a,4" slab\n1,b,6" slab\n')
+    with session_settings(spark, {SPLIT_SIZE: "10"}):
+        with pytest.raises(PySparkException, match="stray quote"):
+            read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS).collect()
+        whole = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS, split_large=False)
+        assert_same_rows(whole, [("a", '4" slab', 0, 0), ("b", '6" slab', 0, 1)])
 
 
 def test_inspection_load_report(spark, tmp_path):
     header = "Inspection Result,PERMIT,Inspection Date,Inspection Type\n"
     (tmp_path / "inspections.csv").write_text(f"{header}Approved,1 2 3,1/2/2019,Frame\n,,,\nApproved ,4,2020-05-06,\n")
-    (tmp_path / "inspection_requests7.csv").write_text(",permit_ID,section,date,status,inspector\n0,1-2-3,Slab,soon,,\n")
+    shard = ",permit_ID,section,date,status,inspector\n0,1-2-3,Slab,soon,,\n"
+    (tmp_path / "inspection_requests7.csv").write_text(shard)
     assert_same_rows(
         loads.load_inspection_files(spark, str(tmp_path)),
         [("public", None, 3, 1, 1, 1, date(2019, 1, 2), date(2020, 5, 6)), ("scraped", 7, 1, 0, 1, 0, None, None)],
@@ -88,7 +113,7 @@ def test_listing_lines_keep_their_numbers_when_the_file_is_split(spark, tmp_path
     lines = ["name,bz_score,projects,link", "", "Long, Inc.,1,,x", '"Cut, In', '"A ""B"", C",-1,2 Decks & ,/a']
     lines += [f"n,{number},,/c" for number in range(6, 500)]
     (tmp_path / "listings.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {SPLIT_SIZE: "1000"}):
         loaded = loads.load_listings_csv(spark, str(tmp_path))
     expected = [(4, "Cut, In", None, None, None), (5, 'A "B", C', -1, "2 Decks & ", "/a")]
     assert_same_rows(loaded, expected + [(number, "n", number, None, "/c") for number in range(6, 500)])
