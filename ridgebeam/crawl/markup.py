@@ -112,7 +112,7 @@ def _read_tag(inside: str) -> _Tag:
 
     (name, *_), *pairs = _ATTRIBUTE.findall(inside)
     attributes = {key.lower(): _ENTITY.sub(decode, "".join(value)) for key, *value in reversed(pairs)}
-    return _Tag(name.lower(), inside[0] == "/", attributes, attributes.get("class", "").split())
+    return _Tag(name.lower(), inside[0] == "/", attributes, re.findall(r"(?a)\S+", attributes.get("class", "")))
 
 
 @dataclass(slots=True)

@@ -1,16 +1,29 @@
-"""Stored permit pages as the numbered shards that the analysis reads."""
+"""What stored pages hold, as the numbered shards that the analysis reads."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_CRAWL, CrawlSettings
+from ridgebeam.contractors.profiles import FETCH_ORDER
 from ridgebeam.crawl import permit_pages, worklists
 from ridgebeam.operators.ranking import with_rank
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS
+from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, PROFILES
+
+
+def next_number(earlier: DataFrame) -> int:
+    """The first shard number that the ``earlier`` rows leave free."""
+    return earlier.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+
+
+def profile_shards(records: DataFrame, first_shard: int, crawl: CrawlSettings = DEFAULT_CRAWL) -> DataFrame:
+    """Stored profile records as rows of the ``profiles`` table, a batch to a shard, in fetch order."""
+    place = F.col("rank") - 1
+    position = {"shard": F.floor(place / crawl.batch_size) + first_shard, "row_no": place % crawl.batch_size}
+    return with_rank(records, FETCH_ORDER).withColumns(position).to(PROFILES.schema)
 
 
 def assign_shards(pages: DataFrame, first_shard: int, crawl: CrawlSettings = DEFAULT_CRAWL) -> DataFrame:
-    """Add ``shard`` to pages that hold each permit once; a shard takes one batch of permits."""
+    """Add ``shard`` to permit pages that hold each permit once; a shard takes one batch of permits."""
     return worklists.in_batches(pages, crawl).withColumn("shard", F.col("batch") + first_shard).drop("batch")
 
 

@@ -1,5 +1,6 @@
 """Outlier bounds found by trimming again and again until nothing more drops."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ def sigma_clip(rows: DataFrame, groups: Sequence[str], value: str, deviations: f
     """Per group, drop values beyond ``deviations`` standard deviations of the mean until none is.
 
     Returns the group columns, ``start_rows``, ``kept_rows``, ``passes`` (those that dropped
-    something), ``mean_kept``, ``lowest_kept`` and ``highest_kept``.
+    something), ``mean_kept``, ``lowest_kept`` and ``highest_kept``. Only finite values count.
 
     The rows are reduced once to counts per distinct value, and each pass is one aggregation of
     those counts. One row per group is carried from pass to pass, so ``groups`` must be non-null
@@ -23,7 +24,8 @@ def sigma_clip(rows: DataFrame, groups: Sequence[str], value: str, deviations: f
     """
     if deviations < 1:
         raise ValueError("With fewer than one deviation a pass could drop a whole group")
-    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("value")).count())
+    finite = rows.where(F.abs(value) < math.inf)
+    counts = materialize(finite.groupBy(*groups, F.col(value).alias("value")).count())
     spark, weight, offset = rows.sparkSession, F.col("count"), F.col("value") - F.col("mean_kept")
 
     # Moments are taken around the previous mean, which keeps the variance accurate.
@@ -48,7 +50,7 @@ def sigma_clip(rows: DataFrame, groups: Sequence[str], value: str, deviations: f
         (F.sum(weight * F.col("value")) / kept_rows).alias("mean_kept"),
         F.min("value").alias("lowest_kept"),
         F.max("value").alias("highest_kept"),
-        F.lit(float("inf")).alias("reach"),
+        F.lit(math.inf).alias("reach"),
     )
     while True:
         kept = counts.join(F.broadcast(state), list(groups)).where(is_kept)

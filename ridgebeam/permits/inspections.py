@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.functions.permit_ids import normalize_permit_id
-from ridgebeam.operators.calendar import parse_date_column
+from ridgebeam.operators.date_lookup import parse_date_column
 from ridgebeam.operators.ranking import first_per_key
 
 PUBLIC, SCRAPED = "public", "scraped"
@@ -13,30 +13,17 @@ PUBLIC, SCRAPED = "public", "scraped"
 
 def conform_public(inspections: DataFrame) -> DataFrame:
     """The public feed in the common form: ids with dashes, parsed dates and a ``feed`` column."""
-    return parse_date_column(inspections, "inspection_date").select(
-        normalize_permit_id(F.col("permit")).alias("permit_id"),
-        "inspection_date",
-        "inspection_type",
-        "inspection_result",
-        F.lit(PUBLIC).alias("feed"),
-    )
+    return parse_date_column(_rename_public(inspections), "inspection_date")
 
 
 def conform_scraped(requests: DataFrame, *carried: str) -> DataFrame:
     """Crawled inspection requests in the common form, followed by any ``carried`` columns."""
-    return parse_date_column(requests, "request_date").selectExpr(
-        "permit_id",
-        "request_date AS inspection_date",
-        "section_name AS inspection_type",
-        "request_status AS inspection_result",
-        f"'{SCRAPED}' AS feed",
-        *carried,
-    )
+    return parse_date_column(_rename_scraped(requests, *carried), "inspection_date")
 
 
 def unify(inspections: DataFrame, requests: DataFrame) -> DataFrame:
-    """Both feeds as one table or stream. An inspection that is in both appears twice."""
-    return conform_public(inspections).unionByName(conform_scraped(requests))
+    """Both feeds in the common form, as one table or stream. An inspection in both appears twice."""
+    return parse_date_column(_rename_public(inspections).unionByName(_rename_scraped(requests)), "inspection_date")
 
 
 def earliest(unified: DataFrame) -> DataFrame:
@@ -96,6 +83,27 @@ def feed_overlap(unified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _rename_public(inspections: DataFrame) -> DataFrame:
+    return inspections.select(
+        normalize_permit_id(F.col("permit")).alias("permit_id"),
+        "inspection_date",
+        "inspection_type",
+        "inspection_result",
+        F.lit(PUBLIC).alias("feed"),
+    )
+
+
+def _rename_scraped(requests: DataFrame, *carried: str) -> DataFrame:
+    return requests.selectExpr(
+        "permit_id",
+        "request_date AS inspection_date",
+        "section_name AS inspection_type",
+        "request_status AS inspection_result",
+        f"'{SCRAPED}' AS feed",
+        *carried,
+    )
+
+
 def _with_id(unified: DataFrame) -> DataFrame:
     return unified.where(F.col("permit_id").isNotNull())
 

@@ -11,18 +11,18 @@ from ridgebeam.operators.joins import having_key
 from ridgebeam.permits import adu, inspections, projects
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources.folders import OutputFolder, materialize
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, LISTING_PAGES
+from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, LISTING_PAGES, PROFILES
 
 
 def listing_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the contractor cards of the directory's result pages.
 
-    Writes ``listing_cards.parquet`` and the listings file, ``listings.csv``.
+    Writes ``listing_cards.parquet`` and, in page order, ``listings.csv``.
     """
     output = OutputFolder(spark, output_dir)
     pages = Inputs(spark, input_dir).read_pages(LISTING_PAGES)
     cards = output.save_table("listing_cards", listings.extract_cards(pages))
-    output.save_csv("listings", cards.select(*listings.LISTING_COLUMNS))
+    output.save_csv("listings", cards.orderBy("page_id", "card_no").select(*listings.LISTING_COLUMNS))
     return cards
 
 
@@ -68,6 +68,20 @@ def directory_profile_counts(spark: SparkSession, input_dir: str, output_dir: st
     return output.save_table("directory_profile_counts", counts)
 
 
+def profile_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, crawl: CrawlSettings = DEFAULT_CRAWL
+) -> DataFrame:
+    """Turn stored profile pages into new shards of the ``profiles`` table, and return their rows.
+
+    Rows lie in fetch order, and shard numbers go on from the highest in the input folder. Writes
+    ``profiles.parquet`` in the folder ``delivery``.
+    """
+    inputs = Inputs(spark, input_dir)
+    records = materialize(profile_pages.records(inputs.parsed_profile_pages, "fetched_at"))
+    rows = shards.profile_shards(records, shards.next_number(inputs.read(PROFILES)), crawl)
+    return OutputFolder(spark, output_dir).save_table(f"delivery/{PROFILES.name}", rows)
+
+
 def linked_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the licenses that profile pages show to belong to one business."""
     return profile_pages.license_groups(Inputs(spark, input_dir).parsed_profile_pages)
@@ -114,8 +128,7 @@ def crawl_delivery(
     """
     inputs, output = Inputs(spark, input_dir), OutputFolder(spark, output_dir)
     earlier = inputs.read(INSPECTION_REQUESTS)
-    numbers = earlier.select("shard").union(inputs.read(FULL_DESCRIPTIONS).select("shard"))
-    first_shard = numbers.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+    first_shard = shards.next_number(earlier.select("shard").union(inputs.read(FULL_DESCRIPTIONS).select("shard")))
 
     seen = earlier.select("permit_id", F.lit(True).alias("seen")).distinct()
     newest = permit_pages.current(inputs.parsed_permit_pages, "full_description", "inspections")

@@ -46,9 +46,9 @@ def rank_contractors(
     ranked = forests.rank(model, contractors.where(cohorts.in_scoring(rules)))
     ranking = output.save_table("ranked_contractors", cohorts.with_registry(ranked, registry))
     # The second key lets the entries of a much-repeated license spread over several partitions.
-    in_rank_order = ranking.withColumn("_row", F.monotonically_increasing_id()).orderBy("rank", "_row").drop("_row")
+    in_rank_order = ranking.orderBy("rank", "_metadata.row_index")
     output.save_csv("ranked_contractors", in_rank_order)
-    return ranking
+    return in_rank_order
 
 
 def fit_model(

@@ -43,7 +43,7 @@ def test_the_whole_run(spark, sample_dir, tmp_path):
     assert sorted({(row[PREDICTION], row["license_no"], row["rank"]) for row in rerun}) == ranked
 
     written = [int(row["rank"]) for row in read_csv_parts(tmp_path / "ranked_contractors.csv")]
-    assert written == sorted(row["rank"] for row in rows)
+    assert written == sorted(written) == [row["rank"] for row in rows]
     for name, sql in (
         ("training_cohort", contractors_sql.TRAINING_COHORT_EXPORT_SQL),
         ("builder_permit_detail", contractors_sql.BUILDER_PERMIT_DETAIL_SQL),

@@ -80,6 +80,7 @@ def test_sigma_clip_against_brute_force(spark):
             kept, passes = survivors, passes + 1
         expected.append((name, len(values), len(kept), passes, mean, min(kept), max(kept)))
     rows = [(name, value) for name, values in groups.items() for value in values]
+    rows += [("single", value) for value in (None, math.nan, math.inf)]
     assert expected[0][3] > 3
     assert_same_rows(sigma_clip(small_table(spark, rows, "name string, x double"), ["name"], "x"), expected)
 
