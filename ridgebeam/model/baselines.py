@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridgebeam.contractors.features import LABEL
 from ridgebeam.operators.metrics import average_precision
 from ridgebeam.operators.ranking import comparable, top_k, with_rank
+from ridgebeam.sources.folders import materialize
 
 
 class Ranker(NamedTuple):
@@ -28,12 +29,12 @@ RANKERS = (
     Ranker("fastest_first", "avg_construction_time", highest_first=False),
     Ranker("track_record", "w_avg_time_per_insp", highest_first=False),
 )
+_TRUTH = Ranker("truth", LABEL, highest_first=False)
 
 
 def best_actual(test_rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` contractors of each split who really built ADUs fastest."""
-    scores = test_rows.select("rep", "license_no", LABEL)
-    return top_k(scores, ["rep"], [comparable(LABEL), "license_no"], k).select("rep", "rank", "license_no", LABEL)
+    return rankings(test_rows, k, (_TRUTH,)).drop("ranker").withColumnRenamed("ranked_value", LABEL)
 
 
 def rankings(test_rows: DataFrame, k: int, rankers: tuple[Ranker, ...] = RANKERS) -> DataFrame:
@@ -53,8 +54,10 @@ def rankings(test_rows: DataFrame, k: int, rankers: tuple[Ranker, ...] = RANKERS
 
 def precision(test_rows: DataFrame, k: int, rankers: tuple[Ranker, ...] = RANKERS) -> DataFrame:
     """Hits and average precision at ``k`` of each ranker in each split."""
-    ranked = rankings(test_rows, k, rankers)
-    return average_precision(ranked, best_actual(test_rows, k), ["rep", "ranker"], "license_no", k)
+    # The truth rides along as one more ranker, so the test rows are read once.
+    tops, is_truth = materialize(rankings(test_rows, k, (*rankers, _TRUTH))), F.col("ranker") == _TRUTH.name
+    truth = tops.where(is_truth).drop("ranker")
+    return average_precision(tops.where(~is_truth), truth, ["rep", "ranker"], "license_no", k)
 
 
 def shuffled(test_rows: DataFrame, seed: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgebeam.sources.folders import materialize
+from ridgebeam.sources.tables import small_table
 
 Ordering = Sequence[Column | str]
 
@@ -45,19 +46,24 @@ def with_rank(rows: DataFrame, order: Ordering, groups: Sequence[str] = (), name
     """Number all rows from 1 in the given order, which should leave no ties, within each group.
 
     A window would sort each group in one task. Here the rows are sorted across all partitions, and
-    a row's rank is its place in its partition plus the sizes of the partitions before. Only those
-    sizes pass through a window. The sorted rows are stored, so both readers see one partitioning.
+    a row's rank is its place in its partition plus the sizes of the partitions before. The sorted
+    rows are stored, so that sizes and places come from one and the same sort. Groups are non-null.
     """
-    placed = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = rows.orderBy(*groups, *order)
+    placed = materialize(ordered.selectExpr("*", "spark_partition_id() _part", "monotonically_increasing_id() _place"))
     parts = placed.groupBy(*groups, "_part").agg(F.count("*").alias("_size"), F.min("_place").alias("_start"))
+    shifts = _shifts_within(parts, groups) if groups else F.broadcast(_shifts_overall(parts))
+    return placed.join(shifts, [*groups, "_part"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
+
+
+def _shifts_overall(one_row_per_partition: DataFrame) -> DataFrame:
+    shifts, next_rank = [], 1
+    for part, size, start in sorted(one_row_per_partition.collect()):
+        shifts.append((part, next_rank - start))
+        next_rank += size
+    return small_table(one_row_per_partition.sparkSession, shifts, "_part int, _shift bigint")
+
+
+def _shifts_within(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     rows_before = F.sum("_size").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_size")
-    shifts = parts.select(*groups, "_part", (rows_before + 1 - F.col("_start")).alias("_shift"))
-    if not groups:
-        # One row per partition. With groups there may be many more, and Spark decides by their size.
-        shifts = F.broadcast(shifts)
-    rank = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*groups, "_part"]).select(*rows.columns, rank.alias(name))
+    return parts.select(*groups, "_part", (rows_before + 1 - F.col("_start")).alias("_shift"))

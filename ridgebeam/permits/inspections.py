@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.functions.permit_ids import normalize_permit_id
 from ridgebeam.operators.date_lookup import parse_date_column
+from ridgebeam.operators.joins import having_key
 from ridgebeam.operators.ranking import first_per_key
 
 PUBLIC, SCRAPED = "public", "scraped"
@@ -30,7 +31,7 @@ def earliest(unified: DataFrame) -> DataFrame:
     """Each permit's first inspection of any result. Ties go to the public feed, then by type and result."""
     tie_breakers = ("inspection_date", "feed", "inspection_type", "inspection_result")
     nulls_last = [part for name in tie_breakers for part in (F.isnull(name), F.col(name))]
-    first = first_per_key(_with_id(unified), "permit_id", nulls_last)
+    first = first_per_key(unified.where(F.isnotnull("permit_id")), "permit_id", nulls_last)
     return first.withColumnsRenamed({name: f"first_{name}" for name in tie_breakers if name != "feed"})
 
 
@@ -59,13 +60,14 @@ def add_summaries(first: DataFrame, second: DataFrame, *also: Column) -> DataFra
     )
 
 
-def feed_overlap(unified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def feed_overlap(unified: DataFrame, crawled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per crawled permit, the inspections that both feeds hold and those that the public one lacks.
 
     Inspections with equal date, type and result are matched off by their counts, never pair by pair.
+    Few permits are crawled, so the rest are dropped first, by the ids of the ``crawled`` inspections.
     """
     alike = (
-        _with_id(unified)
+        having_key(unified, crawled, "permit_id")
         .groupBy("permit_id", "inspection_date", "inspection_type", "inspection_result")
         .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in (PUBLIC, SCRAPED)))
     )
@@ -78,7 +80,6 @@ def feed_overlap(unified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.sum(shared).alias("shared_rows"),
             F.sum(F.when(_is_approved(rules), shared).otherwise(0)).alias("shared_approved"),
         )
-        .where(F.col("scraped_rows") > 0)
         .withColumn("missing_in_public", F.col("scraped_rows") - F.col("shared_rows"))
     )
 
@@ -104,9 +105,5 @@ def _rename_scraped(requests: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _with_id(unified: DataFrame) -> DataFrame:
-    return unified.where(F.col("permit_id").isNotNull())
-
-
 def _is_approved(rules: Rules) -> Column:
     return F.col("inspection_result") == rules.approved_result

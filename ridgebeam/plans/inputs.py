@@ -1,12 +1,14 @@
 """An input folder, and the tables that most jobs start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.contractors import cohorts
 from ridgebeam.crawl import permit_pages, profile_pages
+from ridgebeam.operators.overlap import run_together
 from ridgebeam.permits import adu, inspections, projects, scope
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import materialize
@@ -28,6 +30,11 @@ class Inputs:
             self._opened[table.name] = read_table(self.spark, self.folder, table)
         return self._opened[table.name]
 
+    def read_all(self, *tables: schemas.Table) -> list[DataFrame]:
+        """Several declared tables. Opening one lists its files, so they are opened side by side."""
+        run_together(self.spark, [partial(self.read, table) for table in tables if table.name not in self._opened])
+        return [self.read(table) for table in tables]
+
     def read_pages(self, table: schemas.Table) -> DataFrame:
         """Stored pages. Parsing outweighs reading, so a table too small to fill the cores is spread."""
         pages, cores = self.read(table), self.spark.sparkContext.defaultParallelism
@@ -44,17 +51,30 @@ class Inputs:
         return adu.tag_adus(self.eligible, self.read(schemas.FULL_DESCRIPTIONS), self.rules)
 
     @cached_property
-    def inspections(self) -> DataFrame:
-        """Both feeds as one table. A folder made by the load jobs holds it in place of the feeds."""
+    def inspection_tables(self) -> list[schemas.Table]:
+        """The two feeds, or the one table that a folder made by the load jobs holds in their place."""
         has_feeds = has_table(self.spark, self.folder, schemas.INSPECTIONS)
         if not has_feeds and has_table(self.spark, self.folder, schemas.UNIFIED_INSPECTIONS):
-            return self.read(schemas.UNIFIED_INSPECTIONS)
-        return inspections.unify(self.read(schemas.INSPECTIONS), self.read(schemas.INSPECTION_REQUESTS))
+            return [schemas.UNIFIED_INSPECTIONS]
+        return [schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS]
+
+    @cached_property
+    def inspections(self) -> DataFrame:
+        """Both feeds as one table."""
+        tables = self.read_all(*self.inspection_tables)
+        return inspections.unify(*tables) if len(tables) > 1 else tables[0]
+
+    @cached_property
+    def crawled_ids(self) -> DataFrame:
+        """The ``permit_id`` of every crawled inspection."""
+        if schemas.INSPECTION_REQUESTS in self.inspection_tables:
+            return self.read(schemas.INSPECTION_REQUESTS).select("permit_id")
+        return self.inspections.where(F.col("feed") == inspections.SCRAPED).select("permit_id")
 
     @cached_property
     def records(self) -> projects.PermitRecords:
         """Permits, descriptions and inspections."""
-        permits, descriptions = self.read(schemas.PERMITS), self.read(schemas.FULL_DESCRIPTIONS)
+        permits, descriptions, *_ = self.read_all(schemas.PERMITS, schemas.FULL_DESCRIPTIONS, *self.inspection_tables)
         return projects.PermitRecords(permits, descriptions, self.inspections)
 
     @cached_property

@@ -55,7 +55,8 @@ def inspection_summary(spark: SparkSession, input_dir: str, rules: Rules = DEFAU
 
 def inspection_feed_overlap(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show what the crawl adds to the public feed for each permit, and what it makes count double."""
-    return inspections.feed_overlap(Inputs(spark, input_dir).inspections, rules)
+    inputs = Inputs(spark, input_dir)
+    return inspections.feed_overlap(inputs.inspections, inputs.crawled_ids, rules)
 
 
 def permit_performance(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
