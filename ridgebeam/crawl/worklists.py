@@ -14,7 +14,7 @@ from ridgebeam.permits import adu, scope
 
 def select_candidates(permits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eligible rows of raw or streamed permits whose short description suggests an ADU."""
-    return scope.select_eligible(permits, rules).where(adu.is_candidate(rules))
+    return permits.where(scope.is_eligible(rules) & adu.is_candidate(rules))
 
 
 def other_permits_of_builders(tagged: DataFrame) -> DataFrame:

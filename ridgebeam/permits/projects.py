@@ -87,7 +87,7 @@ def funnel(records: PermitRecords, rules: Rules = DEFAULT_RULES) -> DataFrame:
     number = {stage: stage_no for stage_no, stage in stages.items()}
 
     is_building = scope.is_licensed_building(rules)
-    out_of_scope = records.permits.where(~(is_building & scope.is_completed_dwelling(rules)).eqNullSafe(True)).select(
+    out_of_scope = records.permits.where(~scope.is_eligible(rules).eqNullSafe(True)).select(
         "license_no", F.when(is_building, number["licensed_building"]).otherwise(number["raw"]).alias("reached")
     )
     stops = (F.when(~test.eqNullSafe(True), number[stage] - 1) for stage, test in later_tests.items())

@@ -1,10 +1,12 @@
 """Which permits are studied at all: completed work on houses, by licensed contractors."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
-from ridgebeam.functions.dates import parse_date
+from ridgebeam.operators.date_lookup import parse_date_column
 
 DATE_COLUMNS = ("issue_date", "status_date")
 
@@ -24,11 +26,16 @@ def is_completed_dwelling(rules: Rules = DEFAULT_RULES) -> Column:
     return (F.col("permit_sub_type") == rules.permit_sub_type) & F.col("status").isin(*rules.completed_statuses)
 
 
+def is_eligible(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a permit row is in scope."""
+    return is_licensed_building(rules) & is_completed_dwelling(rules)
+
+
 def with_parsed_dates(permits: DataFrame) -> DataFrame:
     """The permits with their date texts read as dates, null where unreadable."""
-    return permits.withColumns({name: parse_date(F.col(name)) for name in DATE_COLUMNS})
+    return reduce(parse_date_column, DATE_COLUMNS, permits)
 
 
 def select_eligible(permits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The permit rows in scope, with parsed dates. Repeated rows and null ids stay."""
-    return with_parsed_dates(permits.where(is_licensed_building(rules) & is_completed_dwelling(rules)))
+    return with_parsed_dates(permits.where(is_eligible(rules)))

@@ -37,6 +37,12 @@ def test_features_take_one_aggregation_and_read_only_what_they_need(spark, small
     assert "GreaterThan(license_no,0)" in plan
 
 
+def test_permits_are_not_broadcast_on_the_strength_of_their_compressed_size(spark, small_dir, capsys):
+    permits.permit_performance(spark, small_dir).explain()
+    planned = re.findall("BroadcastHashJoin.*", capsys.readouterr().out)
+    assert planned and not [join for join in planned if "permit_id" in join]
+
+
 @pytest.mark.parametrize("job", [permits.permit_performance, permits.adu_permit_tags, permits.permit_funnel])
 def test_a_hot_permit_id_is_split_over_tasks(spark, tmp_path, job):
     row = {name: F.lit(value) for name, value in permit("").items()}
