@@ -5,13 +5,14 @@ the same in scoring as in training, whatever the order of a table's columns.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_FOREST, DEFAULT_SEED, ForestSettings
@@ -23,6 +24,7 @@ from ridgebeam.sources.tables import small_table
 
 PREDICTION = "adu_performance_prediction"
 _VECTOR, _TREE_MEAN = "_inputs", "_tree_mean"
+_FEWEST_LABEL_STEPS_PER_DAY = 64
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -66,7 +68,8 @@ def train(
 
     # MLlib draws its bootstrap samples by partition and position, so both are pinned to the license.
     tasks = math.ceil(math.sqrt(size / rows_for_one_task))
-    examples = cohort.repartition(tasks, "license_no").sortWithinPartitions("license_no")
+    labelled = cohort.withColumn(LABEL, _exactly_summable(F.col(LABEL), size, max(-lowest, highest, 1)))
+    examples = labelled.repartition(tasks, "license_no").sortWithinPartitions("license_no")
     forest = _Forest(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -122,3 +125,14 @@ def load(spark: SparkSession, model_dir: str) -> PipelineModel:
     if not exists(spark, f"{model_dir}/metadata"):
         raise InputError(f"{model_dir} holds no saved model")
     return PipelineModel.load(str(model_dir))
+
+
+def _exactly_summable(label: Column, rows: int, largest: float) -> Column:
+    """The label on the finest binary grid on which a double holds any sum of its squares exactly.
+
+    Tasks' statistics are added in the order they arrive. Rounding errors would depend on that order,
+    and they decide between equally good splits. For thousands of rows a step is about 0.0001 days.
+    """
+    spare_bits = sys.float_info.mant_dig - math.ceil(math.log2(4 * rows * largest**2))
+    steps = max(2 ** (spare_bits // 2), _FEWEST_LABEL_STEPS_PER_DAY)
+    return F.rint(label * steps) / steps

@@ -7,10 +7,12 @@ from ridgebeam.functions.dates import parse_date
 
 # The usual spellings of every day in twenty years: about 20,000 rows, whatever the size of the data.
 _CALENDAR = """
-SELECT explode(array_distinct(array(date_format(day, 'MM/dd/yyyy'), date_format(day, 'M/d/yyyy'), string(day))))
-           AS _spelling,
-       day AS _day
-FROM (SELECT date_add(DATE '2010-01-01', int(id)) AS day FROM range(0, 7305, 1, 1))"""
+SELECT _day, explode(array_distinct(array(
+           concat_ws('/', lpad(month(_day), 2, '0'), lpad(day(_day), 2, '0'), year(_day)),
+           concat_ws('/', month(_day), day(_day), year(_day)),
+           string(_day)
+       ))) AS _spelling
+FROM (SELECT date_add(DATE '2010-01-01', int(id)) AS _day FROM range(0, 7305, 1, 1))"""
 
 
 def parse_date_column(rows: DataFrame, name: str) -> DataFrame:

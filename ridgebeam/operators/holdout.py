@@ -76,8 +76,8 @@ def _lot_at_share(share: float) -> str:
 
 
 def _per_split(rows: DataFrame, splits: int) -> DataFrame:
-    reps = F.slice(F.sequence(F.lit(0), F.lit(splits)), 1, splits).cast("array<bigint>")
-    return rows.select(F.explode(reps).alias("rep"), "*")
+    # A sequence cannot be empty, so one number too many is made and cut off.
+    return rows.selectExpr(f"explode(slice(sequence(0L, {splits}L), 1, {splits})) AS rep", "*")
 
 
 def _lot(seed: int, rep: Column, key: str) -> Column:

@@ -57,8 +57,8 @@ def refresh_contractor_features(
 
     The table starts from the public files. Each run finds the shards of descriptions and inspections
     that were added to the input folder since the last. It keeps ``current_inspection_summary`` too,
-    so the public feed is read only once. ``was_stored`` tells whether a license was in the table
-    before this run's shards.
+    so the public feed is read only once. When the public files or the profiles change, start over
+    in a new output folder. ``was_stored`` tells whether a license was there before this run's shards.
     """
     inputs, output = Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir)
     eligible, saved_profiles = inputs.eligible, inputs.read(schemas.PROFILES)

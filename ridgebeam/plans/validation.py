@@ -62,7 +62,7 @@ def _count_failures(
         F.count("*").alias("rows"), *(F.count_if(fails).alias(rule) for rule, fails in row_rules.items())
     )
     if UNKNOWN_PERMIT in id_rules:
-        # Both sides are partitioned by id already, and ids compress too well for Spark to judge their size.
+        # Both sides are partitioned by id already, and ids compress too well for Spark to guess their size.
         per_id = per_id.join(known.hint("merge"), "id", "left")
     has_id, size = F.col("id").isNotNull(), F.col("rows")
     failing = {

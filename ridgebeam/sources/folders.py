@@ -1,11 +1,14 @@
 """Folders on whatever file system Spark reads: job outputs and intermediate tables."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # RFC 4180 as spreadsheets and pandas read it: inner quotes doubled, outer spaces kept.
@@ -80,6 +83,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
+        log.info("Results go to %s", self.root)
 
     def path(self, name: str) -> str:
         """The path of the named result."""

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgebeam.sources.csv_files import find_csv, read_csv_table
-from ridgebeam.sources.folders import data_names, exists
+from ridgebeam.sources.folders import exists
 from ridgebeam.sources.schemas import InputError, Table, require_columns
 
 # Stored types that turn into the declared one without loss.
@@ -47,8 +48,11 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_chunk
     path = f"{folder}/{table.name}.parquet"
     if not exists(spark, path):
         raise InputError(f"There is no folder {path} for files to arrive in")
-    if data_names(spark, path):
+    try:
         conform(spark.read.parquet(path), table.schema, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_chunk)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)

@@ -10,7 +10,7 @@ from ridgebeam.contractors.cohorts import input_columns
 from ridgebeam.contractors.features import LABEL
 from ridgebeam.model import forests
 from ridgebeam.model.forests import PREDICTION
-from ridgebeam.plans import baselines, baselines_sql, contractors_sql, ranking, training
+from ridgebeam.plans import baselines, baselines_sql, contractors, contractors_sql, ranking, training
 from ridgebeam.sources.schemas import InputError
 from tests.support import (
     assert_matches_sql,
@@ -88,6 +88,15 @@ def test_training_measures_follow_from_the_written_predictions(spark, sample_dir
     assert forests.input_names(forests.load(spark, str(tmp_path / "model"))) == input_columns()
 
 
+def test_without_a_refit_the_last_splits_model_is_kept(spark, awkward_dir, tmp_path):
+    options = {"refit": False, "forest": SMALL, "holdout": HoldoutSettings(splits=2)}
+    training.train_performance_model(spark, awkward_dir, str(tmp_path), **options)
+    last_split = [row for row in read_rows(str(tmp_path), "holdout_predictions") if row["rep"] == 1]
+    cohort = contractors.model_inputs(spark, awkward_dir).where("in_training")
+    rescored = forests.predict(forests.load(spark, str(tmp_path / "model")), cohort).select("license_no", PREDICTION)
+    assert_same_rows(rescored, [(row["license_no"], row["prediction"]) for row in last_split])
+
+
 def test_the_usual_pace_is_among_the_most_important_inputs(spark, sample_dir):
     positions = dict(training.forest_feature_importances(spark, sample_dir).select("feature", "position").collect())
     assert positions.keys() == set(input_columns())

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import statistics
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from ridgebeam.config import HoldoutSettings
 from ridgebeam.operators.clipping import sigma_clip
 from ridgebeam.operators.components import connected_components
+from ridgebeam.operators.date_lookup import parse_date_column
 from ridgebeam.operators.holdout import draw_splits
 from ridgebeam.operators.joins import having_key, lookup
 from ridgebeam.operators.metrics import average_precision, holdout_errors
+from ridgebeam.operators.overlap import run_together
 from ridgebeam.operators.ranking import first_per_key, last_per_key, top_k, with_rank
 from ridgebeam.sources.tables import small_table
 from tests.support import assert_same_rows, session_settings
@@ -29,6 +32,24 @@ def test_lookup_matches_no_null_key(spark):
     assert_same_rows(having_key(rows, per_key.union(per_key), "key"), [("a", 1), ("a", 2)])
 
 
+def test_looked_up_dates_equal_parsed_ones_even_where_a_day_was_skipped(spark):
+    days = [date(2009, 12, 1) + timedelta(offset) for offset in range(7400)]
+    forms = ("{0:%m/%d/%Y}", "{0.month}/{0.day}/{0.year}", "{0}", "{0}T00:00:00.000")
+    rows = [(form.format(day), day) for day in days for form in forms] + [("2/30/2015", None), (None, None)]
+    # Samoa went from 29 to 31 December 2011.
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        parsed = parse_date_column(small_table(spark, rows, "text string, day date"), "text")
+        assert_same_rows(parsed, [(day, day) for _, day in rows])
+
+
+def test_overlapping_jobs_keep_their_order_and_the_callers_properties(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("owner", "nightly")
+    assert run_together(spark, [spark.range(3).count, lambda: context.getLocalProperty("owner")]) == [3, "nightly"]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
 def test_first_and_last_per_key_take_whole_rows(spark):
     rows = [(10, 1, "late"), (2, 1, None), (5, None, "x"), (6, None, "y")]
     table = small_table(spark, rows, "shard int, key int, value string")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from ridgebeam.plans import contractors, loads
+from ridgebeam.plans import contractors, loads, permits
 from ridgebeam.plans.contractors_sql import CONTRACTOR_FEATURES_SQL
 from ridgebeam.sources import folders, schemas
 from ridgebeam.sources.csv_files import read_csv_table
@@ -54,6 +54,7 @@ def test_loaded_tables_make_an_input_folder(spark, export_dir, awkward_dir, tmp_
     for job in (*shard_loads, loads.load_permits_csv, loads.load_permits_csv):
         job(spark, export_dir, str(tmp_path))
     assert_matches_sql(contractors.contractor_features(spark, str(tmp_path)), awkward_dir, CONTRACTOR_FEATURES_SQL)
+    assert_same_rows(*(permits.inspection_feed_overlap(spark, folder) for folder in (str(tmp_path), export_dir)))
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):

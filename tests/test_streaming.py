@@ -9,6 +9,7 @@ from ridgebeam.config import ForestSettings, StreamSettings
 from ridgebeam.model.forests import PREDICTION
 from ridgebeam.plans import contractors_sql, permits_sql, ranking, worklists_sql
 from ridgebeam.session import PREFERRED_SETTINGS
+from ridgebeam.sources.schemas import InputError
 from ridgebeam.streaming import jobs
 from tests import page_reader
 from tests.support import (
@@ -133,3 +134,19 @@ def test_nothing_has_arrived_yet(spark, tmp_path, job, table):
     stream = Stream(spark, tmp_path, job)
     (stream.arrivals / f"{table}.parquet").mkdir(parents=True)
     assert stream.run().isEmpty()
+
+
+def test_state_partitions_apply_to_the_stream_alone(spark, tmp_path):
+    write_rows(tmp_path / "profiles.parquet" / "0.parquet", "profiles", [{"license_no": 1, "shard": 0, "row_no": 0}])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_first_profiles(spark, str(tmp_path), str(tmp_path), StreamSettings(state_partitions=3))
+    assert len(list(tmp_path.glob("_progress/*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_files_of_another_table_stop_a_stream_before_it_starts(spark, tmp_path):
+    with pytest.raises(InputError, match="no folder"):
+        jobs.stream_first_profiles(spark, str(tmp_path), str(tmp_path))
+    write_rows(tmp_path / "profiles.parquet" / "0.parquet", "permits", [])
+    with pytest.raises(InputError, match="'shard'"):
+        jobs.stream_first_profiles(spark, str(tmp_path), str(tmp_path))
