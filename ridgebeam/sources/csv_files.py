@@ -27,8 +27,8 @@ Header = tuple[str, ...]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PARALLEL_HEADER_READS = 16
-# Sharing a file among tasks costs a second scan and a shuffle, which pays from about this size on.
-_SPLITS_IN_A_LARGE_FILE = 4
+# Sharing a file among tasks takes a second scan and a shuffle, so it pays only with this many at work.
+_SPLITS_IN_A_LARGE_FILE = 8
 
 
 def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -42,7 +42,7 @@ def read_csv_table(
 ) -> DataFrame:
     """Read a table's CSV files into its declared schema. Empty and unreadable values become null.
 
-    Values may span lines. A file of several splits is still shared among tasks, unless it is gzipped
+    Values may span lines. A file of many splits is still shared among tasks, unless it is gzipped
     or ``split_large`` is off. With ``pass_through`` only the table's first column is required, and
     undeclared columns are kept as text.
     """

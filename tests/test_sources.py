@@ -40,7 +40,7 @@ def export_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("split_size", ["128m", "500"])
+@pytest.mark.parametrize("split_size", ["128m", "250"])
 @pytest.mark.parametrize("name", EXPORTED)
 def test_csv_exports_read_back_exactly(spark, export_dir, name, split_size):
     values = ([row.get(column) for column in TABLES[name].schema.names] for row in awkward.tables()[name])
@@ -81,7 +81,7 @@ def test_a_value_may_span_many_splits_of_a_large_file(spark, tmp_path):
 
 def test_a_stray_quote_in_a_large_file_is_never_misread(spark, tmp_path):
     (tmp_path / "full_descriptions0.csv").write_text(',permit_ID,full_description\n0,a,4" slab\n1,b,6" slab\n')
-    with session_settings(spark, {SPLIT_SIZE: "10"}):
+    with session_settings(spark, {SPLIT_SIZE: "5"}):
         with pytest.raises(PySparkException, match="stray quote"):
             read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS).collect()
         whole = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS, split_large=False)
