@@ -77,7 +77,8 @@ def track_record_rmse(
 
 
 def _split_cohort(spark: SparkSession, input_dir: str, rules: Rules, holdout: HoldoutSettings) -> DataFrame:
-    cohort = Inputs(spark, input_dir, rules).training_cohort
+    ranked_by = sorted({ranker.column for ranker in baselines.RANKERS})
+    cohort = Inputs(spark, input_dir, rules).store_training_cohort(ranked_by)
     return draw_splits(cohort, "license_no", holdout).assign(cohort)
 
 

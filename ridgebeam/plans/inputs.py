@@ -1,5 +1,6 @@
 """An input folder, and the tables that most jobs start from."""
 
+from collections.abc import Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.contractors import cohorts
+from ridgebeam.contractors.features import LABEL
 from ridgebeam.crawl import permit_pages, profile_pages
 from ridgebeam.operators.overlap import run_together
 from ridgebeam.permits import adu, inspections, projects, scope
@@ -87,12 +89,6 @@ class Inputs:
         """The measured projects without outliers."""
         return projects.select_facts(self.parts, self.rules)
 
-    @cached_property
-    def training_cohort(self) -> DataFrame:
-        """Label and model inputs of the contractors to learn from, stored for repeated reading."""
-        labelled = cohorts.assemble_inputs(self.facts, self.rules).where("in_training")
-        return materialize(labelled.drop("in_training", "in_scoring"))
-
     @cached_property
     def parsed_profile_pages(self) -> DataFrame:
         """The stored profile pages, parsed."""
@@ -102,3 +98,8 @@ class Inputs:
     def parsed_permit_pages(self) -> DataFrame:
         """The stored permit pages, parsed."""
         return permit_pages.parse(self.read_pages(schemas.PERMIT_PAGES))
+
+    def store_training_cohort(self, columns: Iterable[str]) -> DataFrame:
+        """License, label and the given model inputs of the contractors to learn from, stored for rereading."""
+        labelled = cohorts.assemble_inputs(self.facts, self.rules).where("in_training")
+        return materialize(labelled.select("license_no", LABEL, *columns))

@@ -52,7 +52,8 @@ def train_performance_model(
     ``refit`` off is the last split's.
     """
     output = OutputFolder(spark, output_dir)
-    cohort, trial = Inputs(spark, input_dir, rules).training_cohort, Trial(cohorts.input_columns(rules), forest)
+    trial = Trial(cohorts.input_columns(rules), forest)
+    cohort = Inputs(spark, input_dir, rules).store_training_cohort(trial.inputs)
     splits = draw_splits(cohort, "license_no", holdout)
     fitted = evaluation.fit_holdouts(cohort, splits, [trial], seed, holdout.parallel_fits)
     predictions = output.save_table("holdout_predictions", fitted.predictions)
@@ -85,7 +86,8 @@ def forest_holdout_predictions(
     holdout: HoldoutSettings = DEFAULT_HOLDOUT,
 ) -> DataFrame:
     """Set predicted against actual scores for the first split, and rank its held-out contractors."""
-    cohort, trial = Inputs(spark, input_dir, rules).training_cohort, Trial(cohorts.input_columns(rules), forest)
+    trial = Trial(cohorts.input_columns(rules), forest)
+    cohort = Inputs(spark, input_dir, rules).store_training_cohort(trial.inputs)
     first_split = draw_splits(cohort, "license_no", replace(holdout, splits=1))
     predictions = evaluation.fit_holdouts(cohort, first_split, [trial], seed, parallel_fits=1).predictions
     ranked = with_rank(predictions.drop("trial", "rep"), [F.desc("is_test"), "prediction", "license_no"])
@@ -104,7 +106,8 @@ def forest_feature_importances(
 
     Writes ``feature_importances.csv``, with the most important input last.
     """
-    model = forests.train(Inputs(spark, input_dir, rules).training_cohort, cohorts.input_columns(rules), forest, seed)
+    names = cohorts.input_columns(rules)
+    model = forests.train(Inputs(spark, input_dir, rules).store_training_cohort(names), names, forest, seed)
     report = forests.importances(spark, model)
     OutputFolder(spark, output_dir).save_csv("feature_importances", report)
     return report
@@ -128,7 +131,8 @@ def forest_grid_search(
     and, fitted on the whole cohort with the best settings, ``model``.
     """
     output = OutputFolder(spark, output_dir)
-    cohort, names = Inputs(spark, input_dir, rules).training_cohort, cohorts.input_columns(rules)
+    names = cohorts.input_columns(rules)
+    cohort = Inputs(spark, input_dir, rules).store_training_cohort(names)
     axes = {"max_depth": depths, "num_trees": tree_counts} | ({"min_leaf_rows": leaf_sizes} if leaf_sizes else {})
     grid = list(product(*axes.values()))
     trials = [Trial(names, replace(forest, **dict(zip(axes, point, strict=True)))) for point in grid]
