@@ -1,7 +1,8 @@
-"""Labelled examples for the classifiers: who is held out, and a bounded sample of the rest."""
+"""What the classifiers share: who is held out, a bounded sample of the rest, and the logistic link."""
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+
+
+def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
+    """The probability with these log-odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -10,6 +10,8 @@ from ridgebeam.sources.folders import exists
 from ridgebeam.sources.schemas import InputError, require_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+QUALITY_HOLDOUT = Holdout(folds=4, fold=2)
+TOXICITY_HOLDOUT = Holdout(folds=3, fold=1)
 
 COLUMNS = {
     "documents": ("doc_id", "text"),

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
-from ridgebeam.llm.examples import Holdout
-from ridgebeam.llm.inputs import RANK_FILE, read, tokenizer_path, training_labels
+from ridgebeam.llm.decontamination import contamination_report
+from ridgebeam.llm.inputs import QUALITY_HOLDOUT, RANK_FILE, TOXICITY_HOLDOUT, read, tokenizer_path, training_labels
+from ridgebeam.llm.near_duplicates import Similarity, near_duplicate_groups
 from ridgebeam.llm.quality import fit_quality_model
 from ridgebeam.llm.token_counts import with_token_counts
-
-QUALITY_HOLDOUT = Holdout(folds=4, fold=2)
+from ridgebeam.llm.toxicity import fit_toxicity_model, with_toxicity
 
 
 def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -20,6 +20,38 @@ def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document for toxicity by its toxic passages, learning from the labels that are not held out."""
+    docs = read(spark, input_dir, "documents")
+    model = fit_toxicity_model(docs, training_labels(spark, input_dir, "toxic", TOXICITY_HOLDOUT))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        TOXICITY_HOLDOUT.holds().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= threshold).cast("int").alias("predicted"),
+        F.size("toxicity.passages").alias("n_passages"),
+    )
+
+
+def near_duplicates(spark: SparkSession, input_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
+    """Give every document the id of its group of near copies, and mark the one to keep."""
+    return near_duplicate_groups(read(spark, input_dir, "documents"), Similarity(shingle_words, percent)).drop("row_key")
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show for every document how many of its words quote the benchmark, with a digest of the items quoted."""
+    report = contamination_report(read(spark, input_dir, "documents"), read(spark, input_dir, "benchmark"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>"))), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Encode every document and decode it again, with digests to compare the ids and the bytes by."""
     vocabulary = ByteBpe.from_rank_file(tokenizer_path(rank_file))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.llm.batches import map_texts
-from ridgebeam.llm.examples import sample_examples
+from ridgebeam.llm.examples import sample_examples, sigmoid
 
 CHUNK_BYTES = 80
 CHUNK_STRIDE = 64
@@ -65,7 +65,7 @@ class QualityModel(NamedTuple):
         blocks = (chunks[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
         # Blocks of one shape are rounded alike, so that a score does not depend on the texts around it.
         log_odds = [self._log_odds(np.resize(block, (_CHUNKS_AT_ONCE, CHUNK_BYTES)))[: len(block)] for block in blocks]
-        return _sigmoid(np.add.reduceat(np.concatenate(log_odds, dtype=float), np.cumsum(sizes) - sizes) / sizes)
+        return sigmoid(np.add.reduceat(np.concatenate(log_odds, dtype=float), np.cumsum(sizes) - sizes) / sizes)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> "QualityModel":
         """The gradient of the mean log loss of examples that have equally many ``chunks`` each."""
@@ -75,7 +75,7 @@ class QualityModel(NamedTuple):
         strongest = responses.argmax(axis=1)[:, None]
         pooled, hidden, log_odds = self._head(np.take_along_axis(responses, strongest, axis=1)[:, 0])
 
-        errors = _sigmoid(log_odds.reshape(-1, per_example).mean(axis=1)) - labels
+        errors = sigmoid(log_odds.reshape(-1, per_example).mean(axis=1)) - labels
         d_log_odds = np.repeat(errors, per_example).astype(log_odds.dtype) / len(chunks)
         d_hidden = np.outer(d_log_odds, self.output) * (hidden > 0)
         d_pooled = d_hidden @ self.hidden.T
@@ -185,7 +185,3 @@ def _initial_model(random: np.random.Generator) -> QualityModel:
 
 def _spread(chunks: np.ndarray, at_most: int) -> np.ndarray:
     return chunks[np.linspace(0, len(chunks) - 1, min(len(chunks), at_most)).round().astype(int)]
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
