@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgebeam.llm.archives import convert_to_warc
 from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
 from ridgebeam.llm.decontamination import contamination_report
 from ridgebeam.llm.inputs import QUALITY_HOLDOUT, RANK_FILE, TOXICITY_HOLDOUT, read, tokenizer_path, training_labels
+from ridgebeam.llm.licenses import with_licenses
 from ridgebeam.llm.near_duplicates import Similarity, near_duplicate_groups
 from ridgebeam.llm.quality import fit_quality_model
 from ridgebeam.llm.token_counts import with_token_counts
+from ridgebeam.llm.top_k import build_index, quantise, search
 from ridgebeam.llm.toxicity import fit_toxicity_model, with_toxicity
+from ridgebeam.llm.url_filters import Rule, fit_reputation, judge_urls, label_spam
+from ridgebeam.sources.folders import materialize
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
@@ -70,3 +83,31 @@ def token_counts(
     """Count the bytes and tokens of every document, and mark those with more than ``limit`` tokens."""
     counted = with_token_counts(read(spark, input_dir, "documents"), tokenizer_path(tokenizer_file), limit)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the licences of every document, their strictest category, and the sentences that they rest on."""
+    return with_licenses(read(spark, input_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.array_join("license_sentences", ",").alias("license_sentences"),
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str, max_bad_rate: float = 0.5) -> DataFrame:
+    """Allow or block the URL of every page: by rule, or else by how many pages of its host read like spam."""
+    pages = read(spark, input_dir, "pages")
+    judged = judge_urls(pages, fit_reputation(label_spam(pages)), URL_RULES, max_bad_rate)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def top_inner_products(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the ``k`` best matches among all embeddings for each one whose id is a multiple of ``query_every``."""
+    vectors = materialize(quantise(read(spark, input_dir, "embeddings")))
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def convert_archives(spark: SparkSession, input_dir: str, output_dir: str, min_revisit_bytes: int = 100) -> DataFrame:
+    """Convert a folder of ARC files to WARC, storing repeated payloads once, and report on each file."""
+    return convert_to_warc(spark, input_dir, output_dir, min_revisit_bytes)
