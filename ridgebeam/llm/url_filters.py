@@ -11,9 +11,12 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgebeam.llm.examples import sigmoid
 from ridgebeam.operators.joins import lookup
 from ridgebeam.sources.folders import materialize
 
@@ -26,6 +29,7 @@ SPAM_TERMS = ("casino", "bets", "poker", "pills", "viagra", "adult", "porn", "xx
 _LEVELS = ("suffix", "domain", "site")
 # A prior weighs as much as so many pages: at least, at most, and where the labels cannot tell.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 1.0, 1000.0, 10.0
+_QUANTILE_CELLS = 200
 
 
 class Rule(NamedTuple):
@@ -111,9 +115,8 @@ def judge_urls(
     for level, table in reputation.levels.items():
         hosts = lookup(hosts, table.toDF(level, f"{level}_rate", f"{level}_weight"), level, "left")
     rate = F.coalesce(*(f"{level}_rate" for level in reversed(_LEVELS)), F.lit(reputation.overall_rate))
-    variance = rate * (1 - rate) / (F.coalesce("site_weight", F.lit(reputation.prior_weight)) + 1)
-    # Cantelli's inequality holds however skewed the posterior is.
-    bound = F.greatest(rate - F.sqrt(variance * confidence / (1 - confidence)), F.lit(0.0))
+    weight = F.coalesce("site_weight", F.lit(reputation.prior_weight))
+    bound = beta_quantile(rate * weight, (1 - rate) * weight, 1 - confidence)
     standing = materialize(hosts.select("host", rate.alias("bad_rate"), bound.alias("bad_rate_bound")))
 
     rule = _longest_rule(rules)
@@ -122,6 +125,24 @@ def judge_urls(
     return judged.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)})
 
 
+def beta_quantile(alpha: Column, beta: Column, share: float) -> Column:
+    """The value under which this share of a beta distribution lies, to about three decimals."""
+
+    @F.arrow_udf("double")
+    def integrate(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        a, b = (np.maximum(each.to_numpy(), 1e-9)[:, None] for each in (alphas, betas))
+        # Over log-odds the density is one smooth hump, however skewed the distribution. Cells widen away from it.
+        reach = np.arcsinh(12 * np.sqrt(1 + 1 / a + 1 / b)) * np.linspace(-1, 1, _QUANTILE_CELLS + 1)
+        edges = np.log(a / b) + np.sqrt(1 / a + 1 / b) * np.sinh(reach)
+        middles = (edges[:, 1:] + edges[:, :-1]) / 2
+        height = a * middles - (a + b) * np.logaddexp(0, middles)
+        mass = np.exp(height - height.max(axis=1, keepdims=True)) * np.diff(edges) + 1e-300
+        lacking = share * mass.sum(axis=1, keepdims=True) - (mass.cumsum(axis=1) - mass)
+        return pa.array(sigmoid(edges[:, 0] + (lacking.clip(0, mass) / mass * np.diff(edges)).sum(axis=1)))
+
+    return integrate(alpha, beta)
+
+
 def _with_ancestry(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFrame:
     """Add the ``site`` (the host without user and port), its registered ``domain`` and its public ``suffix``."""
     site, labels = F.col("site"), F.lit(1)
