@@ -18,11 +18,6 @@ def has_more_fields_than(line: Column, count: int) -> Column:
     return line.rlike(rf"\A(?:{_FIELD},){{{count}}}")
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the line's last field opens a quote and does not close it."""
-    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
-
-
 def field(line: Column, index: int) -> Column:
     """The unquoted field at ``index``, counted from 0; null if empty or if the line is shorter."""
     raw = F.regexp_extract(line, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)

@@ -19,8 +19,10 @@ def parse_date_column(rows: DataFrame, name: str) -> DataFrame:
     """Replace a text column of a large table or stream by what :func:`parse_date` makes of it.
 
     Nearly all rows spell one of a few thousand days, and looking a text up is much cheaper than
-    parsing it. Only the texts that are not in the calendar are parsed.
+    parsing it. Only the texts that are not in the calendar are parsed. A column of dates stays as it is.
     """
+    if (name, "date") in rows.dtypes:
+        return rows
     text = F.col(name)
     looked_up = rows.join(F.broadcast(rows.sparkSession.sql(_CALENDAR)), text == F.col("_spelling"), "left")
     return looked_up.withColumn(name, F.coalesce("_day", parse_date(text))).drop("_spelling", "_day")

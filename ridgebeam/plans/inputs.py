@@ -14,7 +14,9 @@ from ridgebeam.operators.overlap import run_together
 from ridgebeam.permits import adu, inspections, projects, scope
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import materialize
-from ridgebeam.sources.tables import has_table, read_table
+from ridgebeam.sources.tables import read_table
+
+_FEEDS = (schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS)
 
 
 class Inputs:
@@ -52,31 +54,15 @@ class Inputs:
         """The permit rows in scope, with ``is_adu``."""
         return adu.tag_adus(self.eligible, self.read(schemas.FULL_DESCRIPTIONS), self.rules)
 
-    @cached_property
-    def inspection_tables(self) -> list[schemas.Table]:
-        """The two feeds, or the one table that a folder made by the load jobs holds in their place."""
-        has_feeds = has_table(self.spark, self.folder, schemas.INSPECTIONS)
-        if not has_feeds and has_table(self.spark, self.folder, schemas.UNIFIED_INSPECTIONS):
-            return [schemas.UNIFIED_INSPECTIONS]
-        return [schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS]
-
     @cached_property
     def inspections(self) -> DataFrame:
         """Both feeds as one table."""
-        tables = self.read_all(*self.inspection_tables)
-        return inspections.unify(*tables) if len(tables) > 1 else tables[0]
-
-    @cached_property
-    def crawled_ids(self) -> DataFrame:
-        """The ``permit_id`` of every crawled inspection."""
-        if schemas.INSPECTION_REQUESTS in self.inspection_tables:
-            return self.read(schemas.INSPECTION_REQUESTS).select("permit_id")
-        return self.inspections.where(F.col("feed") == inspections.SCRAPED).select("permit_id")
+        return inspections.unify(*self.read_all(*_FEEDS))
 
     @cached_property
     def records(self) -> projects.PermitRecords:
         """Permits, descriptions and inspections."""
-        permits, descriptions, *_ = self.read_all(schemas.PERMITS, schemas.FULL_DESCRIPTIONS, *self.inspection_tables)
+        permits, descriptions, *_ = self.read_all(schemas.PERMITS, schemas.FULL_DESCRIPTIONS, *_FEEDS)
         return projects.PermitRecords(permits, descriptions, self.inspections)
 
     @cached_property

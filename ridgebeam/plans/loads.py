@@ -12,34 +12,30 @@ from ridgebeam.operators.joins import lookup
 from ridgebeam.operators.ranking import with_rank
 from ridgebeam.permits import inspections, scope
 from ridgebeam.sources import schemas
-from ridgebeam.sources.csv_files import read_csv_table
-from ridgebeam.sources.csv_records import LINE_ORDER, read_lines
+from ridgebeam.sources.csv_files import LINE_ORDER, read_csv_table, read_lines
 from ridgebeam.sources.folders import OutputFolder
 
 
-def load_permits_csv(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, split_large: bool = True
-) -> DataFrame:
+def load_permits_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the city's ``permits.csv``, with its dates parsed, into ``permits.parquet``."""
-    permits = scope.with_parsed_dates(read_csv_table(spark, input_dir, schemas.PERMITS, split_large))
+    permits = scope.with_parsed_dates(read_csv_table(spark, input_dir, schemas.PERMITS))
     return OutputFolder(spark, output_dir).save_table(schemas.PERMITS.name, permits)
 
 
 def load_inspection_files(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    split_large: bool = True,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Load both inspection feeds into one table, and report on each feed and shard.
 
-    Reads ``inspections.csv`` and ``inspection_requests<N>.csv``. Writes ``unified_inspections.parquet``.
+    Reads ``inspections.csv`` and ``inspection_requests<N>.csv``. Writes ``unified_inspections.parquet``
+    for analysts, and each feed as it came, which is what the other jobs read and a crawl adds to.
     """
-    public = inspections.conform_public(read_csv_table(spark, input_dir, schemas.INSPECTIONS, split_large))
-    requests = read_csv_table(spark, input_dir, schemas.INSPECTION_REQUESTS, split_large)
-    both = public.unionByName(inspections.conform_scraped(requests, "shard"), allowMissingColumns=True)
-    loaded = OutputFolder(spark, output_dir).save_table(schemas.UNIFIED_INSPECTIONS.name, both)
+    output, feeds = OutputFolder(spark, output_dir), (schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS)
+    exports = {feed.name: read_csv_table(spark, input_dir, feed) for feed in feeds}
+    public, requests = (output.save_table(name, rows) for name, rows in exports.items())
+    crawled = inspections.conform_scraped(requests, "shard")
+    both = inspections.conform_public(public).unionByName(crawled, allowMissingColumns=True)
+    loaded = output.save_table("unified_inspections", both)
     return loaded.groupBy("feed", "shard").agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(F.isnull("permit_id")).alias("missing_ids"),

@@ -6,7 +6,7 @@ from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.permits import adu, inspections, projects
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources.folders import OutputFolder, materialize
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS
+from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS
 
 
 def eligible_permits(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,7 +56,7 @@ def inspection_summary(spark: SparkSession, input_dir: str, rules: Rules = DEFAU
 def inspection_feed_overlap(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show what the crawl adds to the public feed for each permit, and what it makes count double."""
     inputs = Inputs(spark, input_dir)
-    return inspections.feed_overlap(inputs.inspections, inputs.crawled_ids, rules)
+    return inspections.feed_overlap(inputs.inspections, inputs.read(INSPECTION_REQUESTS), rules)
 
 
 def permit_performance(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,34 +1,23 @@
 """CSV exports read by header name.
 
 Spark applies a declared schema by position, so a file with reordered columns would be misread
-without a word. Files are therefore grouped by their header line, and each group gets its own scan.
-A ``.csv`` path may be a file or a folder of part files.
+without a word. Here each file's own header says where its columns are. A ``.csv`` path may be a file
+or a folder of part files.
 """
 
-import csv
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ridgebeam.functions.dates import parse_date
 from ridgebeam.functions.text import parse_whole_number
-from ridgebeam.sources.csv_records import read_records
-from ridgebeam.sources.folders import CSV_DIALECT, data_names, hadoop_path
+from ridgebeam.sources.csv_records import file_key, read_records
+from ridgebeam.sources.folders import data_names
 from ridgebeam.sources.schemas import DATE, LONG, ROW_NO, SHARD, TEXT, Field, InputError, Table, require_columns
 
-Header = tuple[str, ...]
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_PARALLEL_HEADER_READS = 16
-# Sharing a file among tasks takes a second scan and a shuffle, so it pays only with this many at work.
-_SPLITS_IN_A_LARGE_FILE = 8
+LINE_ORDER = ("file_path", "file_block_start", "read_order")
 
 
 def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -37,95 +26,59 @@ def find_csv(spark: SparkSession, folder: str, table: Table) -> list[str]:
     return [f"{folder}/{name}" for name in data_names(spark, folder) if pattern.fullmatch(name)]
 
 
-def read_csv_table(
-    spark: SparkSession, folder: str, table: Table, split_large: bool = True, pass_through: bool = False
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: Table, pass_through: bool = False) -> DataFrame:
     """Read a table's CSV files into its declared schema. Empty and unreadable values become null.
 
-    Values may span lines. A file of many splits is still shared among tasks, unless it is gzipped
-    or ``split_large`` is off. With ``pass_through`` only the table's first column is required, and
-    undeclared columns are kept as text.
+    Values may span lines, and a large file is still shared among tasks, unless it is gzipped. With
+    ``pass_through`` only the table's first column is required, and undeclared columns are kept as text.
     """
     paths = find_csv(spark, folder, table)
     if not paths:
         expected = f"{table.shard_prefix}<N>.csv" if table.shard_prefix else f"{table.name}.csv"
         raise InputError(f"{folder} holds no {expected}")
-
-    fields = (*table.fields, ROW_NO) if table.shard_prefix else table.fields
-    declared = {"", *table.schema.names, *(field.header for field in fields)}
-    rows = spark.createDataFrame([], table.schema).limit(0)
-    for (header, is_large), files in _group_files(spark, paths).items():
-        require_columns(header, [field.header for field in (fields[:1] if pass_through else fields)], files[0])
-        wanted = [field for field in fields if field.header in header]
+    headers, records = read_records(spark, paths)
+    listing = spark.read.format("binaryFile").load(paths).select(file_key(), "path")
+    files = headers.join(listing, "file")
+
+    fields = [*table.fields, ROW_NO] if table.shard_prefix else list(table.fields)
+    required = [field.header for field in (fields[:1] if pass_through else fields)]
+    for header, path in sorted(files.groupBy("fields").agg(F.min("path")).collect()):
+        require_columns(header, required, path)
         if pass_through:
-            wanted += [Field(name, TEXT) for name in dict.fromkeys(header) if name not in declared]
-        scan = _scan(spark, files, _text_schema(header), split=is_large and split_large)
-        columns = [_typed(scan[header.index(field.header)], field).alias(field.name) for field in wanted]
-        if table.shard_prefix:
-            number_in_path = rf".*/{_name_pattern(table)}(?:/[^/]+)?\z"
-            columns.append(F.regexp_extract("_path", number_in_path, 1).cast(LONG).alias(SHARD.name))
-        rows = rows.unionByName(scan.select(*columns), allowMissingColumns=True)
-    return rows
-
-
-def _scan(spark: SparkSession, files: list[str], schema: StructType, split: bool) -> DataFrame:
-    """The files' columns in order, followed by ``_path``."""
-    if split:
-        columns = ", ".join(f"_c{at} string" for at in range(len(schema)))
-        parsed = F.from_csv("record", columns, {"escape": CSV_DIALECT["escape"]})
-        return read_records(spark, files).withColumn("row", parsed).selectExpr("row.*", "file_path AS _path")
-    return spark.read.csv(files, schema, multiLine=True, **CSV_DIALECT).selectExpr("*", "_metadata.file_path AS _path")
+            known = {"", *table.schema.names, *(field.header for field in fields)}
+            fields += [Field(name, TEXT) for name in dict.fromkeys(header) if name not in known]
+
+    positions = F.array(*(F.array_position("fields", field.header).cast("int") - 1 for field in fields))
+    one_row_per_file = files.select("file", positions.alias("positions"), _shard_number(table).alias(SHARD.name))
+    texts = (F.get("fields", F.col("positions")[at]) for at in range(len(fields)))
+    columns = [_typed(text, field).alias(field.name) for text, field in zip(texts, fields, strict=True)]
+    if table.shard_prefix:
+        columns.insert(len(table.fields), F.col(SHARD.name))
+    return records.join(F.broadcast(one_row_per_file), "file").select(*columns)
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line_text`` of some files, without its line feed, and the columns of :data:`LINE_ORDER`."""
+    return spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "value AS line_text",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS read_order",
+    )
 
 
 def _name_pattern(table: Table) -> str:
-    stem = f"{table.shard_prefix}([0-9]+)" if table.shard_prefix else table.name
+    stem = f"{table.shard_prefix}([0-9]+)" if table.shard_prefix else f"{table.name}()"
     return rf"{stem}\.csv(?:\.gz|\.bz2)?"
 
 
+def _shard_number(table: Table) -> Column:
+    return F.regexp_extract("path", rf".*/{_name_pattern(table)}(?:/[^/]+)?\z", 1).try_cast(LONG)
+
+
 def _typed(text: Column, field: Field) -> Column:
     if field.type == LONG:
         return parse_whole_number(text)
     if field.type == DATE:
         return parse_date(text)
     return F.nullif(text, F.lit("")).try_cast(field.type)
-
-
-def _text_schema(header: Sequence[str]) -> StructType:
-    """Every column as text, under its header unless that is blank, taken or awkward to refer to."""
-    folded = [name.lower() for name in header]
-    names = (
-        name if re.fullmatch(r"[^.`]+", name) and folded.index(name.lower()) == at else f"_c{at}"
-        for at, name in enumerate(header)
-    )
-    return StructType([StructField(name, TEXT) for name in names])
-
-
-def _group_files(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[Header, bool], list[str]]:
-    """The non-empty data files at or directly under ``paths``, by header and by whether they are large."""
-    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    large = _SPLITS_IN_A_LARGE_FILE * spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(split_size)
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_PARALLEL_HEADER_READS) as pool:
-        files = [file for found in pool.map(partial(_data_files, spark), paths) for file in found]
-        for file, (header, size) in zip(files, pool.map(partial(_header_and_size, spark), files), strict=True):
-            if header:
-                groups[header, size > large and not file.endswith(".gz")].append(file)
-    return groups
-
-
-def _data_files(spark: SparkSession, path: str) -> list[str]:
-    file_system, location = hadoop_path(spark, path)
-    if file_system.getFileStatus(location).isFile():
-        return [path]
-    return [f"{path}/{name}" for name in data_names(spark, path)]
-
-
-def _header_and_size(spark: SparkSession, file: str) -> tuple[Header, int]:
-    file_system, location = hadoop_path(spark, file)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec, java_io = codecs.getCodec(location), spark._jvm.java.io
-    with closing(file_system.open(location)) as stream:
-        content = stream if codec is None else codec.createInputStream(stream)
-        line = java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8")).readLine()
-    header = () if line is None else next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])) or [""]
-    return tuple(header), file_system.getFileStatus(location).getLen()

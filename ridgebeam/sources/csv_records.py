@@ -1,63 +1,165 @@
-"""Records of a large CSV file whose quoted values may span lines, read by many tasks.
+"""Records of CSV files whose quoted values may span lines, read by many tasks.
 
-Spark reads such a file in one task, since a task that starts in the middle cannot tell whether it
-is inside quotes. Counting settles that. A line with an odd number of quotes either opens a value
-that goes on or ends one, so the running count of such lines tells where each record ends.
+Spark reads such a file in one task, since a task that starts in the middle cannot tell whether it is
+inside quotes. A first pass settles that: it finds how each split ends if it starts inside quotes and
+if it does not. Then each task hands its whole records to Python's ``csv.reader``, and only the two
+loose ends of its split are shuffled. Every file takes this one path, whatever its size.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby, pairwise
+from operator import itemgetter
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgebeam.functions import csv_lines
+from ridgebeam.sources.folders import materialize
 
-LINE_ORDER = ("file_path", "file_block_start", "read_order")
-_BLOCK = list(LINE_ORDER[:2])
+# Tasks carry this module with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A longer record is taken for a quote that never closes, which would pull the rest of a file into one task.
+LONGEST_RECORD = 1 << 26
+_TOO_LONG = f"A CSV record is longer than {LONGEST_RECORD} characters; is a quote left open?"
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``line_text`` of some files, without its line feed, and the columns of :data:`LINE_ORDER`."""
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "value AS line_text",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS read_order",
-    )
+# A quote opens a value only at the start of a field. Anywhere else it is a plain character.
+_QUOTES = r'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
+_BALANCED = re.compile(rf'(?:[^"]++|{_QUOTES})*+')
+_RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTES})*+[\r\n]')
+_RECORDS = re.compile(f"(?:{_RECORD.pattern})*+")
+
+_FIELDS = pa.list_(pa.string())
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_PINNING = Lock()
+
+
+def file_key() -> Column:
+    """The number that stands for a scanned file in the column ``file``."""
+    return F.xxhash64("_metadata.file_path").alias("file")
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The ``file_path`` and the text of every ``record`` after the header.
+def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The first record of each file, and all others but blank lines, both as ``file`` and ``fields``.
 
-    Fails on a lone quote inside an unquoted value, which would throw the count off.
+    Records may end in LF, CRLF or CR, and line breaks inside quotes are kept as they are.
     """
-    text, is_odd, odd_so_far = F.col("line_text"), F.col("is_odd"), F.col("odd_so_far")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = read_lines(spark, files).withColumn("is_odd", quotes % 2 == 1)
-
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("read_order")
-    one_row_per_split = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count_if(is_odd).alias("odd_lines"))
-        .select(*_BLOCK, (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("odd_before"))
-    )
-    counted = lines.join(F.broadcast(one_row_per_split), _BLOCK).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum(is_odd.cast("int")).over(in_block),
-            "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_block) == 1),
-        }
-    )
+    # Files are cut at commas, which they have in common whichever way their lines end.
+    scan = spark.read.text(list(paths), lineSep=",")
+    pieces = scan.select(file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+    with _same_splits(spark):
+        changes = _state_changes(pieces.where(F.col("value").cast("string").contains('"')))
+
+        def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (file, split), texts in _texts_by_split(batches):
+                yield from _parse_split(file, split, texts, bool(np.searchsorted(changes.get(file, []), split) % 2))
+
+        parsed = materialize(pieces.mapInArrow(parse_splits, "file long, fields array<string>, end long, text string"))
+
+    # An even end finishes a record, so the even ends before a loose end number its record.
+    earlier = Window.partitionBy("file").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
+    loose = parsed.where(F.isnotnull("end"))
+    numbers = loose.select("file", "end", F.length("text").alias("length"))
+    numbers = numbers.withColumn("number", F.count_if(F.col("end") % 2 == 0).over(earlier))
+    fits = F.sum("length").over(Window.partitionBy("file", "number")) <= LONGEST_RECORD
+    numbers = numbers.withColumn("number", F.when(fits, F.col("number")).otherwise(F.raise_error(_TOO_LONG)))
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("end", "text")))["text"], "").alias("text")
+    joined = loose.join(numbers, ["file", "end"]).groupBy("file", "number").agg(in_order)
+
+    @F.arrow_udf("array<string>")
+    def fields_of(texts: pa.Array) -> pa.Array:
+        return pa.array([next(_rows(text), []) for text in texts.to_pylist()], _FIELDS)
+
+    mended = materialize(joined.select("file", "number", fields_of("text").alias("fields")))
+    later = mended.where("number > 0 AND size(fields) > 0").drop("number")
+    return mended.where("number = 0").drop("number"), parsed.where(F.isnull("end")).select(later.columns).union(later)
+
+
+@contextmanager
+def _same_splits(spark: SparkSession) -> Iterator[None]:
+    """Spark sizes splits by the cores it has at the moment, and executors may come or go between the passes."""
+    with _PINNING:
+        chosen = spark.conf.get(_LEAST_SPLITS, None)
+        spark.conf.set(_LEAST_SPLITS, chosen or spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_LEAST_SPLITS)
+
+
+def _state_changes(pieces_with_quotes: DataFrame) -> dict[int, list[int]]:
+    """Per file, the splits that start inside quotes and end outside, or the other way round."""
+
+    def try_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, split), texts in _texts_by_split(batches):
+            states = [False, True]
+            for text in texts:
+                states = [not _BALANCED.fullmatch('"' * inside + text) for inside in states]
+            yield pa.record_batch({"file": [file], "split": [split], "ends_inside": [states]})
+
+    one_row_per_split = pieces_with_quotes.mapInArrow(try_both, "file long, split long, ends_inside array<boolean>")
+    changes: dict[int, list[int]] = {}
+    for file, split, ends_inside in sorted(one_row_per_split.collect()):
+        starts_inside = len(changes.get(file, [])) % 2
+        if ends_inside[starts_inside] != starts_inside:
+            changes.setdefault(file, []).append(split)
+    return changes
+
+
+def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[str]]]:
+    """Each split's text in parts. A part starts with the comma before it, unless it starts the file."""
+
+    def runs() -> Iterator[tuple[tuple[int, int], str]]:
+        previous = None
+        for batch in batches:
+            files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
+            cuts = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                key = files.item(start), splits.item(start)
+                text = pc.binary_join(pa.ListArray.from_arrays([start, stop], batch["value"]), b",")[0].as_py()
+                yield key, "," * (key == previous or key[1] > 0) + text.decode(errors="replace")
+                previous = key
+
+    return ((key, map(itemgetter(1), parts)) for key, parts in groupby(runs(), itemgetter(0)))
+
+
+def _parse_split(file: int, split: int, texts: Iterator[str], inside: bool) -> Iterator[pa.RecordBatch]:
+    """The split's whole records, and as loose ends its text up to the first record's end and after the last one's."""
+    unfinished, is_first = "", True
+    for text in texts:
+        scanned = '"' * inside + text
+        last_end = _RECORDS.match(scanned).end()
+        if last_end:
+            start = inside
+            if is_first:
+                start, is_first = _RECORD.match(scanned).end(), False
+                yield _batch(file, [None], 2 * split, unfinished + scanned[inside:start])
+                unfinished = ""
+            yield _batch(file, list(filter(None, _rows(unfinished + scanned[start:last_end]))))
+        unfinished = scanned[last_end:] if last_end else unfinished + text
+        inside = not _BALANCED.fullmatch(scanned, last_end)
+        if len(unfinished) > LONGEST_RECORD:
+            raise ValueError(_TOO_LONG)
+    yield _batch(file, [None], 2 * split + 1, unfinished)
+
+
+def _rows(text: str) -> Iterator[list[str]]:
+    csv.field_size_limit(LONGEST_RECORD)
+    return csv.reader(io.StringIO(text, newline=""))
+
 
-    ends_inside = odd_so_far % 2 == 1
-    is_stray = is_odd & ends_inside & ~csv_lines.ends_inside_quotes(text)
-    complaint = F.format_string("%s has a stray quote, so read it with split_large off: %s", "file_path", text)
-    piece = F.struct(*LINE_ORDER[1:], F.when(is_stray, F.raise_error(complaint)).otherwise(text).alias("text"))
-    rejoined = (
-        counted.where(is_odd | ends_inside)
-        .groupBy("file_path", F.ceil(odd_so_far / 2))
-        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("line_text"))
+def _batch(file: int, fields: list, end: int | None = None, text: str | None = None) -> pa.RecordBatch:
+    file, end, text = (
+        pa.repeat(pa.scalar(value, kind), len(fields)) for value, kind in ((file, "int64"), (end, "int64"), (text, "utf8"))
     )
-    whole = counted.where(~(is_odd | ends_inside | F.col("is_header")))
-    record = F.regexp_replace(text, r"\r\z", "").alias("record")
-    return whole.select("file_path", record).union(rejoined.select("file_path", record)).where("record <> ''")
+    return pa.record_batch({"file": file, "fields": pa.array(fields, _FIELDS), "end": end, "text": text})

@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -47,10 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridgebeam-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="ridgebeam-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -77,6 +84,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for work that repeats without end: the table is removed after the block."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    file_system, location = hadoop_path(rows.sparkSession, folder)
+    try:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system.delete(location, True)
+
+
 class OutputFolder:
     """Where a job puts its results. Saving under a name replaces that result and no other."""
 

@@ -99,18 +99,6 @@ INSPECTION_REQUESTS = Table(
     shard_prefix="inspection_requests",
 )
 
-# Both inspection feeds in one table, as the inspection load writes it.
-UNIFIED_INSPECTIONS = Table(
-    "unified_inspections",
-    (
-        Field("permit_id", TEXT),
-        Field("inspection_date", DATE),
-        Field("inspection_type", TEXT),
-        Field("inspection_result", TEXT),
-        Field("feed", TEXT),
-    ),
-)
-
 FULL_DESCRIPTIONS = Table(
     "full_descriptions",
     (Field("permit_id", TEXT, "permit_ID"), Field("full_description", TEXT)),
@@ -174,3 +162,4 @@ _PAGE_FIELDS = (
 LISTING_PAGES = Table("listing_pages", _PAGE_FIELDS)
 PROFILE_PAGES = Table("profile_pages", _PAGE_FIELDS)
 PERMIT_PAGES = Table("permit_pages", _PAGE_FIELDS)
+PERMIT_RECRAWL_PAGES = Table("permit_recrawl_pages", _PAGE_FIELDS)

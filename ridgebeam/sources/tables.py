@@ -16,16 +16,10 @@ from ridgebeam.sources.schemas import InputError, Table, require_columns
 _ACCEPTED_INSTEAD_OF = {
     "bigint": ("int", "smallint", "tinyint"),
     "double": ("float", "int"),
-    "string": ("date",),
     "timestamp": ("timestamp_ntz",),
 }
 
 
-def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
-    """Whether ``folder`` holds the table, as Parquet or as CSV."""
-    return exists(spark, f"{folder}/{table.name}.parquet") or bool(find_csv(spark, folder, table))
-
-
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<name>.parquet`` from ``folder``, or else the table's CSV files.
 
@@ -49,20 +43,25 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_chunk
     if not exists(spark, path):
         raise InputError(f"There is no folder {path} for files to arrive in")
     try:
-        conform(spark.read.parquet(path), table.schema, path)
+        schema = conform(spark.read.parquet(path), table.schema, path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_chunk)
+        schema = table.schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_chunk)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Check ``rows`` against a declared schema, and return exactly its columns and types."""
+    """Check ``rows`` against a declared schema, and return exactly its columns and types.
+
+    Dates that are declared as text may have been parsed already, by a load job. They stay dates.
+    """
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema}
     require_columns(found, declared, source)
+    declared |= {name: "date" for name in declared if name.endswith("_date") and found[name] == "date"}
     wrong = [
         f"{name} is {found[name]}, not {kind}"
         for name, kind in declared.items()

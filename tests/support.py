@@ -17,11 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ridgebeam.sources import schemas
 from ridgebeam.sources.tables import small_table
 
-TABLES = {
-    table.name: table
-    for table in vars(schemas).values()
-    if isinstance(table, schemas.Table) and table is not schemas.UNIFIED_INSPECTIONS
-}
+TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:

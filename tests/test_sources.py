@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,17 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ridgebeam.plans import contractors, loads, permits
 from ridgebeam.plans.contractors_sql import CONTRACTOR_FEATURES_SQL
-from ridgebeam.sources import folders, schemas
+from ridgebeam.sources import csv_records, folders, schemas
 from ridgebeam.sources.csv_files import read_csv_table
 from ridgebeam.sources.schemas import InputError
 from ridgebeam.sources.tables import read_table, small_table
 from tests import awkward
-from tests.support import TABLES, assert_matches_sql, assert_same_rows, final_plan, read_csv_parts, session_settings
+from tests.support import TABLES, assert_matches_sql, assert_same_rows, read_csv_parts, session_settings
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 EXPORTED = ["permits", "inspections", "inspection_requests", "full_descriptions", "profiles", "license_registry"]
 
 
@@ -33,7 +37,7 @@ def export_dir(tmp_path_factory):
         for shard in {row.get("shard") for row in rows}:
             file_name = f"{table.shard_prefix}{shard}.csv" if table.shard_prefix else f"{name}.csv"
             with open(folder / file_name, "w", newline="", encoding="utf-8") as file:
-                writer = csv.writer(file, lineterminator="\n")
+                writer = csv.writer(file)
                 writer.writerow(field.header for field in fields)
                 writer.writerows([row.get(field.name) for field in fields] for row in rows if row.get("shard") == shard)
     (folder / "details.csv").write_bytes((folder / "details2.csv").read_bytes())
@@ -53,6 +57,7 @@ def test_loaded_tables_make_an_input_folder(spark, export_dir, awkward_dir, tmp_
     shard_loads = (loads.load_inspection_files, loads.load_description_shards, loads.load_profile_shards)
     for job in (*shard_loads, loads.load_permits_csv, loads.load_permits_csv):
         job(spark, export_dir, str(tmp_path))
+    assert ("issue_date", "date") in read_table(spark, str(tmp_path), schemas.PERMITS).dtypes
     assert_matches_sql(contractors.contractor_features(spark, str(tmp_path)), awkward_dir, CONTRACTOR_FEATURES_SQL)
     assert_same_rows(*(permits.inspection_feed_overlap(spark, folder) for folder in (str(tmp_path), export_dir)))
 
@@ -69,23 +74,45 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
             assert_same_rows(read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS), expected)
 
 
-def test_a_value_may_span_many_splits_of_a_large_file(spark, tmp_path):
-    rows = [(0, "a", 'x\n"\n\n,' * 200), (1, "two\nlines", "and\nagain"), (2, "b", "plain")]
-    with open(tmp_path / "full_descriptions4.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("", "permit_ID", "full_description"), *rows])
-    with session_settings(spark, {SPLIT_SIZE: "100"}):
-        table = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS)
-        assert "FileScan csv" not in final_plan(table)
-        assert_same_rows(table, [(permit_id, text, 4, row_no) for row_no, permit_id, text in rows])
-
-
-def test_a_stray_quote_in_a_large_file_is_never_misread(spark, tmp_path):
-    (tmp_path / "full_descriptions0.csv").write_text(',permit_ID,full_description\n0,a,4" slab\n1,b,6" slab\n')
-    with session_settings(spark, {SPLIT_SIZE: "5"}):
-        with pytest.raises(PySparkException, match="stray quote"):
-            read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS).collect()
-        whole = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS, split_large=False)
-        assert_same_rows(whole, [("a", '4" slab', 0, 0), ("b", '6" slab', 0, 1)])
+@pytest.mark.parametrize("settings", [{}, {SPLIT_SIZE: "997", BATCH_ROWS: "7"}, {SPLIT_SIZE: "61"}], ids=str)
+def test_files_are_read_as_the_csv_module_reads_them_however_they_are_split(spark, tmp_path, settings):
+    # Sloppy on purpose: stray quotes, all kinds of line ends, ragged rows and a quote that never closes.
+    draw, pieces = random.Random(3), ["a", "é", " ", "\\", ",", ",", '"', '"', '""', "\r", "\n", "\r\n"]
+    sloppy = ['0,a,4" slab', '1,a 4","one\ntwo",6" x', '2,b,"one\r\ntwo"', "", "3", '4,"c"d,"e,\r""f"""']
+    texts = []
+    for end in ("\n", "\r\n", "\r"):
+        quoted = io.StringIO()
+        values = [(at, *("".join(draw.choices(pieces, k=size)) for size in (3, at**3))) for at in range(8)]
+        csv.writer(quoted, lineterminator=end, quoting=csv.QUOTE_NONNUMERIC).writerows(values)
+        bodies = (end.join(sloppy), quoted.getvalue(), "".join(draw.choices(pieces, k=500)) + ',"open')
+        texts += [f",permit_ID,full_description{end}{body}" for body in bodies]
+
+    expected = []
+    for shard, text in enumerate(texts):
+        (tmp_path / f"full_descriptions{shard}.csv").write_bytes(text.encode())
+        _, *rows = ([*row, "", ""] for row in csv.reader(io.StringIO(text, newline="")) if row)
+        expected += [(row[1] or None, row[2] or None, shard, int(row[0]) if row[0].isdigit() else None) for row in rows]
+    with session_settings(spark, settings):
+        assert_same_rows(read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS), expected)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, end):
+    rows = [",permit_ID,full_description", *(f'{at},a,"two,{end}lines"' for at in range(1000))]
+    (tmp_path / "full_descriptions0.csv").write_bytes(end.join(rows).encode())
+    with session_settings(spark, {SPLIT_SIZE: "2000"}):
+        _, records = csv_records.read_records(spark, [str(tmp_path)])
+    per_task = [row["count"] for row in records.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 1000
+    assert max(per_task) < 300
+
+
+def test_a_quote_that_never_closes_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD", 1000)
+    (tmp_path / "full_descriptions0.csv").write_text(',permit_ID,full_description\n0,a,"open\n' + "1,b,c\n" * 500)
+    for split_size in ("128m", "400"):
+        with session_settings(spark, {SPLIT_SIZE: split_size}), pytest.raises(PySparkException, match="left open"):
+            read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS)
 
 
 def test_inspection_load_report(spark, tmp_path):
