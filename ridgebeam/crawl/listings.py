@@ -1,7 +1,5 @@
 """Directory listings: the cards on stored result pages, and the lines of a saved listings file."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +14,22 @@ PROJECT_SUFFIX = " & "
 _CARDS = Find(
     has_class="contractor-details",
     take={
-        "names": Find("div", where=("itemprop", "name")),
-        "scores": Find("div", has_class="bz-score-label"),
+        "names": Find("div", where=("itemprop", "name"), only=(0,)),
+        "scores": Find("div", has_class="bz-score-label", only=(0,)),
         "projects": Find("div", has_class="project-stat-item-label"),
-        "links": Find(has_class="contractor-name-link", take="href"),
+        "links": Find(has_class="contractor-name-link", take="href", only=(0,)),
     },
 )
 
 
+def parse(pages: DataFrame) -> DataFrame:
+    """The pages with their markup replaced by the raw texts of their ``cards``."""
+    return select_elements(pages, {"cards": _CARDS})
+
+
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per contractor card, numbered from 1 on its page. Repeated cards stay."""
-    cards = select_elements(pages.select("page_id", "url", "html"), {"cards": _CARDS})
+    cards = parse(pages.select("page_id", "url", "html"))
     score_text = F.get(F.split(F.get("card.scores", 0), ":"), 1)
     projects = F.transform("card.projects", lambda label: F.concat(squeeze_space(label), F.lit(PROJECT_SUFFIX)))
     return cards.select("page_id", F.posexplode("cards").alias("index", "card")).select(
@@ -41,8 +44,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 def count_cards(pages: DataFrame) -> DataFrame:
     """The pages with their number of ``cards`` in place of their markup."""
-    found = select_elements(pages, {"cards": replace(_CARDS, take="class")})
-    return found.withColumn("cards", F.size("cards"))
+    return parse(pages).withColumn("cards", F.size("cards"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ about what those texts mean are Spark expressions in the modules beside this one
 
 import re
 import sys
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from html import unescape
+from html import escape, unescape
 from html.entities import html5
 from urllib.parse import urljoin
 
@@ -18,20 +19,18 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
-# Elements whose content is neither markup nor shown text are skipped whole, as comments are.
-_OPAQUE = "|".join(
-    rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)"
-    for name in ("script", "style", "title", "textarea", "template", "iframe")
-)
-# Splits a page into texts and the insides of the complete tags between them.
+# Elements whose content is no markup. That of the first two is no text either; the last two know no entities.
+_OPAQUE = ("script", "template", "title", "textarea", "style", "iframe")
+# Splits a page into texts and, between them, the name and content of an opaque element or the inside of a tag.
 _MARKUP = re.compile(
-    rf"<(?:(?i:{_OPAQUE})|(/?[a-zA-Z]{_TAG_BODY})>|/?[a-zA-Z].*|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
+    rf"<(?:(?i:({'|'.join(_OPAQUE)})(?=[\s/>]){_TAG_BODY}>?(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
+    rf"|(/?[a-zA-Z]{_TAG_BODY})>|/?[a-zA-Z].*|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -39,6 +38,8 @@ _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 # No character has such a number, and a long enough one would make ``unescape`` raise.
 _OVERLONG_CODE = re.compile(r"&#[0-9]{20,}")
 _REMEMBERED_TAGS = 4096
+# Matches that lie inside each other repeat their content. A page may yield so many times its length, and this much more.
+_YIELD_FACTOR, _YIELD_ALLOWANCE = 16, 1 << 22
 
 # Tag families of the HTML standard, as far as they decide where an omitted end tag belongs.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,7 +49,10 @@ _BLOCKS = _HEADINGS | set(
 )
 _TABLE_PARENTS = {"td": ["tr"], "th": ["tr"], "tr": ["tbody", "thead", "tfoot"]}
 _TABLE_PARENTS |= dict.fromkeys(["tbody", "thead", "tfoot", "caption", "colgroup"], ["table"])
-_TABLE_WALLS = {"table", "td", "th"}
+_TABLE_FRAME = {"table", "tbody", "thead", "tfoot", "tr", "colgroup"}
+# Encloses what is moved out of a table, so that it ends where it did.
+_MOVED = "#moved"
+_TABLE_WALLS = {"table", "td", "th", _MOVED}
 _INLINE_WALLS = _TABLE_WALLS | _BLOCKS
 _LIST_WALLS = _INLINE_WALLS - {"div", "p"}
 _CLOSED_BY_SIBLING = {
@@ -59,12 +63,13 @@ _CLOSED_BY_SIBLING = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Find:
     """All elements inside another that match, in page order, and what to ``take`` from each.
 
     ``take`` is None for the element's raw text, an attribute's name for its value (``href`` is
-    resolved against the page's address), a further search, or several searches by name.
+    resolved against the page's address), a further search, or several searches by name. With ``only``,
+    just the matches at these indexes are read, negative ones counting from the end; those before are null.
     """
 
     tag: str | None = None
@@ -72,21 +77,35 @@ class Find:
     where: tuple[str, str] | None = None
     children_only: bool = False
     take: "str | Find | dict[str, Find] | None" = None
+    only: tuple[int, ...] | None = None
 
 
 def select_elements(pages: DataFrame, searches: dict[str, Find]) -> DataFrame:
-    """Replace the ``html`` of stored or streamed pages by one array column per search."""
-    kept, found = pages.drop("html").schema, _spark_type(searches)
+    """Replace the ``html`` of stored or streamed pages by one array column per search, and ``is_readable``.
+
+    Thousands of unclosed matching tags can make a page's result grow with the square of its length.
+    Such a page is not readable, and like a failed fetch it matches nothing. No page is cut short.
+    """
+    kept, found = pages.drop("html").schema, _spark_type(searches).add("is_readable", BooleanType())
     kept_names, found_type = kept.names, to_arrow_type(found)
+    names, unreadable = [*kept_names, *found.names], dict.fromkeys(searches, ()) | {"is_readable": False}
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A site's pages come from a few templates, so nearly every tag has been read before.
         read_tag = lru_cache(_REMEMBERED_TAGS)(_read_tag)
         for batch in batches:
-            contents = zip(batch["html"], batch["url"], strict=True)
-            parsed = (_Page(html.as_py() or "", url.as_py() or "", read_tag) for html, url in contents)
-            results = pa.array([page.take(page.root, searches) for page in parsed], found_type)
-            yield pa.record_batch([*batch.select(kept_names).columns, *results.flatten()], [*kept_names, *searches])
+            results, yielded = [], 0
+            for done, (html, url) in enumerate(zip(batch["html"], batch["url"], strict=True), start=1):
+                page = _Page(html.as_py() or "", url.as_py() or "", read_tag)
+                try:
+                    results.append(page.take(page.root, searches) | {"is_readable": True})
+                except OverflowError:
+                    results.append(unreadable)
+                yielded += page.yielded
+                if yielded > _YIELD_ALLOWANCE or done == len(batch):
+                    rows = batch.select(kept_names)[done - len(results) : done]
+                    yield pa.record_batch([*rows.columns, *pa.array(results, found_type).flatten()], names)
+                    results, yielded = [], 0
 
     return pages.mapInArrow(search_batches, StructType([*kept, *found]))
 
@@ -115,6 +134,12 @@ def _read_tag(inside: str) -> _Tag:
     return _Tag(name.lower(), inside[0] == "/", attributes, re.findall(r"(?a)\S+", attributes.get("class", "")))
 
 
+def _opaque_text(name: str, content: str) -> str:
+    if name == "textarea":
+        content = content.removeprefix("\n")
+    return "" if name in _OPAQUE[:2] else content if name in _OPAQUE[-2:] else unescape(content)
+
+
 @dataclass(slots=True)
 class _Element:
     """An element, as the stretch of the page's elements and the stretch of its texts that it holds."""
@@ -132,37 +157,84 @@ class _Page:
 
     def __init__(self, html: str, url: str, read_tag: Callable[[str], _Tag]):
         pieces = _MARKUP.split(_OVERLONG_CODE.sub("&#xFFFD", html.replace("\r\n", "\n").replace("\r", "\n")))
-        self.url, self.texts, self.root = url, pieces[::2], _Element(read_tag("#page"), 0, 0, 0)
-        self.elements, self.open, self.open_depths, self.position = [], [self.root], defaultdict(list), 0
-        for inside in pieces[1::2]:
-            self.position += 1
-            if inside:
-                tag = read_tag(inside)
-                if not tag.is_end:
-                    self._start(tag)
-                elif tag.name == self.open[-1].tag.name:
-                    self._close_innermost()
-                else:
-                    self._end(tag.name)
+        texts, tags = pieces[::4], [None, *(inside and read_tag(inside) for inside in pieces[3::4])]
+        for at, name in enumerate(pieces[1::4]):
+            if name:
+                texts[at + 1] = escape(_opaque_text(name.lower(), pieces[4 * at + 2])) + texts[at + 1]
+        self._build(tags, texts)
+        if self.strays:
+            self._build(*self._with_strays_moved(tags, texts))
+        self.url, self.matches = url, {}
+        self.yielded, self.most_to_yield = 0, _YIELD_FACTOR * len(html) + _YIELD_ALLOWANCE
 
     def take(self, element: _Element, what: str | Find | dict[str, Find] | None) -> str | list | dict | None:
         if what is None:
-            return "".join(map(unescape, self.texts[element.first_text : element.end_text]))
+            texts = self._counted(self.texts[element.first_text : element.end_text])
+            return self._counted("".join(map(unescape, texts)))
         if isinstance(what, dict):
             return {name: self.take(element, search) for name, search in what.items()}
         if isinstance(what, str):
             value = element.tag.attributes.get(what)
-            return self._resolve(value) if what == "href" and value is not None else value
-        found = self.elements[element.first_element : element.end_element]
-        if what.tag:
-            found = [each for each in found if each.tag.name == what.tag]
-        if what.children_only:
-            found = [each for each in found if each.depth == element.depth + 1]
-        if what.has_class:
-            found = [each for each in found if what.has_class in each.tag.classes]
-        if what.where:
-            found = [each for each in found if what.where in each.tag.attributes.items()]
-        return [self.take(each, what.take) for each in found]
+            return value if value is None else self._counted(self._resolve(value) if what == "href" else value)
+        matches = self._matches(what)[element.depth + 1 if what.children_only else None]
+        end = len(self.elements) if element.end_element is None else element.end_element
+        found = range(bisect_left(matches, element.first_element), bisect_left(matches, end))
+        wanted = found if what.only is None else [found[at] for at in what.only if -len(found) <= at < len(found)]
+        listed = self._counted(range(found.start, max(wanted, default=-1) + 1))
+        return [self.take(self.elements[matches[at]], what.take) if at in wanted else None for at in listed]
+
+    def _matches(self, what: Find) -> dict[int | None, list[int]]:
+        """The numbers of all the page's elements that match; by depth, if only children count."""
+        if what not in self.matches:
+            self.matches[what] = found = defaultdict(list)
+            for at, element in enumerate(self.elements):
+                tag = element.tag
+                if (
+                    (not what.tag or tag.name == what.tag)
+                    and (not what.has_class or what.has_class in tag.classes)
+                    and (not what.where or what.where in tag.attributes.items())
+                ):
+                    found[element.depth if what.children_only else None].append(at)
+        return self.matches[what]
+
+    def _counted(self, part: Sequence) -> Sequence:
+        self.yielded += len(part)
+        if self.yielded > self.most_to_yield:
+            raise OverflowError("The page yields many times its own length")
+        return part
+
+    def _build(self, tags: list[_Tag | None], texts: list[str]) -> None:
+        """Find the elements in a run of tags, each followed by its text, and the ``strays`` between table cells."""
+        self.texts, self.root, self.strays = texts, _Element(_Tag("#page", False, {}, []), 0, 0, 0), []
+        self.elements, self.open, self.open_depths = [], [self.root], defaultdict(list)
+        for position, tag in enumerate(tags):
+            self.position = position
+            if tag:
+                if not tag.is_end:
+                    self._start(tag)
+                elif tag.name == self.open[-1].tag.name:
+                    self._close_innermost()
+                else:
+                    self._end(tag.name)
+            if texts[position] and self.open[-1].tag.name in _TABLE_FRAME and texts[position].strip(" \t\n\f"):
+                self.strays.append((self._open_table(), position, None))
+
+    def _with_strays_moved(self, tags: list[_Tag | None], texts: list[str]) -> tuple[list[_Tag | None], list[str]]:
+        """A browser shows whatever lies in a table, but in none of its cells, before that table."""
+        places = [[token] for token in zip(tags, texts, strict=True)]
+        for table, start, element in self.strays:
+            if element:
+                end = element.end_text or len(places)
+                inside = zip(tags[start:end], texts[start:end], strict=True)
+                moved = [(_read_tag(_MOVED), ""), *inside, (_read_tag(f"/{_MOVED}"), "")]
+                places[start:end] = [[]] * (end - start)
+            else:
+                moved, places[start][-1] = [(None, texts[start])], (tags[start], "")
+            places[table.first_text][-1:-1] = moved
+        return [tag for place in places for tag, _ in place], [text for place in places for _, text in place]
+
+    def _open_table(self) -> _Element:
+        return self.open[self.open_depths["table"][-1]]
 
     def _resolve(self, href: str) -> str:
         try:
@@ -182,6 +254,8 @@ class _Page:
             if self.open_depths["p"]:
                 self._close(["p"], _TABLE_WALLS)
         element = _Element(tag, len(self.open), len(self.elements) + 1, self.position)
+        if name not in _TABLE_PARENTS and self.open[-1].tag.name in _TABLE_FRAME:
+            self.strays.append((self._open_table(), self.position, element))
         self.elements.append(element)
         self.open.append(element)
         self.open_depths[name].append(element.depth)
@@ -198,7 +272,7 @@ class _Page:
             self._close_from(depth + 1)
 
     def _end(self, name: str) -> None:
-        if name == "table" or name in _TABLE_PARENTS:
+        if name in ("table", _MOVED) or name in _TABLE_PARENTS:
             self._close([name], ["table"])
         elif name not in ("body", "html"):
             self._close(_HEADINGS if name in _HEADINGS else [name], _TABLE_WALLS if name in _BLOCKS else _INLINE_WALLS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgebeam.crawl.markup import Find, select_elements
 from ridgebeam.functions.permit_ids import permit_id_from_url
-from ridgebeam.functions.text import strip_space
+from ridgebeam.functions.text import has_text, strip_space
 from ridgebeam.operators.ranking import last_per_key
 
 STATUS_COLUMNS = ("action", "action_date", "person")
@@ -18,12 +18,11 @@ INSPECTION_COLUMNS = ("section_name", "request_date", "request_status", "inspect
 # The work description is the seventh entry in the page's list of facts.
 _DESCRIPTION_INDEX = 6
 
-_CELLS_BY_ROW = Find("tr", children_only=True, take=Find("td", children_only=True))
+_CELLS = Find("tbody", children_only=True, take=Find("tr", children_only=True, take=Find("td", children_only=True)))
+_DESCRIPTION = Find("dd", only=(_DESCRIPTION_INDEX,))
 _SEARCHES = {
-    "tables": Find(
-        "table", where=("class", "table table-details"), take=Find("tbody", children_only=True, take=_CELLS_BY_ROW)
-    ),
-    "fact_lists": Find("dl", where=("class", "dl-horizontal xs-datalist"), take=Find("dd")),
+    "tables": Find("table", where=("class", "table table-details"), take=_CELLS, only=(0, -1)),
+    "fact_lists": Find("dl", where=("class", "dl-horizontal xs-datalist"), take=_DESCRIPTION, only=(0,)),
 }
 
 
@@ -81,6 +80,12 @@ def current(parsed: DataFrame, *contents: str) -> DataFrame:
     return last_per_key(complete, "permit_id", ("fetched_at", "page_id"))
 
 
+def newest_descriptions(parsed: DataFrame) -> DataFrame:
+    """Each permit's most recently fetched description that is not empty, however the rest of its page fared."""
+    described = parsed.select("permit_id", "page_id", "fetched_at", "full_description")
+    return last_per_key(described.where(has_text(F.col("full_description"))), "permit_id", ("fetched_at", "page_id"))
+
+
 def _filled_cells(table: Column) -> Column:
     """A table's rows as their non-empty cell texts, so that later cells shift left; none for null."""
     rows = F.transform(F.flatten(table), lambda cells: F.array_remove(F.transform(cells, strip_space), ""))

@@ -16,16 +16,13 @@ from ridgebeam.sources.schemas import PROFILES
 LICENSE_LABEL = "License #"
 NO_RATING = -1.0
 
+_BAR_LABEL = Find("td", children_only=True, only=(1,), take=Find("span", has_class="bar-graph-right-text", only=(0,)))
 _SEARCHES = {
     "info_tables": Find("table", has_class="bz-info-table", take=Find("tr", take=Find("td", children_only=True))),
-    "badges": Find(has_class="badge-text-value"),
-    "review_counts": Find(has_class="contractor-rating-review-count"),
-    "ratings": Find("meta", where=("itemprop", "ratingValue"), take="content"),
-    "bar_tables": Find(
-        "table",
-        has_class="bar-graph-set",
-        take=Find("tr", take=Find("td", children_only=True, take=Find("span", has_class="bar-graph-right-text"))),
-    ),
+    "badges": Find(has_class="badge-text-value", only=(1,)),
+    "review_counts": Find(has_class="contractor-rating-review-count", only=(0,)),
+    "ratings": Find("meta", where=("itemprop", "ratingValue"), take="content", only=(0,)),
+    "bar_tables": Find("table", has_class="bar-graph-set", take=Find("tr", take=_BAR_LABEL)),
     "bar_values": Find(has_class="bar-graph-fill-text"),
 }
 

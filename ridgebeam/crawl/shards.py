@@ -1,13 +1,14 @@
 """What stored pages hold, as the numbered shards that the analysis reads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_CRAWL, CrawlSettings
 from ridgebeam.contractors.profiles import FETCH_ORDER
-from ridgebeam.crawl import permit_pages, worklists
+from ridgebeam.crawl import worklists
+from ridgebeam.operators.joins import having_key, lookup
 from ridgebeam.operators.ranking import with_rank
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, PROFILES
+from ridgebeam.sources.schemas import PROFILES, Table
 
 
 def next_number(earlier: DataFrame) -> int:
@@ -22,19 +23,19 @@ def profile_shards(records: DataFrame, first_shard: int, crawl: CrawlSettings =
     return with_rank(records, FETCH_ORDER).withColumns(position).to(PROFILES.schema)
 
 
-def assign_shards(pages: DataFrame, first_shard: int, crawl: CrawlSettings = DEFAULT_CRAWL) -> DataFrame:
-    """Add ``shard`` to permit pages that hold each permit once; a shard takes one batch of permits."""
-    return worklists.in_batches(pages, crawl).withColumn("shard", F.col("batch") + first_shard).drop("batch")
+def new_rows(found: DataFrame, earlier: DataFrame, table: Table) -> DataFrame:
+    """The rows found on pages that the ``earlier`` shards of the table lack. Equal rows are matched off by count."""
+    columns = [field.name for field in table.fields]
+    return found.select(columns).exceptAll(having_key(earlier, found, "permit_id").select(columns))
 
 
-def description_shards(sharded: DataFrame) -> DataFrame:
-    """The pages' descriptions as rows of the ``full_descriptions`` table."""
-    # A shard has at most one description for each permit of its batch, so this window is bounded.
-    position = F.row_number().over(Window.partitionBy("shard").orderBy("permit_id")) - 1
-    return sharded.where(F.isnotnull("full_description")).withColumn("row_no", position).to(FULL_DESCRIPTIONS.schema)
+def assign_shards(permit_ids: DataFrame, first_shard: int, crawl: CrawlSettings = DEFAULT_CRAWL) -> DataFrame:
+    """The ``shard`` of each distinct ``permit_id``; a shard takes one batch of permits."""
+    batched = worklists.in_batches(permit_ids.distinct(), crawl)
+    return batched.select("permit_id", (F.col("batch") + first_shard).alias("shard"))
 
 
-def request_shards(sharded: DataFrame) -> DataFrame:
-    """The pages' inspections as rows of the ``inspection_requests`` table."""
-    ranked = with_rank(permit_pages.inspections(sharded, "shard"), ["permit_id", "row_no"], groups=["shard"])
-    return ranked.withColumn("row_no", F.col("rank") - 1).to(INSPECTION_REQUESTS.schema)
+def fill_shards(rows: DataFrame, shard_by_permit: DataFrame, table: Table) -> DataFrame:
+    """New rows as rows of the table, each shard in the order of their values."""
+    ranked = with_rank(lookup(rows, shard_by_permit, "permit_id"), rows.columns, groups=["shard"])
+    return ranked.withColumn("row_no", F.col("rank") - 1).to(table.schema)

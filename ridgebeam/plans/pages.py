@@ -10,8 +10,17 @@ from ridgebeam.functions.permit_ids import has_adu_code
 from ridgebeam.operators.joins import having_key
 from ridgebeam.permits import adu, inspections, projects
 from ridgebeam.plans.inputs import Inputs
-from ridgebeam.sources.folders import OutputFolder, materialize
-from ridgebeam.sources.schemas import FULL_DESCRIPTIONS, INSPECTION_REQUESTS, LISTING_PAGES, PROFILES
+from ridgebeam.sources.folders import OutputFolder, exists, materialize
+from ridgebeam.sources.schemas import (
+    FULL_DESCRIPTIONS,
+    INSPECTION_REQUESTS,
+    LISTING_PAGES,
+    PERMIT_RECRAWL_PAGES,
+    PROFILE_PAGES,
+    PROFILES,
+    Table,
+)
+from ridgebeam.sources.tables import append_to_table
 
 
 def listing_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +83,8 @@ def profile_delivery(
     """Turn stored profile pages into new shards of the ``profiles`` table, and return their rows.
 
     Rows lie in fetch order, and shard numbers go on from the highest in the input folder. Writes
-    ``profiles.parquet`` in the folder ``delivery``.
+    ``profiles.parquet`` in the folder ``delivery``. Among shards the first profile of a license counts,
+    so these add only new licenses; ``features_after_directory_crawl`` updates the known ones too.
     """
     inputs = Inputs(spark, input_dir)
     records = materialize(profile_pages.records(inputs.parsed_profile_pages, "fetched_at"))
@@ -87,6 +97,20 @@ def linked_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile_pages.license_groups(Inputs(spark, input_dir).parsed_profile_pages)
 
 
+def unreadable_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the directory's pages that give no rows because their unclosed tags would repeat their text endlessly.
+
+    Permit pages are never among them: only a few elements are read of those.
+    """
+    inputs = Inputs(spark, input_dir)
+    parsed = {LISTING_PAGES: listings.parse(inputs.read_pages(LISTING_PAGES)), PROFILE_PAGES: inputs.parsed_profile_pages}
+    results, profile_results = (
+        pages.where("NOT is_readable").select(F.lit(table.name).alias("table_name"), "page_id", "url", "fetched_at")
+        for table, pages in parsed.items()
+    )
+    return results.union(profile_results)
+
+
 def permit_page_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the status history on each permit page."""
     return permit_pages.statuses(Inputs(spark, input_dir).parsed_permit_pages)
@@ -117,30 +141,48 @@ def permit_page_harvest(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def crawl_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, crawl: CrawlSettings = DEFAULT_CRAWL
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    crawl: CrawlSettings = DEFAULT_CRAWL,
+    pages_dir: str | None = None,
+    append: bool = False,
 ) -> DataFrame:
     """Turn stored permit pages into new shards of descriptions and inspections, and report on each shard.
 
-    Each permit gives its newest complete page. A permit whose inspections an earlier shard holds
-    gives only its description, or they would count twice. Shard numbers go on from the highest in
-    the input folder. Writes ``full_descriptions.parquet`` and ``inspection_requests.parquet`` in
-    the folder ``delivery``.
+    Reads ``permit_pages`` and, if there is one, ``permit_recrawl_pages`` from ``pages_dir``, by default
+    the input folder. Each permit gives its newest description and the inspections on its newest
+    complete page, but only what earlier shards lack. So nothing counts twice, and a delivery can be
+    repeated, even one that was stopped half-way. Shard numbers go on from the highest so far.
+
+    Writes ``full_descriptions.parquet`` and ``inspection_requests.parquet`` in the folder ``delivery``.
+    With ``append``, the shards are also added to the input folder, which the load jobs must have made.
     """
     inputs, output = Inputs(spark, input_dir), OutputFolder(spark, output_dir)
-    earlier = inputs.read(INSPECTION_REQUESTS)
-    first_shard = shards.next_number(earlier.select("shard").union(inputs.read(FULL_DESCRIPTIONS).select("shard")))
-
-    seen = earlier.select("permit_id", F.lit(True).alias("seen")).distinct()
-    newest = permit_pages.current(inputs.parsed_permit_pages, "full_description", "inspections")
-    unseen = F.when(F.isnull("seen"), F.col("inspections")).otherwise(F.array())
-    pages = newest.join(seen, "permit_id", "left").withColumn("inspections", unseen)
-    sharded = shards.assign_shards(pages, first_shard, crawl)
-    output.save_table(f"delivery/{FULL_DESCRIPTIONS.name}", shards.description_shards(sharded))
-    output.save_table(f"delivery/{INSPECTION_REQUESTS.name}", shards.request_shards(sharded))
-    return sharded.groupBy("shard").agg(
-        F.count("*").alias("permits"),
-        F.count("full_description").alias("description_rows"),
-        F.sum(F.size("inspections")).alias("inspection_rows"),
+    pages = Inputs(spark, pages_dir or input_dir)
+    parsed = pages.parsed_permit_pages
+    if exists(spark, f"{pages.folder}/{PERMIT_RECRAWL_PAGES.name}.parquet"):
+        parsed = parsed.union(permit_pages.parse(pages.read_pages(PERMIT_RECRAWL_PAGES)))
+    parsed = materialize(parsed.drop("statuses"))
+    found = {
+        FULL_DESCRIPTIONS: permit_pages.newest_descriptions(parsed),
+        INSPECTION_REQUESTS: permit_pages.inspections(permit_pages.current(parsed, "inspections")),
+    }
+    texts, visits = (materialize(shards.new_rows(rows, inputs.read(table), table)) for table, rows in found.items())
+    first_shard = max(shards.next_number(inputs.read(table)) for table in found)
+    places = shards.assign_shards(texts.select("permit_id").union(visits.select("permit_id")), first_shard, crawl)
+
+    def deliver(rows: DataFrame, table: Table) -> DataFrame:
+        stored = output.save_table(f"delivery/{table.name}", shards.fill_shards(rows, places, table))
+        if append:
+            append_to_table(stored, inputs.folder, table)
+        return stored.select("shard", "permit_id", F.lit(table is FULL_DESCRIPTIONS).alias("is_description"))
+
+    delivered = deliver(texts, FULL_DESCRIPTIONS).union(deliver(visits, INSPECTION_REQUESTS))
+    return delivered.groupBy("shard").agg(
+        F.count_distinct("permit_id").alias("permits"),
+        F.count_if("is_description").alias("description_rows"),
+        F.count_if(~F.col("is_description")).alias("inspection_rows"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgebeam.sources.csv_files import find_csv, read_csv_table
-from ridgebeam.sources.folders import exists
+from ridgebeam.sources.folders import exists, hadoop_path
 from ridgebeam.sources.schemas import InputError, Table, require_columns
 
 # Stored types that turn into the declared one without loss.
@@ -34,6 +34,14 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     raise InputError(f"{folder} holds the table {table.name} neither as Parquet nor as CSV")
 
 
+def append_to_table(rows: DataFrame, folder: str, table: Table) -> None:
+    """Add part files to ``<name>.parquet`` in ``folder``."""
+    file_system, location = hadoop_path(rows.sparkSession, path := f"{folder}/{table.name}.parquet")
+    if not file_system.isDirectory(location):
+        raise InputError(f"{path} is no folder of part files to add to; load the table first")
+    rows.write.parquet(path, mode="append")
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_chunk: int) -> DataFrame:
     """The Parquet files that arrive in the folder ``<name>.parquet``, as a stream.
 

@@ -5,7 +5,8 @@ import random
 from ridgebeam.crawl.markup import Find, select_elements
 from ridgebeam.plans import pages
 from ridgebeam.sources.tables import small_table
-from tests.support import assert_same_rows, page, write_tables
+from ridgebeam.streaming.jobs import stream_profile_records
+from tests.support import assert_same_rows, page, write_rows, write_tables
 
 URL = "https://directory.example/city/builders?page=1"
 PERMIT_URL = "https://permits.example/detail?id1=1&id2=2&id3=3"
@@ -39,6 +40,8 @@ def test_elements_and_their_text(spark):
         '<div class=x>cut<b class="x': ["cut"],
         "<div class=x>cut<!-- <p class=x>": ["cut"],
         "<div class=x>cut<script><p class=x>": ["cut"],
+        "<div class=x><TEXTAREA rows='>'>\n<b>A &amp;lt; B</b></textarea>!</div>": ["<b>A &lt; B</b>!"],
+        "<div class=x><title>&amp;</title><style>&amp;<p class=x></style><template>no</template>": ["&&amp;<p class=x>"],
     }
     check(spark, Find(has_class="x"), cases)
 
@@ -56,6 +59,51 @@ def test_tables_with_omitted_tags(spark):
     check(spark, Find("tbody", take=body_cells), cases)
 
 
+def test_what_lies_between_the_cells_of_a_table_comes_before_it(spark):
+    cases = {
+        "<table><tr><td><i class=x>cell</i></tr><i class=x>stray</i><tr><td><i class=x>next": ["stray", "cell", "next"],
+        "<div class=x>a<table>b<tr><td>e</td>c<b>d<tr><td>f</table>g</div>": ["abcdefg"],
+        "<table class=x><div class=x>open<p>too<tr><td>cell</table>after": ["opentoo", "cell"],
+        "<table><td class=x>a<table class=x><td>c</td>b</table>d": ["abcd", "c"],
+        "<table class=x> <tr> <td>cell</td> </tr><b class=x>cut": ["cut", "  cell "],
+    }
+    check(spark, Find(has_class="x"), cases)
+
+
+def test_only_the_wanted_matches_are_read(spark):
+    cases = {"": [], "<p>a": ["a"], "<p>a<p>b<p>c": ["a", None, "c"]}
+    check(spark, Find("p", only=(0, -1)), cases)
+
+
+def test_thousands_of_unclosed_matching_tags_stop_no_job(spark, tmp_path):
+    def unclosed(tag):
+        return f"{tag}{'x' * 100}" * 6700
+
+    profile = "<table class=bz-info-table><td>License #<td>7</table>"
+    card, details = "<div class=contractor-details>", '<table class="table table-details"><td>'
+    markup = {
+        "profile_pages": [
+            profile,
+            profile + unclosed("<span class='badge-text-value contractor-rating-review-count'>"),
+            unclosed("<table class=bz-info-table><td>label<td>"),
+        ],
+        "listing_pages": [card, card + unclosed("<div itemprop=name>"), unclosed(f"{card}<div itemprop=name>")],
+        "permit_pages": [details, unclosed(details), unclosed('<dl class="dl-horizontal xs-datalist"><dd>')],
+    }
+    stored = {name: [page(at, PERMIT_URL, html) for at, html in enumerate(each)] for name, each in markup.items()}
+    folder = write_tables(tmp_path / "in", **stored)
+    write_rows(tmp_path / "arrivals" / "profile_pages.parquet" / "0.parquet", "profile_pages", stored["profile_pages"])
+
+    streamed = stream_profile_records(spark, str(tmp_path / "arrivals"), str(tmp_path / "out"))
+    for records in (pages.profile_records(spark, folder), streamed):
+        assert_same_rows(records.selectExpr("page_id", "license_no", "len(numb_permits)"), [(0, 7, None), (1, 7, 669_900)])
+    assert_same_rows(pages.listing_cards(spark, folder).selectExpr("page_id", "len(name)"), [(0, None), (1, 670_000)])
+    outcomes = [(0, "one_table", 1, 0, 0), (1, "ok", 1, 1, 0), (2, "no_table", 0, 0, 1)]
+    assert_same_rows(pages.permit_page_harvest(spark, folder).drop("permit_id"), outcomes)
+    reported = pages.unreadable_pages(spark, folder).select("table_name", "page_id")
+    assert_same_rows(reported, [("profile_pages", 2), ("listing_pages", 2)])
+
+
 def test_links_are_resolved_against_the_page(spark):
     cases = {
         '<a href="../c/1?a=1&amp;b=2&region=3&copy=4">': ["https://directory.example/c/1?a=1&b=2&region=3&copy=4"],
