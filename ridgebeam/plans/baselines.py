@@ -9,7 +9,7 @@ from ridgebeam.functions.aggregates import root_mean_square
 from ridgebeam.model import baselines
 from ridgebeam.operators.holdout import draw_splits
 from ridgebeam.operators.metrics import holdout_errors
-from ridgebeam.operators.ranking import with_rank
+from ridgebeam.operators.ranking import top_k
 from ridgebeam.plans.inputs import Inputs
 
 
@@ -57,7 +57,7 @@ def baseline_mean_average_precision(
 ) -> DataFrame:
     """Rank the rules of thumb by their mean average precision over the splits."""
     means = _over_splits(baseline_average_precision(spark, input_dir, rules, holdout), "ranker", "ap")
-    return with_rank(means, [F.round("mean_ap", 9).desc(), "ranker"])
+    return top_k(means, [], [F.round("mean_ap", 9).desc(), "ranker"], len(baselines.RANKERS))
 
 
 def mean_baseline_rmse(

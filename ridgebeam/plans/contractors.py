@@ -12,7 +12,7 @@ from ridgebeam.sources.schemas import LICENSE_REGISTRY, PROFILES
 
 def adu_builder_scores(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rank the contractors who have built ADUs by their recency-weighted pace, fastest first."""
-    scores = measures.adu_scores(Inputs(spark, input_dir, rules).facts, rules)
+    scores = measures.adu_scores(Inputs(spark, input_dir, rules).adu_facts, rules)
     return with_rank(scores, [comparable(features.LABEL).asc_nulls_last(), "license_no"])
 
 
@@ -42,14 +42,19 @@ def profile_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contractor_features(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    profiles_dir: str | None = None,
 ) -> DataFrame:
     """Build the table of every contractor's label and features.
 
+    With a ``profiles_dir``, profiles come from the table that ``merge_crawled_profiles`` keeps there.
     Writes ``contractor_features.parquet``.
     """
     inputs = Inputs(spark, input_dir, rules)
-    table = features.build_features(inputs.facts, inputs.read(PROFILES), rules)
+    table = features.build_features(inputs.facts, inputs.read_profiles(profiles_dir), rules)
     return OutputFolder(spark, output_dir).save_table("contractor_features", table)
 
 

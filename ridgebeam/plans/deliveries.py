@@ -5,17 +5,13 @@ point and repeated, and a delivery can be applied twice, without harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridgebeam import updates
 from ridgebeam.config import DEFAULT_RULES, Rules
-from ridgebeam.crawl import profile_pages
-from ridgebeam.permits import adu
-from ridgebeam.permits.projects import ProjectParts
+from ridgebeam.plans.feature_store import FeatureStore
 from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import OutputFolder
-from ridgebeam.sources.keyed_table import KeyedTable
 
 
 def merge_crawled_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,13 +19,9 @@ def merge_crawled_profiles(spark: SparkSession, input_dir: str, output_dir: str
 
     The table starts from the saved profiles. A crawled license is replaced or added; none is deleted.
     """
-    inputs = Inputs(spark, input_dir)
-    records = profile_pages.records(inputs.parsed_profile_pages, "fetched_at")
-    table = KeyedTable(spark, OutputFolder(spark, output_dir).path("current_profiles"), "license_no")
-    if not table.exists():
-        updates.start_profiles(table, inputs.read(schemas.PROFILES))
-    updates.merge_profiles(table, records)
-    return table.read()
+    store = FeatureStore(OutputFolder(spark, output_dir))
+    store.merge_profile_pages(Inputs(spark, input_dir))
+    return store.profiles.read()
 
 
 def upsert_inspection_summary(
@@ -45,7 +37,9 @@ def upsert_inspection_summary(
     ``delivery_dir``, by default the input folder; each shard number is applied once.
     """
     requests = Inputs(spark, delivery_dir or input_dir).read(schemas.INSPECTION_REQUESTS)
-    table = _started_summary(Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir))
+    table = FeatureStore(OutputFolder(spark, output_dir), rules).summary
+    if not table.exists():
+        updates.start_summary(table, Inputs(spark, input_dir).read(schemas.INSPECTIONS), rules)
     updates.upsert_summary(table, requests, rules)
     return table.read()
 
@@ -57,29 +51,30 @@ def refresh_contractor_features(
 
     The table starts from the public files. Each run finds the shards of descriptions and inspections
     that were added to the input folder since the last. It keeps ``current_inspection_summary`` too,
-    so the public feed is read only once. When the public files or the profiles change, start over
-    in a new output folder. ``was_stored`` tells whether a license was there before this run's shards.
+    so the public feed is read only once. When the public files change, start over in a new output
+    folder. ``was_stored`` tells whether a license was in the table as it started.
     """
-    inputs, output = Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir)
-    eligible, saved_profiles = inputs.eligible, inputs.read(schemas.PROFILES)
-    descriptions, requests = inputs.read(schemas.FULL_DESCRIPTIONS), inputs.read(schemas.INSPECTION_REQUESTS)
-    summary = _started_summary(inputs, output)
-    table = KeyedTable(spark, output.path("current_features"), "license_no")
-    adus = adu.find_adu_permits(eligible, descriptions, rules)
-    if not table.exists():
-        updates.start_features(table, ProjectParts(eligible, adus.limit(0), summary.read()), saved_profiles, rules)
-    before = table.read().select("license_no", F.lit(True).alias("was_stored"))
+    inputs, store = Inputs(spark, input_dir, rules), FeatureStore(OutputFolder(spark, output_dir), rules)
+    if not store.features.exists():
+        store.start(inputs, with_shards=False)
+    store.add_new_shards(inputs)
+    at_start = store.starting_licenses().selectExpr("license_no", "true AS was_stored")
+    return store.features.read().join(at_start, "license_no", "left").fillna(False, ["was_stored"])
 
-    updates.upsert_summary(summary, requests, rules)
-    crawled = descriptions.selectExpr("'descriptions' AS source", "shard", "permit_id").union(
-        requests.selectExpr("'inspections'", "shard", "permit_id")
-    )
-    updates.refresh_features(table, ProjectParts(eligible, adus, summary.read()), saved_profiles, crawled, rules)
-    return table.read().join(before, "license_no", "left").fillna(False, ["was_stored"])
 
+def features_after_directory_crawl(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Carry the stored profile pages through to the table ``current_features``, and return it.
 
-def _started_summary(inputs: Inputs, output: OutputFolder) -> KeyedTable:
-    table = KeyedTable(inputs.spark, output.path("current_inspection_summary"), "permit_id")
-    if not table.exists():
-        updates.start_summary(table, inputs.read(schemas.INSPECTIONS), inputs.rules)
-    return table
+    The pages are merged as by ``merge_crawled_profiles``, and a contractor's reviews and project counts
+    then follow its merged profile. ``profile_action`` is that profile's ``merge_action``, or "none".
+    The table starts from all inputs; it may be the one that ``refresh_contractor_features`` keeps.
+    """
+    inputs, store = Inputs(spark, input_dir, rules), FeatureStore(OutputFolder(spark, output_dir), rules)
+    if not store.features.exists():
+        store.start(inputs)
+    store.merge_profile_pages(inputs)
+    updates.refresh_profile_numbers(store.features, store.profiles.read())
+    actions = store.profiles.read().selectExpr("license_no", "merge_action AS profile_action")
+    return store.features.read().join(actions, "license_no", "left").fillna("none", ["profile_action"])

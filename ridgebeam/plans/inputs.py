@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.contractors import cohorts
 from ridgebeam.contractors.features import LABEL
+from ridgebeam.contractors.profiles import SAVED_ORDER
 from ridgebeam.crawl import permit_pages, profile_pages
+from ridgebeam.functions.permit_ids import has_adu_code
 from ridgebeam.operators.overlap import run_together
 from ridgebeam.permits import adu, inspections, projects, scope
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import materialize
+from ridgebeam.sources.keyed_table import KeyedTable
 from ridgebeam.sources.tables import read_table
 
+MERGED_PROFILES = "current_profiles"
+
 _FEEDS = (schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS)
 
 
@@ -44,6 +49,13 @@ class Inputs:
         pages, cores = self.read(table), self.spark.sparkContext.defaultParallelism
         return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() * 2 <= cores else pages
 
+    def read_profiles(self, merged_dir: str | None = None) -> DataFrame:
+        """The saved profile shards; or, as if it were one shard, the table of merged profiles in ``merged_dir``."""
+        if merged_dir is None:
+            return self.read(schemas.PROFILES)
+        merged = KeyedTable(self.spark, f"{merged_dir}/{MERGED_PROFILES}", "license_no").read()
+        return merged.withColumns(dict.fromkeys(SAVED_ORDER, F.lit(0)))
+
     @cached_property
     def eligible(self) -> DataFrame:
         """The permit rows in scope."""
@@ -75,6 +87,13 @@ class Inputs:
         """The measured projects without outliers."""
         return projects.select_facts(self.parts, self.rules)
 
+    @cached_property
+    def adu_facts(self) -> DataFrame:
+        """The facts that are ADUs. Ids that cannot be an ADU's are dropped before anything is aggregated."""
+        may_be_adu = has_adu_code(F.col("permit_id"), self.rules)
+        narrowed = projects.PermitRecords(*(rows.where(may_be_adu) for rows in self.records))
+        return projects.select_facts(projects.reduce_records(narrowed, self.rules), self.rules).where("is_adu")
+
     @cached_property
     def parsed_profile_pages(self) -> DataFrame:
         """The stored profile pages, parsed."""

@@ -24,9 +24,10 @@ def permit_page_worklist(
     gives no address to ``unaddressable_candidates.parquet``.
     """
     output = OutputFolder(spark, output_dir)
-    candidates = worklists.select_candidates(Inputs(spark, input_dir).read(PERMITS), rules)
-    output.save_table("unaddressable_candidates", worklists.unaddressable(candidates))
-    batched = worklists.in_batches(worklists.permit_urls(candidates, crawl), crawl)
+    permits = Inputs(spark, input_dir).read(PERMITS)
+    # The id is tested first, so that this pass runs the keyword screen on a handful of rows.
+    output.save_table("unaddressable_candidates", worklists.select_candidates(worklists.unaddressable(permits), rules))
+    batched = worklists.in_batches(worklists.permit_urls(worklists.select_candidates(permits, rules), crawl), crawl)
     worklist = batched.withColumns(id_pieces(F.col("permit_id"))).select("permit_id", *URL_PARAMETERS, "url", "batch")
     return output.save_table("permit_page_worklist", worklist, partition_by="batch")
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from ridgebeam import updates
 from ridgebeam.config import DEFAULT_CRAWL, DEFAULT_RULES, DEFAULT_STREAM, CrawlSettings, Rules, StreamSettings
-from ridgebeam.contractors import measures, profiles
+from ridgebeam.contractors import profiles
 from ridgebeam.crawl import permit_pages, profile_pages, worklists
 from ridgebeam.functions.permit_ids import has_adu_code
 from ridgebeam.model import forests
-from ridgebeam.permits import adu, inspections, projects, scope
+from ridgebeam.permits import adu, inspections, scope
 from ridgebeam.sources import schemas
 from ridgebeam.sources.folders import OutputFolder, materialize
 from ridgebeam.sources.keyed_table import KeyedTable
@@ -104,16 +104,12 @@ def stream_adu_scores(
     may_be_adu = _arriving_inspections(spark, arrivals_dir, stream).where(has_adu_code(F.col("permit_id"), rules))
     summary = inspections.summarize(may_be_adu, rules)
     summaries = KeyedTable(spark, output.path("streamed_adu_inspections"), "permit_id", summary.schema)
-
-    def current_parts() -> projects.ProjectParts:
-        return projects.ProjectParts(adus, adus.select("permit_id").distinct(), summaries.read())
-
-    score_schema = measures.adu_scores(projects.select_facts(current_parts(), rules), rules).schema
+    score_schema = updates.scores_of(adus, summaries.read(), rules).schema
     scores = KeyedTable(spark, output.path("streamed_adu_scores"), "license_no", score_schema)
 
     def rescore(changed: DataFrame) -> None:
         changed_ids = summaries.merge(changed)
-        updates.refresh_scores(scores, current_parts(), changed_ids, rules)
+        updates.refresh_scores(scores, adus, summaries.read(), changed_ids, rules)
 
     on_changes(summary, rescore, output, "streamed_adu_scores", stream)
     return scores.read()

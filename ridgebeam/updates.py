@@ -1,14 +1,16 @@
 """Bringing stored tables up to date. Each update writes only the keys it touches, all or nothing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_RULES, Rules
 from ridgebeam.contractors import features, measures, profiles
 from ridgebeam.operators.joins import having_key
-from ridgebeam.permits import inspections
+from ridgebeam.permits import adu, inspections
 from ridgebeam.permits.projects import ProjectParts, select_facts
-from ridgebeam.sources.folders import materialize
+from ridgebeam.sources.folders import materialized
 from ridgebeam.sources.keyed_table import KeyedTable
 from ridgebeam.sources.schemas import PROFILES
 from ridgebeam.sources.tables import small_table
@@ -18,6 +20,15 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 _PROFILE_COLUMNS = [field.name for field in PROFILES.fields]
 
 
+class FeatureSources(NamedTuple):
+    """What features are made of: eligible permit rows, full descriptions, the inspection summary and profiles."""
+
+    eligible: DataFrame
+    descriptions: DataFrame
+    summary: DataFrame
+    profiles: DataFrame
+
+
 def start_profiles(table: KeyedTable, saved: DataFrame) -> None:
     """Store the first saved profile of each license."""
     first = profiles.first_saved(saved.where(F.col("license_no").isNotNull()))
@@ -51,33 +62,58 @@ def upsert_summary(table: KeyedTable, requests: DataFrame, rules: Rules = DEFAUL
     table.merge(merged, ledger=ledger)
 
 
-def start_features(table: KeyedTable, parts: ProjectParts, saved: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Store the features of all contractors, with their ``saved`` profiles and no crawled shard applied yet."""
-    nothing_applied = small_table(table.spark, [], "source string, shard bigint")
-    table.replace(features.build_features(select_facts(parts, rules), saved, rules), ledger=nothing_applied)
-
-
 def refresh_features(
-    table: KeyedTable, parts: ProjectParts, saved: DataFrame, crawled: DataFrame, rules: Rules = DEFAULT_RULES
+    table: KeyedTable, sources: FeatureSources, crawled: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Recompute the features of the contractors who have a permit in a shard that is not applied yet.
 
-    ``crawled`` gives the ``source``, ``shard`` and ``permit_id`` of all crawled rows, and ``parts``
+    ``crawled`` gives the ``source``, ``shard`` and ``permit_id`` of all crawled rows, and ``sources``
     take all of them into account. Whoever is left without a non-ADU fact is deleted.
     """
     fresh, ledger = _not_yet_applied(table, crawled)
-    if not fresh.isEmpty():
-        touched, facts = _facts_of_touched(parts, fresh, rules)
-        table.merge(features.build_features(facts, saved, rules), touched, ledger)
+    if fresh.isEmpty():
+        return
+    with materialized(permits_of_touched(sources.eligible, fresh)) as theirs:
+        table.merge(features_of(theirs, sources, rules), theirs.select("license_no").distinct(), ledger)
 
 
-def refresh_scores(table: KeyedTable, parts: ProjectParts, changed: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+def refresh_scores(
+    table: KeyedTable, adus: DataFrame, summary: DataFrame, changed: DataFrame, rules: Rules = DEFAULT_RULES
+) -> None:
     """Recompute the ADU scores of the contractors who hold a ``changed`` permit id.
 
-    ``parts`` include the change. Whoever is left without an ADU fact is deleted.
+    ``summary`` includes the change. Whoever is left without an ADU fact is deleted.
     """
-    touched, facts = _facts_of_touched(parts, changed, rules)
-    table.merge(measures.adu_scores(facts, rules), scope=touched)
+    with materialized(permits_of_touched(adus, changed)) as theirs:
+        table.merge(scores_of(theirs, summary, rules), scope=theirs.select("license_no").distinct())
+
+
+def refresh_profile_numbers(table: KeyedTable, merged: DataFrame) -> None:
+    """Give the stored features the numbers of their crawled profiles, writing only the rows that this changes."""
+    numbers, stored = profiles.to_numbers(merged.where(F.col("merge_action") != KEPT)), table.read()
+    outdated = stored.join(numbers, numbers.columns, "left_anti").drop(*numbers.drop("license_no").columns)
+    table.merge(outdated.join(numbers, "license_no").select(stored.columns), ledger=table.read_ledger())
+
+
+def permits_of_touched(eligible: DataFrame, changed: DataFrame) -> DataFrame:
+    """All eligible rows, without their descriptions, of the contractors who hold a ``changed`` permit id."""
+    return having_key(eligible.drop("work_description"), having_key(eligible, changed, "permit_id"), "license_no")
+
+
+def features_of(theirs: DataFrame, sources: FeatureSources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The features of the contractors whose permits are ``theirs``. No other key reaches an aggregate."""
+    # Rows that share an id share the ADU tag, even if they are another contractor's.
+    namesakes, descriptions, summary = (
+        having_key(rows, theirs, "permit_id") for rows in (sources.eligible, sources.descriptions, sources.summary)
+    )
+    facts = select_facts(ProjectParts(theirs, adu.find_adu_permits(namesakes, descriptions, rules), summary), rules)
+    return features.build_features(facts, having_key(sources.profiles, theirs, "license_no"), rules)
+
+
+def scores_of(adus: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The scores of the contractors whose ADU permit rows are ``adus``."""
+    parts = ProjectParts(adus, adus.select("permit_id").distinct(), having_key(summary, adus, "permit_id"))
+    return measures.adu_scores(select_facts(parts, rules), rules)
 
 
 def _not_yet_applied(table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,11 +122,5 @@ def _not_yet_applied(table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, Dat
     return rows.join(applied, applied.columns, "left_anti"), applied.union(rows.select(*applied.columns)).distinct()
 
 
-def _facts_of_touched(parts: ProjectParts, changed: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    touched = materialize(having_key(parts.eligible, changed, "permit_id").select("license_no").distinct())
-    their_permits = parts.eligible.join(touched, "license_no", "left_semi")
-    return touched, select_facts(parts._replace(eligible=their_permits), rules)
-
-
 def _next_action(was_in_start: Column) -> Column:
     return F.when(was_in_start, UPDATED).otherwise(INSERTED)

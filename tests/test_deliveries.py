@@ -4,7 +4,7 @@ import pytest
 
 from ridgebeam.plans import contractors, deliveries, deliveries_sql
 from ridgebeam.sources import keyed_table
-from tests.support import assert_matches_sql, assert_same_rows, project, read_rows, together, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, page, project, read_rows, together, write_tables
 
 
 def test_shards_count_once_despite_overlap_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
@@ -49,7 +49,7 @@ def test_a_crawl_inserts_updates_and_deletes_only_the_contractors_it_touches(spa
     assert_same_rows(summary, [(untouched, 0, True), (updated, 1, True), (inserted, 0, False)])
     assert changed_in(1) == [updated, deleted, inserted]
     again = deliveries.refresh_contractor_features(spark, folder, str(output))
-    assert_same_rows(again.drop("was_stored"), refreshed.drop("was_stored"))
+    assert_same_rows(again, refreshed)
 
     rows["full_descriptions"].append({"permit_id": "18010-4-1", "full_description": "adu", "shard": 1})
     from_scratch = contractors.contractor_features(spark, write_tables(tmp_path / "all", **rows))
@@ -57,3 +57,31 @@ def test_a_crawl_inserts_updates_and_deletes_only_the_contractors_it_touches(spa
     later = deliveries.refresh_contractor_features(spark, without_the_feed, str(output))
     assert changed_in(2) == [inserted]
     assert_same_rows(later.drop("was_stored"), from_scratch)
+
+
+def test_a_directory_crawl_reaches_the_features_and_outlasts_a_later_refresh(spark, tmp_path):
+    kept, updated, inserted, without, stranger = range(1, 6)
+    rows = together(*(project(f"15010-{each}-1", each, "2015-05-05", 100, 5) for each in range(1, stranger)))
+    saved = {"numb_revs": 3, "rate": 4.5, "home_additions": "2 projects", "shard": 0}
+    rows["profiles"] = [saved | {"license_no": each, "row_no": each} for each in (kept, updated)]
+    html = "<table class=bz-info-table><tr><td>License #<td>{}<tr><td>New Constructions<td>9 projects"
+    rows["profile_pages"] = [page(each, f"/{each}", html.format(each)) for each in (updated, inserted, stranger)]
+    folder, output = write_tables(tmp_path / "in", **rows), str(tmp_path / "out")
+
+    table = deliveries.features_after_directory_crawl(spark, folder, output)
+    assert_same_rows(
+        table.select("license_no", "numb_revs", "rate", "home_additions", "new_constructions", "profile_action"),
+        [
+            (kept, 3, 4.5, 2, 0, "kept"),
+            (updated, 0, -1.0, 0, 9, "updated"),
+            (inserted, 0, -1.0, 0, 9, "inserted"),
+            (without, 0, 0.0, 0, 0, "none"),
+        ],
+    )
+    assert_same_rows(deliveries.features_after_directory_crawl(spark, folder, output), table)
+
+    rows["inspection_requests"] = [{"permit_id": f"15010-{updated}-1", "request_status": "Approved", "shard": 1}]
+    later = write_tables(tmp_path / "later", **rows)
+    refreshed = deliveries.refresh_contractor_features(spark, later, output).drop("was_stored")
+    assert_same_rows(refreshed, contractors.contractor_features(spark, later, profiles_dir=output))
+    assert refreshed.where("non_adu_avg_insp = 6").first().new_constructions == 9

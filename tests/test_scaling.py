@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ridgebeam import updates
 from ridgebeam.contractors import cohorts
 from ridgebeam.crawl import permit_pages, profile_pages
 from ridgebeam.operators.ranking import top_k
 from ridgebeam.plans import contractors, permits
+from ridgebeam.plans.inputs import Inputs
 from ridgebeam.sources import schemas
-from ridgebeam.sources.folders import materialize
+from ridgebeam.sources.folders import data_names, materialize, shared_folder
+from ridgebeam.sources.keyed_table import KeyedTable
 from ridgebeam.sources.tables import read_table
 from tests.support import final_plan, permit, session_settings, write_rows
 
@@ -57,6 +60,50 @@ def test_a_hot_permit_id_is_split_over_tasks(spark, tmp_path, job):
         assert "skew=true" in final_plan(job(spark, str(tmp_path)))
 
 
+def scans_feeding_aggregates(rows, stop_at: str) -> set[str]:
+    """The tables from which rows reach an aggregate without passing an operator that matches ``stop_at``."""
+
+    def walk(node, under_aggregate: bool) -> set[str]:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        under_aggregate &= not re.search(stop_at, node.simpleString(1000))
+        if node.nodeName() == "LogicalRelation" and under_aggregate:
+            return set(re.findall(r"/(\w+)\.parquet", node.relation().location().rootPaths().toString()))
+        return set().union(*(walk(child, under_aggregate or node.nodeName() == "Aggregate") for child in children))
+
+    return walk(rows._jdf.queryExecution().optimizedPlan(), False)
+
+
+def test_ids_that_cannot_be_adus_are_dropped_before_inspections_are_aggregated(spark, small_dir):
+    inputs, id_test = Inputs(spark, small_dir), r"^Filter .*RLIKE\((replace\()?permit"
+    assert "inspections" in scans_feeding_aggregates(inputs.facts, id_test)
+    assert not scans_feeding_aggregates(inputs.adu_facts, id_test)
+
+
+def test_a_refresh_aggregates_only_the_keys_that_it_touches(spark, small_dir, tmp_path):
+    inputs = Inputs(spark, small_dir)
+    inputs.parts.summary.write.parquet(stored := str(tmp_path / "summary.parquet"))
+    summary, theirs = spark.read.parquet(stored), materialize(inputs.eligible.limit(5))
+    sources = updates.FeatureSources(inputs.eligible, inputs.records.descriptions, summary, inputs.read(schemas.PROFILES))
+    for rows in (updates.features_of(theirs, sources), updates.scores_of(theirs, summary)):
+        assert "summary" in scans_feeding_aggregates(rows, stop_at="nothing")
+        assert not scans_feeding_aggregates(rows, stop_at="^Join LeftSemi")
+
+
+def test_a_hot_touched_license_is_split_over_tasks(spark):
+    eligible = spark.range(30_000, numPartitions=8).selectExpr("md5(string(id)) permit_id", f"{A_THIRD_IS_ZERO} license_no")
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(updates.permits_of_touched(eligible, materialize(eligible.limit(9))))
+    assert re.search(r"skew=true\) \[xxhash64\(license_no", plan)
+
+
+def test_rescoring_leaves_no_scratch_tables_behind(spark, small_dir, tmp_path):
+    parts, scores = Inputs(spark, small_dir).parts, KeyedTable(spark, str(tmp_path), "license_no")
+    before = data_names(spark, f"{shared_folder(spark)}/ridgebeam")
+    updates.refresh_scores(scores, parts.eligible, parts.summary, parts.summary)
+    assert not scores.read().isEmpty()
+    assert data_names(spark, f"{shared_folder(spark)}/ridgebeam") == before
+
+
 def test_a_hot_registry_license_is_split_over_tasks(spark):
     licenses = materialize(spark.range(100).toDF("license_no"))
     entries = spark.range(30_000, numPartitions=8)
