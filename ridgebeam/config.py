@@ -75,6 +75,11 @@ class ForestSettings:
     max_depth: int = 7
     min_leaf_rows: int = 1
     max_bins: int = 32
+    # Labels are rounded to this many days, 11 minutes. Sums of multiples of a power of two are exact,
+    # here up to some 50 million rows, so the order in which tasks report cannot tip a choice of split.
+    label_step: float = 1 / 128
+    # Every task ships a full set of split statistics at every depth, so it should not get too few rows.
+    rows_per_task: int = 2_500
 
 
 @dataclass(frozen=True)
@@ -113,5 +118,3 @@ DEFAULT_STREAM = StreamSettings()
 DEFAULT_CRAWL = CrawlSettings()
 DEFAULT_FOREST = ForestSettings()
 DEFAULT_HOLDOUT = HoldoutSettings()
-# Comparisons fit many forests per split, so they take a first look on few splits.
-QUICK_HOLDOUT = HoldoutSettings(splits=3)

@@ -18,8 +18,6 @@ from ridgebeam.operators.ranking import top_k
 from ridgebeam.sources.folders import scratch_folder
 
 _PREDICTIONS = f"license_no bigint, is_test boolean, {LABEL} double, prediction double, trial bigint, rep bigint"
-# Overlapping fits fill the cluster between them, so each takes fewer, larger tasks than a lone fit.
-_ROWS_FOR_ONE_TASK = 2_500
 
 
 class Trial(NamedTuple):
@@ -39,26 +37,33 @@ class Holdouts(NamedTuple):
 def fit_holdouts(cohort: DataFrame, splits: Splits, trials: Sequence[Trial], seed: int, parallel_fits: int) -> Holdouts:
     """Fit every trial on the training rows of every split, and predict the whole stored cohort.
 
-    Each fit is a distributed job of its own. One fit is a chain of short stages that leaves most of
-    a cluster idle, so several are submitted at a time. A model is let go once it has predicted.
+    Each fit is a distributed job of its own, over a cohort that is shuffled and sorted once for all.
+    One fit is a chain of short stages that leaves most of a cluster idle, so several are submitted at
+    a time. A model is let go once it has predicted.
     """
     spark = cohort.sparkSession
-    folder = scratch_folder(spark)
-    reps = range(len(splits) if splits.train_rows else 0)
+    folder, stored = scratch_folder(spark), spark.read.schema(_PREDICTIONS)
+    if not splits.train_rows:
+        return Holdouts(stored.parquet(folder), forests.train(cohort.limit(0), trials[-1].inputs))
+    one_row_per_split = splits.assign(cohort).where("NOT is_test").groupBy("rep").agg(F.min(LABEL), F.max(LABEL))
+    label_ranges = {rep: label_range for rep, *label_range in one_row_per_split.collect()}
     # Grids end in their largest forests, and starting with those keeps the pool full to the end.
-    fits = [(number, rep) for number in range(len(trials), 0, -1) for rep in reversed(reps)]
+    fits = [(number, rep) for number in range(len(trials), 0, -1) for rep in reversed(range(len(splits)))]
+    arranged = forests.arrange(cohort, splits.train_rows, trials[0].forest).persist()
 
     def fit(number: int, rep: int) -> PipelineModel | None:
-        trial, rows = trials[number - 1], cohort.withColumn("is_test", splits.is_test(rep))
-        model = forests.train(rows.where(~F.col("is_test")), trial.inputs, trial.forest, seed + rep, _ROWS_FOR_ONE_TASK)
+        trial, rows = trials[number - 1], arranged.withColumn("is_test", splits.is_test(rep))
+        model = forests.fit(rows.where("NOT is_test"), trial.inputs, trial.forest, seed + rep, label_ranges[rep])
         predicted = forests.predict(model, rows).withColumnRenamed(forests.PREDICTION, "prediction")
         kept = predicted.select("license_no", "is_test", LABEL, "prediction")
         kept.write.parquet(f"{folder}/trial={number}/rep={rep}")
         return model if (number, rep) == fits[0] else None
 
-    models = run_together(spark, [partial(fit, *each) for each in fits], parallel_fits)
-    last_model = models[0] if models else forests.train(cohort.limit(0), trials[-1].inputs)
-    return Holdouts(spark.read.schema(_PREDICTIONS).parquet(folder), last_model)
+    try:
+        last_model, *_ = run_together(spark, [partial(fit, *each) for each in fits], parallel_fits)
+    finally:
+        arranged.unpersist()
+    return Holdouts(stored.parquet(folder), last_model)
 
 
 def measure(predictions: DataFrame, settings: HoldoutSettings) -> DataFrame:

@@ -5,14 +5,13 @@ the same in scoring as in training, whatever the order of a table's columns.
 """
 
 import math
-import sys
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_FOREST, DEFAULT_SEED, ForestSettings
@@ -24,7 +23,7 @@ from ridgebeam.sources.tables import small_table
 
 PREDICTION = "adu_performance_prediction"
 _VECTOR, _TREE_MEAN = "_inputs", "_tree_mean"
-_FEWEST_LABEL_STEPS_PER_DAY = 64
+_CHOICE = "choice.parquet"
 
 
 class _ForestModel(RandomForestRegressionModel):
@@ -45,31 +44,32 @@ class _Forest(RandomForestRegressor):
 
 
 def train(
-    cohort: DataFrame,
-    inputs: Sequence[str],
-    settings: ForestSettings = DEFAULT_FOREST,
-    seed: int = DEFAULT_SEED,
-    rows_for_one_task: int = 250,
+    cohort: DataFrame, inputs: Sequence[str], settings: ForestSettings = DEFAULT_FOREST, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """Fit a forest on a stored table that holds each license once, with its label and ``inputs``.
 
-    The model depends on the rows and the seed alone, not on how the rows lie or on the cluster.
-    An empty cohort gives a model that scores nobody.
-
-    Every task ships a full set of split statistics at every depth, however few rows it holds. So
-    beyond ``rows_for_one_task`` the number of tasks grows with the square root of the rows.
+    The model depends on the rows, the settings and the seed alone, not on how the rows lie or on the
+    cluster. An empty cohort gives a model that scores nobody.
     """
     require_columns(cohort.columns, ["license_no", LABEL, *inputs], "The training cohort")
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)
-    size, lowest, highest = cohort.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+    size, *label_range = cohort.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
     if not size:
         nobody = f"SELECT *, CAST(NULL AS DOUBLE) AS {PREDICTION} FROM __THIS__ WHERE false"
-        return PipelineModel([assembler, SQLTransformer(statement=nobody)])
+        return PipelineModel([_assembler(inputs), SQLTransformer(statement=nobody)])
+    return fit(arrange(cohort, size, settings), inputs, settings, seed, label_range)
+
+
+def arrange(cohort: DataFrame, size: int, settings: ForestSettings) -> DataFrame:
+    """Deal ``size`` rows out to tasks. MLlib draws its bootstrap by partition and position, so both follow the license."""
+    return cohort.repartition(math.ceil(size / settings.rows_per_task), "license_no").sortWithinPartitions("license_no")
+
 
-    # MLlib draws its bootstrap samples by partition and position, so both are pinned to the license.
-    tasks = math.ceil(math.sqrt(size / rows_for_one_task))
-    labelled = cohort.withColumn(LABEL, _exactly_summable(F.col(LABEL), size, max(-lowest, highest, 1)))
-    examples = labelled.repartition(tasks, "license_no").sortWithinPartitions("license_no")
+def fit(
+    arranged: DataFrame, inputs: Sequence[str], settings: ForestSettings, seed: int, label_range: Sequence[float]
+) -> PipelineModel:
+    """Fit a forest on one or more rows of an arranged cohort, whose lowest and highest label are known."""
+    assembler, (lowest, highest) = _assembler(inputs), label_range
+    examples = arranged.withColumn(LABEL, F.rint(F.col(LABEL) / settings.label_step) * settings.label_step)
     forest = _Forest(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -115,9 +115,11 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, rows, "feature string, importance double, position bigint").coalesce(1)
 
 
-def save(model: PipelineModel, model_dir: str) -> None:
-    """Store the model, with the names of its inputs, in place of an earlier one."""
+def save(model: PipelineModel, model_dir: str, choice: DataFrame | None = None) -> None:
+    """Store the model, with the names of its inputs, in place of an earlier one. ``choice`` says why it was chosen."""
     model.write().overwrite().save(model_dir)
+    if choice is not None:
+        choice.write.parquet(f"{model_dir}/{_CHOICE}")
 
 
 def load(spark: SparkSession, model_dir: str) -> PipelineModel:
@@ -127,12 +129,12 @@ def load(spark: SparkSession, model_dir: str) -> PipelineModel:
     return PipelineModel.load(str(model_dir))
 
 
-def _exactly_summable(label: Column, rows: int, largest: float) -> Column:
-    """The label on the finest binary grid on which a double holds any sum of its squares exactly.
+def load_choice(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The ``choice`` that was stored with a model."""
+    if not exists(spark, f"{model_dir}/{_CHOICE}"):
+        raise InputError(f"{model_dir} holds no saved model that a search has chosen")
+    return spark.read.parquet(f"{model_dir}/{_CHOICE}")
 
-    Tasks' statistics are added in the order they arrive. Rounding errors would depend on that order,
-    and they decide between equally good splits. For thousands of rows a step is about 0.0001 days.
-    """
-    spare_bits = sys.float_info.mant_dig - math.ceil(math.log2(4 * rows * largest**2))
-    steps = max(2 ** (spare_bits // 2), _FEWEST_LABEL_STEPS_PER_DAY)
-    return F.rint(label * steps) / steps
+
+def _assembler(inputs: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR)

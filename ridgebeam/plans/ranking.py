@@ -1,8 +1,9 @@
 """Jobs that predict how fast contractors would build an ADU, and rank them by it."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.config import DEFAULT_FOREST, DEFAULT_RULES, DEFAULT_SEED, ForestSettings, Rules
@@ -10,10 +11,30 @@ from ridgebeam.contractors import cohorts, features, measures
 from ridgebeam.model import forests
 from ridgebeam.model.forests import PREDICTION
 from ridgebeam.operators.overlap import run_together
+from ridgebeam.plans import loads
+from ridgebeam.plans.feature_store import FeatureStore
 from ridgebeam.plans.inputs import Inputs
+from ridgebeam.plans.pages import crawl_delivery
+from ridgebeam.plans.validation import input_validation_report
 from ridgebeam.sources.folders import OutputFolder, materialize
 from ridgebeam.sources.schemas import LICENSE_REGISTRY, PROFILES, require_columns
 
+_LOADS = (
+    loads.load_permits_csv,
+    loads.load_inspection_files,
+    loads.load_description_shards,
+    loads.load_profile_shards,
+    loads.load_license_registry,
+)
+_COMPARED = {
+    "adu_count": "adu_proj_count",
+    "non_adu_count": "non_adu_proj_count",
+    "score": features.LABEL,
+    "pace": "w_avg_time_per_insp",
+    "prediction": PREDICTION,
+    "rank": "rank",
+}
+
 
 def rank_contractors(
     spark: SparkSession,
@@ -22,33 +43,91 @@ def rank_contractors(
     seed: int = DEFAULT_SEED,
     rules: Rules = DEFAULT_RULES,
     forest: ForestSettings = DEFAULT_FOREST,
+    model_dir: str | None = None,
+    profiles_dir: str | None = None,
 ) -> DataFrame:
     """Run everything: learn from the contractors who built ADUs, and rank those who hardly have.
 
     Writes ``ranked_contractors.csv`` in rank order, ``training_cohort.csv`` with the contractors
     that the model learned from, and ``builder_permit_detail.csv`` with the projects behind their
     labels. The ranking is also kept, with its types, as ``ranked_contractors.parquet``.
+
+    With a ``model_dir``, the model saved there ranks, and nothing is trained. With a ``profiles_dir``,
+    profiles come from the table that ``merge_crawled_profiles`` keeps there.
     """
     inputs, output = Inputs(spark, input_dir, rules), OutputFolder(spark, output_dir)
-    saved_profiles, registry = inputs.read(PROFILES), inputs.read(LICENSE_REGISTRY)
+    saved_model = forests.load(spark, model_dir) if model_dir else None
+    known_profiles, registry = inputs.read_profiles(profiles_dir), inputs.read(LICENSE_REGISTRY)
     facts = materialize(inputs.facts)
-    sparse = materialize(features.sparse_features(facts, saved_profiles, rules))
+    sparse = materialize(features.sparse_features(facts, known_profiles, rules))
     contractors = features.fill_absent(sparse)
     builders = contractors.where(cohorts.in_training(rules))
     # The fit is a chain of short stages, so the two side outputs run in its gaps.
     steps = [
-        lambda: forests.train(builders, cohorts.input_columns(rules), forest, seed),
+        lambda: saved_model or forests.train(builders, cohorts.input_columns(rules), forest, seed),
         lambda: output.save_csv("builder_permit_detail", features.adu_detail(sparse, facts, rules)),
         lambda: output.save_csv("training_cohort", cohorts.with_registry(builders, registry)),
     ]
     model, *_ = run_together(spark, steps)
+    return _publish(forests.rank(model, contractors.where(cohorts.in_scoring(rules))), registry, output)
 
-    ranked = forests.rank(model, contractors.where(cohorts.in_scoring(rules)))
-    ranking = output.save_table("ranked_contractors", cohorts.with_registry(ranked, registry))
-    # The second key lets the entries of a much-repeated license spread over several partitions.
-    in_rank_order = ranking.orderBy("rank", "_metadata.row_index")
-    output.save_csv("ranked_contractors", in_rank_order)
-    return in_rank_order
+
+def rank_with_chosen_model(
+    spark: SparkSession, model_dir: str, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Rank contractors with the model that ``forest_grid_search`` saved, without training.
+
+    Every row ends in the chosen configuration and its mean average precision. If the search had too few
+    contractors to choose, nobody is ranked. Writes ``ranked_contractors.csv`` and ``.parquet``.
+    """
+    model, choice = forests.load(spark, model_dir), forests.load_choice(spark, model_dir)
+    inputs, chosen = Inputs(spark, input_dir, rules), choice.first()
+    registry, table = inputs.read(LICENSE_REGISTRY), features.build_features(inputs.facts, inputs.read(PROFILES), rules)
+    require_columns(table.columns, forests.input_names(model), "The feature table")
+    cohort = materialize(table.where(cohorts.in_scoring(rules) & F.lit(chosen is not None)))
+    notes = (F.lit(chosen and chosen[name]).cast(kind).alias(name) for name, kind in choice.dtypes)
+    return _publish(forests.rank(model, cohort), registry, OutputFolder(spark, output_dir), *notes)
+
+
+def rerank_after_crawl(
+    spark: SparkSession,
+    export_dir: str,
+    pages_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    rules: Rules = DEFAULT_RULES,
+    forest: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Go from CSV exports to a ranking, add a crawl of permit pages, rank again, and show both sides.
+
+    Loads ``export_dir`` into the folder ``tables``, to which the pages in ``pages_dir`` are delivered.
+    Writes ``input_validation_report.parquet``, the first ranking in the folder ``before``, the tables
+    of ``refresh_contractor_features`` and the new ``ranked_contractors.csv``. Every run starts over
+    from the exports, so a stopped one can simply be repeated.
+    """
+    output = OutputFolder(spark, output_dir)
+    tables, store = output.path("tables"), FeatureStore(output, rules)
+    run_together(spark, [partial(load, spark, export_dir, tables) for load in _LOADS])
+    registry = Inputs(spark, tables).read(LICENSE_REGISTRY)
+
+    def rank(table: DataFrame, side: str, folder: OutputFolder) -> DataFrame:
+        model = forests.train(table.where(cohorts.in_training(rules)), cohorts.input_columns(rules), forest, seed)
+        ranked = forests.rank(model, table.where(cohorts.in_scoring(rules)))
+        _publish(ranked, registry, folder)
+        standing = table.join(ranked.select("license_no", PREDICTION, "rank"), "license_no", "left")
+        return standing.select("license_no", *(F.col(old).alias(f"{new}_{side}") for new, old in _COMPARED.items()))
+
+    def deliver_and_rank() -> DataFrame:
+        crawl_delivery(spark, tables, output.root, pages_dir=pages_dir, append=True)
+        store.add_new_shards(Inputs(spark, tables, rules))
+        return rank(materialize(store.features.read()), "after", output)
+
+    validate = partial(input_validation_report, spark, tables, output.root)
+    run_together(spark, [validate, partial(store.start, Inputs(spark, tables, rules))])
+    rank_first = partial(rank, store.features.read(), "before", OutputFolder(spark, output.path("before")))
+    before, after = run_together(spark, [rank_first, deliver_and_rank])
+    side_by_side = (f"{name}_{side}" for name in _COMPARED for side in ("before", "after"))
+    return before.join(after, "license_no", "full").select("license_no", *side_by_side)
 
 
 def fit_model(
@@ -102,3 +181,11 @@ def ranking_backtest(
     later = measures.adu_scores(facts.where(~is_history), rules)
     outcomes = later.toDF("license_no", "later_adu_count", "later_adu_score")
     return ranked.join(outcomes, "license_no", "left").fillna(0, ["later_adu_count"])
+
+
+def _publish(ranked: DataFrame, registry: DataFrame, output: OutputFolder, *notes: Column) -> DataFrame:
+    ranking = output.save_table("ranked_contractors", cohorts.with_registry(ranked, registry).select("*", *notes))
+    # The second key lets the entries of a much-repeated license spread over several partitions.
+    in_rank_order = ranking.orderBy("rank", "_metadata.row_index")
+    output.save_csv("ranked_contractors", in_rank_order)
+    return in_rank_order

@@ -13,7 +13,6 @@ from ridgebeam.config import (
     DEFAULT_HOLDOUT,
     DEFAULT_RULES,
     DEFAULT_SEED,
-    QUICK_HOLDOUT,
     ForestSettings,
     HoldoutSettings,
     Rules,
@@ -123,12 +122,13 @@ def forest_grid_search(
     leaf_sizes: Sequence[int] = (),
     rules: Rules = DEFAULT_RULES,
     forest: ForestSettings = DEFAULT_FOREST,
-    holdout: HoldoutSettings = QUICK_HOLDOUT,
+    holdout: HoldoutSettings = DEFAULT_HOLDOUT,
 ) -> DataFrame:
     """Find the depth and number of trees that rank held-out contractors best.
 
-    Given ``leaf_sizes``, the search covers ``min_leaf_rows`` too. Writes ``grid_measures.parquet``
-    and, fitted on the whole cohort with the best settings, ``model``.
+    By default that is 1,200 fits: 12 configurations on each of 100 splits. Given ``leaf_sizes``, the
+    search covers ``min_leaf_rows`` too. Writes ``grid_measures.parquet`` and, fitted on the whole
+    cohort with the best settings and stored with them, ``model``.
     """
     output = OutputFolder(spark, output_dir)
     names = cohorts.input_columns(rules)
@@ -141,8 +141,10 @@ def forest_grid_search(
     measures = output.save_table("grid_measures", measures.withColumnRenamed("trial", "config_no"))
     report = evaluation.average(measures, ["config_no", *axes])
     best = evaluation.best_trial(report, "config_no")
-    forests.save(forests.train(cohort, names, trials[best - 1].forest if best else forest, seed), output.path("model"))
-    return report.withColumn("is_best", F.col("config_no") == F.lit(best))
+    is_best = F.col("config_no") == F.lit(best)
+    model = forests.train(cohort, names, trials[best - 1].forest if best else forest, seed)
+    forests.save(model, output.path("model"), report.where(is_best).select("config_no", *axes, "splits", "mean_ap"))
+    return report.withColumn("is_best", is_best)
 
 
 def forest_input_comparison(
@@ -152,7 +154,7 @@ def forest_input_comparison(
     seed: int = DEFAULT_SEED,
     rules: Rules = DEFAULT_RULES,
     forest: ForestSettings = DEFAULT_FOREST,
-    holdout: HoldoutSettings = QUICK_HOLDOUT,
+    holdout: HoldoutSettings = DEFAULT_HOLDOUT,
 ) -> DataFrame:
     """Measure the forest with its usual inputs, with reviews added, and with no input touched by ADUs.
 

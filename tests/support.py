@@ -18,6 +18,7 @@ from ridgebeam.sources import schemas
 from ridgebeam.sources.tables import small_table
 
 TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
+EXPORTED = ["permits", "inspections", "inspection_requests", "full_descriptions", "profiles", "license_registry"]
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
@@ -33,6 +34,20 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, **rows: list[dict]) -> str:
+    """Write tables as another program would export them: CSV with CRLF, and with the columns reversed."""
+    folder.mkdir(exist_ok=True)
+    for name, all_rows in rows.items():
+        table = TABLES[name]
+        fields = [*table.fields, schemas.ROW_NO][::-1] if table.shard_prefix else table.fields[::-1]
+        for shard in {row.get("shard") for row in all_rows}:
+            file_name = f"{table.shard_prefix}{shard}.csv" if table.shard_prefix else f"{name}.csv"
+            values = ([row.get(field.name) for field in fields] for row in all_rows if row.get("shard") == shard)
+            with open(folder / file_name, "w", newline="", encoding="utf-8") as file:
+                csv.writer(file).writerows([[field.header for field in fields], *values])
+    return str(folder)
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

@@ -15,7 +15,7 @@ from ridgebeam.sources.schemas import InputError
 from ridgebeam.sources.tables import small_table
 
 INPUTS = ["noise", "signal", "constant"]
-SMALL = ForestSettings(num_trees=10, max_depth=4)
+SMALL = ForestSettings(num_trees=10, max_depth=4, rows_per_task=100)
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,14 @@ def test_the_model_depends_on_rows_and_seed_alone(cohort):
     assert predictions(forests.train(cohort, INPUTS, SMALL, seed=1), cohort) != expected
 
 
+@pytest.mark.parametrize("size", [50, 20_000])
+def test_labels_are_rounded_alike_and_tasks_are_as_full_in_any_cohort(spark, size):
+    settings = ForestSettings(num_trees=1, max_depth=2)
+    rows = spark.range(size).selectExpr("id AS license_no", "id % 3 AS signal", f"id % 3 * 10.1D AS {LABEL}")
+    assert predictions(forests.train(rows, ["signal"], settings), rows.limit(2))[1] == round(10.1 * 128) / 128
+    assert forests.arrange(rows, size, settings).rdd.getNumPartitions() == -(-size // settings.rows_per_task)
+
+
 def test_the_default_forest_has_100_trees_that_see_every_input(cohort):
     forest = forests.train(cohort, INPUTS).stages[1]
     assert len(forest.trees) == 100

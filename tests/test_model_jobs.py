@@ -1,16 +1,18 @@
 """The ranking and training jobs from input folder to written results."""
 
+import inspect
 import math
 from statistics import correlation, fmean
 
 import pytest
 
-from ridgebeam.config import ForestSettings, HoldoutSettings
+from ridgebeam.config import ForestSettings, HoldoutSettings, Rules
 from ridgebeam.contractors.cohorts import input_columns
 from ridgebeam.contractors.features import LABEL
 from ridgebeam.model import forests
 from ridgebeam.model.forests import PREDICTION
 from ridgebeam.plans import baselines, baselines_sql, contractors, contractors_sql, ranking, training
+from ridgebeam.plans.dry_runs import THREE_SPLITS, rank_with_chosen_model
 from ridgebeam.sources.schemas import InputError
 from tests.support import (
     assert_matches_sql,
@@ -113,8 +115,8 @@ def test_only_held_out_contractors_get_a_test_rank(spark, awkward_dir):
     assert {row.test_rank for row in rows if not row.is_test} == {None}
 
 
-def test_grid_search_saves_a_model_with_the_best_settings(spark, sample_dir, tmp_path):
-    grid = {"depths": (1, 4), "tree_counts": (2, 10), "leaf_sizes": (3,)}
+def test_grid_search_saves_a_model_with_the_best_settings_that_ranks_later(spark, sample_dir, tmp_path, monkeypatch):
+    grid = {"depths": (1, 4), "tree_counts": (2, 10), "leaf_sizes": (3,), "holdout": THREE_SPLITS}
     report = sorted(training.forest_grid_search(spark, sample_dir, str(tmp_path), **grid).collect())
     assert [row[:5] for row in report] == [(1, 1, 2, 3, 3), (2, 1, 10, 3, 3), (3, 4, 2, 3, 3), (4, 4, 10, 3, 3)]
     measures = read_rows(str(tmp_path), "grid_measures")
@@ -128,9 +130,28 @@ def test_grid_search_saves_a_model_with_the_best_settings(spark, sample_dir, tmp
     saved = forests.load(spark, str(tmp_path / "model")).stages[1]
     assert (saved.getMaxDepth(), saved.getNumTrees, saved.getMinInstancesPerNode()) == best[1:4]
 
+    monkeypatch.delattr(forests, "fit")
+    ranked = ranking.rank_with_chosen_model(spark, str(tmp_path / "model"), sample_dir, str(tmp_path))
+    assert_same_rows(ranked.select(ranked.columns[-6:]).distinct(), [best[:6]])
+    cohort = contractors.model_inputs(spark, sample_dir).where("in_scoring")
+    scored = forests.predict(forests.load(spark, str(tmp_path / "model")), cohort)
+    assert_same_rows(ranked.select("license_no", PREDICTION).distinct(), scored.select("license_no", PREDICTION))
+    written = [int(row["rank"]) for row in read_csv_parts(tmp_path / "ranked_contractors.csv")]
+    assert written == sorted(row.rank for row in ranked.collect())
+    whole_run = ranking.rank_contractors(spark, sample_dir, model_dir=str(tmp_path / "model"))
+    assert_same_rows(whole_run, ranked.select(whole_run.columns))
+    with pytest.raises(InputError, match="'proj_count_2013'"):
+        ranking.rank_with_chosen_model(spark, str(tmp_path / "model"), sample_dir, rules=Rules(years=(2020,)))
+
+
+def test_comparisons_default_to_all_splits_and_the_search_to_twelve_configurations():
+    search, comparison = map(inspect.signature, (training.forest_grid_search, training.forest_input_comparison))
+    assert search.parameters["holdout"].default.splits == comparison.parameters["holdout"].default.splits == 100
+    assert [search.parameters[axis].default for axis in ("depths", "tree_counts")] == [(3, 5, 6, 7, 9, 11), (10, 100)]
+
 
 def test_input_sets_are_compared_on_the_same_splits(spark, sample_dir):
-    report = training.forest_input_comparison(spark, sample_dir, forest=SMALL).collect()
+    report = training.forest_input_comparison(spark, sample_dir, forest=SMALL, holdout=THREE_SPLITS).collect()
     assert sorted(row[:3] for row in report) == [("non_adu_only", 24, 3), ("standard", 24, 3), ("with_reviews", 26, 3)]
     assert len({row.mean_test_rmse for row in report}) == 3
     assert all(row.mean_test_rmse < row.mean_baseline_rmse == pytest.approx(report[0][-1]) for row in report)
@@ -191,6 +212,7 @@ def test_without_adu_builders_nobody_is_ranked(spark, tmp_path, job):
         training.forest_holdout_predictions,
         training.forest_grid_search,
         training.forest_input_comparison,
+        rank_with_chosen_model,
     ],
 )
 def test_one_adu_builder_cannot_be_split(spark, tmp_path, job):

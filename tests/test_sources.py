@@ -20,26 +20,24 @@ from ridgebeam.sources.csv_files import read_csv_table
 from ridgebeam.sources.schemas import InputError
 from ridgebeam.sources.tables import read_table, small_table
 from tests import awkward
-from tests.support import TABLES, assert_matches_sql, assert_same_rows, read_csv_parts, session_settings
+from tests.support import (
+    EXPORTED,
+    TABLES,
+    assert_matches_sql,
+    assert_same_rows,
+    read_csv_parts,
+    session_settings,
+    write_exports,
+)
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-EXPORTED = ["permits", "inspections", "inspection_requests", "full_descriptions", "profiles", "license_registry"]
 
 
 @pytest.fixture(scope="module")
 def export_dir(tmp_path_factory):
-    """The awkward tables as another program would export them, with the columns reversed."""
     folder = tmp_path_factory.mktemp("csv export")
-    for name in EXPORTED:
-        table, rows = TABLES[name], awkward.tables()[name]
-        fields = [*table.fields, schemas.ROW_NO][::-1] if table.shard_prefix else table.fields[::-1]
-        for shard in {row.get("shard") for row in rows}:
-            file_name = f"{table.shard_prefix}{shard}.csv" if table.shard_prefix else f"{name}.csv"
-            with open(folder / file_name, "w", newline="", encoding="utf-8") as file:
-                writer = csv.writer(file)
-                writer.writerow(field.header for field in fields)
-                writer.writerows([row.get(field.name) for field in fields] for row in rows if row.get("shard") == shard)
+    write_exports(folder, **{name: awkward.tables()[name] for name in EXPORTED})
     (folder / "details.csv").write_bytes((folder / "details2.csv").read_bytes())
     return str(folder)
 
