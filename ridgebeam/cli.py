@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,20 @@ from ridgebeam.sources.folders import CSV_DIALECT
 from ridgebeam.sources.schemas import InputError
 from ridgebeam.streaming import jobs as streams
 
-_JOB_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
     ranking,
     training,
     baselines,
@@ -43,12 +57,6 @@ _JOB_MODULES = (
     deliveries,
     streams,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 _SETTINGS_SECTIONS = ("rules", "forest", "holdout", "crawl", "stream")
 _OPTION_BY_TYPE = {
@@ -60,11 +68,11 @@ _OPTION_BY_TYPE = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then save its result or show the first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         settings = _read_settings(options.settings)
         arguments = {
@@ -90,11 +98,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(options.save)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs. Their help texts are their docstrings."""
-    parser = argparse.ArgumentParser(prog="ridgebeam", description="Rank building contractors for ADU projects.")
+    parser = argparse.ArgumentParser(prog="ridgebeam", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter

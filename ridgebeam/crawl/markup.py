@@ -38,7 +38,7 @@ _ENTITY = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 # No character has such a number, and a long enough one would make ``unescape`` raise.
 _OVERLONG_CODE = re.compile(r"&#[0-9]{20,}")
 _REMEMBERED_TAGS = 4096
-# Matches that lie inside each other repeat their content. A page may yield so many times its length, and this much more.
+# Nested matches repeat their content. A page may yield so many times its length, and this much more.
 _YIELD_FACTOR, _YIELD_ALLOWANCE = 16, 1 << 22
 
 # Tag families of the HTML standard, as far as they decide where an omitted end tag belongs.

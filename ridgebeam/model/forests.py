@@ -60,7 +60,7 @@ def train(
 
 
 def arrange(cohort: DataFrame, size: int, settings: ForestSettings) -> DataFrame:
-    """Deal ``size`` rows out to tasks. MLlib draws its bootstrap by partition and position, so both follow the license."""
+    """Deal ``size`` rows out to tasks by license, since MLlib draws its bootstrap by partition and position."""
     return cohort.repartition(math.ceil(size / settings.rows_per_task), "license_no").sortWithinPartitions("license_no")
 
 

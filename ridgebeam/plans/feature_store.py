@@ -48,7 +48,8 @@ class FeatureStore:
         """Bring summary and features up to date with the shards of descriptions and inspections that they lack."""
         descriptions, requests = inputs.read_all(FULL_DESCRIPTIONS, INSPECTION_REQUESTS)
         updates.upsert_summary(self.summary, requests, self.rules)
-        sources = updates.FeatureSources(inputs.eligible, descriptions, self.summary.read(), self._known_profiles(inputs))
+        summary, known_profiles = self.summary.read(), self._known_profiles(inputs)
+        sources = updates.FeatureSources(inputs.eligible, descriptions, summary, known_profiles)
         updates.refresh_features(self.features, sources, _crawled(descriptions, requests), self.rules)
 
     def merge_profile_pages(self, inputs: Inputs) -> None:

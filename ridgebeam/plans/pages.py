@@ -1,5 +1,7 @@
 """Jobs that extract tables from stored pages. A page that cannot be read yields no rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +105,12 @@ def unreadable_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     Permit pages are never among them: only a few elements are read of those.
     """
     inputs = Inputs(spark, input_dir)
-    parsed = {LISTING_PAGES: listings.parse(inputs.read_pages(LISTING_PAGES)), PROFILE_PAGES: inputs.parsed_profile_pages}
-    results, profile_results = (
-        pages.where("NOT is_readable").select(F.lit(table.name).alias("table_name"), "page_id", "url", "fetched_at")
-        for table, pages in parsed.items()
-    )
-    return results.union(profile_results)
+
+    def unreadable(table: Table, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        failed = parse(inputs.read_pages(table)).where("NOT is_readable")
+        return failed.select(F.lit(table.name).alias("table_name"), "page_id", "url", "fetched_at")
+
+    return unreadable(LISTING_PAGES, listings.parse).union(unreadable(PROFILE_PAGES, profile_pages.parse))
 
 
 def permit_page_statuses(spark: SparkSession, input_dir: str) -> DataFrame:

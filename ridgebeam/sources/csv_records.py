@@ -159,7 +159,8 @@ def _rows(text: str) -> Iterator[list[str]]:
 
 
 def _batch(file: int, fields: list, end: int | None = None, text: str | None = None) -> pa.RecordBatch:
-    file, end, text = (
-        pa.repeat(pa.scalar(value, kind), len(fields)) for value, kind in ((file, "int64"), (end, "int64"), (text, "utf8"))
-    )
-    return pa.record_batch({"file": file, "fields": pa.array(fields, _FIELDS), "end": end, "text": text})
+    def repeated(value: int | str | None, kind: str) -> pa.Array:
+        return pa.repeat(pa.scalar(value, kind), len(fields))
+
+    columns = [repeated(file, "int64"), pa.array(fields, _FIELDS), repeated(end, "int64"), repeated(text, "string")]
+    return pa.record_batch(columns, ["file", "fields", "end", "text"])

@@ -13,8 +13,8 @@ SMALL = ForestSettings(num_trees=10, max_depth=4)
 
 @pytest.fixture(scope="module")
 def cycle(spark, small_dir, tmp_path_factory):
-    exports = write_exports(tmp_path_factory.mktemp("exports"), **{name: read_rows(small_dir, name) for name in EXPORTED})
-    output = tmp_path_factory.mktemp("cycle")
+    tables = {name: read_rows(small_dir, name) for name in EXPORTED}
+    exports, output = write_exports(tmp_path_factory.mktemp("exports"), **tables), tmp_path_factory.mktemp("cycle")
     return exports, output, rows_of(ranking.rerank_after_crawl(spark, exports, small_dir, str(output), forest=SMALL))
 
 

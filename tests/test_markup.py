@@ -41,7 +41,7 @@ def test_elements_and_their_text(spark):
         "<div class=x>cut<!-- <p class=x>": ["cut"],
         "<div class=x>cut<script><p class=x>": ["cut"],
         "<div class=x><TEXTAREA rows='>'>\n<b>A &amp;lt; B</b></textarea>!</div>": ["<b>A &lt; B</b>!"],
-        "<div class=x><title>&amp;</title><style>&amp;<p class=x></style><template>no</template>": ["&&amp;<p class=x>"],
+        "<div class=x><title>&amp;</title><style>&amp;</div></style><template>no</template>": ["&&amp;</div>"],
     }
     check(spark, Find(has_class="x"), cases)
 
@@ -96,7 +96,8 @@ def test_thousands_of_unclosed_matching_tags_stop_no_job(spark, tmp_path):
 
     streamed = stream_profile_records(spark, str(tmp_path / "arrivals"), str(tmp_path / "out"))
     for records in (pages.profile_records(spark, folder), streamed):
-        assert_same_rows(records.selectExpr("page_id", "license_no", "len(numb_permits)"), [(0, 7, None), (1, 7, 669_900)])
+        badges = records.selectExpr("page_id", "license_no", "len(numb_permits)")
+        assert_same_rows(badges, [(0, 7, None), (1, 7, 669_900)])
     assert_same_rows(pages.listing_cards(spark, folder).selectExpr("page_id", "len(name)"), [(0, None), (1, 670_000)])
     outcomes = [(0, "one_table", 1, 0, 0), (1, "ok", 1, 1, 0), (2, "no_table", 0, 0, 1)]
     assert_same_rows(pages.permit_page_harvest(spark, folder).drop("permit_id"), outcomes)

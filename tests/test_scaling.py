@@ -83,14 +83,15 @@ def test_a_refresh_aggregates_only_the_keys_that_it_touches(spark, small_dir, tm
     inputs = Inputs(spark, small_dir)
     inputs.parts.summary.write.parquet(stored := str(tmp_path / "summary.parquet"))
     summary, theirs = spark.read.parquet(stored), materialize(inputs.eligible.limit(5))
-    sources = updates.FeatureSources(inputs.eligible, inputs.records.descriptions, summary, inputs.read(schemas.PROFILES))
+    sources = updates.FeatureSources(inputs.eligible, inputs.records.descriptions, summary, inputs.read_profiles())
     for rows in (updates.features_of(theirs, sources), updates.scores_of(theirs, summary)):
         assert "summary" in scans_feeding_aggregates(rows, stop_at="nothing")
         assert not scans_feeding_aggregates(rows, stop_at="^Join LeftSemi")
 
 
 def test_a_hot_touched_license_is_split_over_tasks(spark):
-    eligible = spark.range(30_000, numPartitions=8).selectExpr("md5(string(id)) permit_id", f"{A_THIRD_IS_ZERO} license_no")
+    rows = spark.range(30_000, numPartitions=8)
+    eligible = rows.selectExpr("md5(string(id)) permit_id", f"{A_THIRD_IS_ZERO} license_no")
     with session_settings(spark, AS_IF_LARGE):
         plan = final_plan(updates.permits_of_touched(eligible, materialize(eligible.limit(9))))
     assert re.search(r"skew=true\) \[xxhash64\(license_no", plan)
