@@ -21,7 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 from ridgebeam.llm.batches import SLICE_BYTES, balanced_slices, cut_after_words, list_array, map_texts
 
-# The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
+# The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space. What is a letter
+# follows the Unicode version of the regex module, which may know a few more than another program does.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece.

@@ -65,7 +65,7 @@ def contamination_report(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that are not contaminated, unchanged. Each is judged by its own text, even if its id is null or shared."""
+    """The rows that are not contaminated, unchanged. Each is judged by its own text, whatever its id."""
     report = contamination_report(docs.select(row_key().alias("doc_id"), "text"), benchmark, replace(overlap, slop=0))
     return without_rows(docs, materialize(report.where("contaminated").select("doc_id").distinct()))
 

@@ -48,7 +48,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
 
 def near_duplicates(spark: SparkSession, input_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """Give every document the id of its group of near copies, and mark the one to keep."""
-    return near_duplicate_groups(read(spark, input_dir, "documents"), Similarity(shingle_words, percent)).drop("row_key")
+    docs = read(spark, input_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words, percent)).drop("row_key")
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:

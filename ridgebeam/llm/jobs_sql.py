@@ -8,15 +8,19 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_TERMS} AS words FROM documents),
 items AS (SELECT item_id, {_TERMS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    SELECT item_id, n,
+           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM items WHERE n > 0
 ), stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT n FROM windows)
+    SELECT doc_id, start, n,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id, n ORDER BY start
+                                       ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING) AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs),
+         (SELECT DISTINCT n FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word_no FROM stretches JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word_no
+          FROM stretches JOIN windows USING (phrase, n))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

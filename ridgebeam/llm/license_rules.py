@@ -57,7 +57,13 @@ GRANT = (
 )
 DENIAL = r" (?:not|never|no longer|isn t) (?:[a-z]+ )?(?:licensed|released|distributed|available|published|subject) "
 
-_GNU_LICENSES = {"GPL-2.0": "gpl 2", "GPL-3.0": "gpl 3", "AGPL-3.0": "agpl 3", "GFDL-1.2": "gfdl 1 2", "GFDL-1.3": "gfdl 1 3"}
+_GNU_LICENSES = {
+    "GPL-2.0": "gpl 2",
+    "GPL-3.0": "gpl 3",
+    "AGPL-3.0": "agpl 3",
+    "GFDL-1.2": "gfdl 1 2",
+    "GFDL-1.3": "gfdl 1 3",
+}
 _LESSER_GNU_LICENSES = {"LGPL-2.0": "lgpl 2(?! 1 )", "LGPL-2.1": "lgpl 2 1", "LGPL-3.0": "lgpl 3"}
 _COMMONS_TERMS = {
     "BY": "permissive",
@@ -105,13 +111,13 @@ SENTENCES = {
     "rights-reserved": "all rights reserved",
     "or-later": "any later version|or later",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mit-notice": "the above copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
+    "mit-notice": "copyright notice and this permission notice (?:[a-z]+ ){0,4}shall be included in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "bsd-advertising": "all advertising materials mentioning features or use of this software must display",
     "bsd-endorsement": "to endorse or promote products derived from this software without specific prior",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc-grant": "to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
     "isc-notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib-origin": "the origin of this software must not be misrepresented",
@@ -120,7 +126,7 @@ SENTENCES = {
     "public-domain": "(?<!not )(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain",
     "no-warranty": "(?:provided|distributed) (?:[a-z]+ ){0,7}as is|without any warranty",
     "no-liability": "in no event (?:shall|will)",
-    "see-license": "(?:obtain|received) a copy of the|see the (?:[a-z]+ )?(?:license|[al]?gpl) for|if a copy of the mpl",
+    "see-license": "(?:obtain|received|if) a copy of the|see the (?:[a-z]+ )?(?:license|[al]?gpl) for",
 }
 
 

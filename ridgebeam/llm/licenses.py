@@ -11,7 +11,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgebeam.llm.license_rules import CATEGORIES, CUES, DENIAL, GRANT, NAMED, RULES, SENTENCES, SPELLINGS, Rule, naming
+from ridgebeam.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    DENIAL,
+    GRANT,
+    NAMED,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    Rule,
+    naming,
+)
 
 UNKNOWN = "unknown"
 

@@ -22,7 +22,7 @@ def terms_of(text: Column | str) -> Column:
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
-    """The index of ``docs``: ``term``, ``doc_id`` and ``position`` (from 0) of every word. Store it before searching."""
+    """The index of ``docs``: ``term``, ``doc_id`` and ``position`` (from 0) of every word. Null texts have none."""
     words = docs.select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
     return words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
 

@@ -24,7 +24,8 @@ from ridgebeam.llm.examples import sample_examples, sigmoid
 from ridgebeam.llm.words import WordHasher, Words, mix
 from ridgebeam.sources.folders import materialize
 
-_ASSESSMENT = "struct<score: double, passages: array<struct<start: long, end: long, log_odds: double, e_value: double>>>"
+_PASSAGE = "struct<start: long, end: long, log_odds: double, e_value: double>"
+_ASSESSMENT = f"struct<score: double, passages: array<{_PASSAGE}>>"
 # One example in so many is kept from a first lexicon, to see how that does on new text.
 _CALIBRATION_SHARE = 4
 # Beliefs that calibration starts from: one chance segment in so many clean words, and a logistic curve.

@@ -56,7 +56,8 @@ class Reputation:
 
 def host_of(url: Column | str) -> Column:
     """What follows the first "://" up to "/", "?" or "#", with A-Z in lower case. Empty if there is none."""
-    return F.translate(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")), ascii_uppercase, ascii_lowercase)
+    host = F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit(""))
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column | str) -> Column:
@@ -72,9 +73,9 @@ def label_spam(pages: DataFrame, terms: Sequence[str] = SPAM_TERMS) -> DataFrame
 
 def fit_reputation(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_SUFFIXES) -> Reputation:
     """Learn from all rows of ``url`` and ``is_bad``. Each counts, unless its outcome is null or it has no host."""
-    labelled = _with_ancestry(outcomes.select(host_of("url").alias("host"), "is_bad"), long_suffixes).where("site != ''")
+    labelled = _with_ancestry(outcomes.select(host_of("url").alias("host"), "is_bad"), long_suffixes)
     counted = labelled.groupBy(*_LEVELS).agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
-    evidence, strengths = {"site": materialize(counted.where("pages > 0"))}, {}
+    evidence, strengths = {"site": materialize(counted.where("pages > 0 AND site != ''"))}, {}
     # Upwards. A child tells its parent no more than its prior weighs, so that one large site is not the whole domain.
     for depth, level in reversed(list(enumerate(_LEVELS))):
         strengths[level] = strength = _prior_strength(evidence[level], _LEVELS[:depth])
@@ -149,17 +150,20 @@ def _with_ancestry(hosts: DataFrame, long_suffixes: Collection[str]) -> DataFram
     for length in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
         labels = F.when(F.substring_index(site, ".", -length).isin(*long_suffixes), length).otherwise(labels)
     is_address = site.rlike(r"^(?:[\d.]+|\[.*\])$")
-    tail = {name: F.call_function("substring_index", site, F.lit("."), -labels - more) for more, name in enumerate(_LEVELS[:2])}
+
+    def last(count: Column) -> Column:
+        return F.call_function("substring_index", site, F.lit("."), -count)
+
     return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(?::\d*)?$", "")).withColumns(
         {
-            "domain": F.when(is_address, site).otherwise(tail["domain"]),
-            "suffix": F.when(is_address, "address").otherwise(tail["suffix"]),
+            "domain": F.when(is_address, site).otherwise(last(labels + 1)),
+            "suffix": F.when(is_address, "address").otherwise(last(labels)),
         }
     )
 
 
 def _prior_strength(children: DataFrame, parent: Sequence[str]) -> float:
-    """How many pages a parent's rate is worth to a child, from the spread among siblings beyond chance (Kleinman 1973)."""
+    """How many pages a parent's rate is worth, from the spread of its children beyond chance (Kleinman 1973)."""
     pages, bad = F.sum("pages"), F.sum("bad")
     chance, freedom = bad / pages * (1 - bad / pages), F.count("*") - 1
     spread = F.sum(F.col("bad") ** 2 / F.col("pages")) - bad**2 / pages

@@ -30,9 +30,9 @@ ODD_TEXTS = [
     "a",
     "It's what they've said, isn't it?  I'LL see 1234567 3.14",
     "  leading,   inner\t\tand trailing white space \r\n ",
-    "no\xa0break   em 　ideographic line\x85next \x1c\x1d! separators",
-    "naïve ÉCOLE Straße İstanbul 漢字かな 한글 😀👩‍👩‍👧 ▁<unk> <s>",
-    "null \x00 byte ﻿ � \U0010ffff",
+    "no\xa0break \u2003 em \u3000ideographic\u2028line\x85next \x1c\x1d! separators",
+    "naïve ÉCOLE Straße İstanbul 漢字かな 한글 😀👩\u200d👩\u200d👧 ▁<unk> <s>",
+    "null \x00 byte \ufeff \ufffd \U0010ffff",
     "before <|endoftext|>after  <|endoftext|> <|endoftext|",
     "x" * 5000,
     " " * 3000 + "y",

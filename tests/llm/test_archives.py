@@ -28,7 +28,9 @@ def arc(version: int, *contents: tuple) -> list[bytes]:
 @pytest.fixture(scope="module")
 def crawl(spark, tmp_path_factory):
     old, new = tmp_path_factory.mktemp("old crawl%20"), tmp_path_factory.mktemp("new") / "warc files"
-    first = arc(1, ("http://a.example/a b", OK + PAGE), ("http://a.example/short", OK + b"x" * 99), ("dns:a.example", PAGE))
+    first = arc(
+        1, ("http://a.example/a b", OK + PAGE), ("http://a.example/short", OK + b"x" * 99), ("dns:a.example", PAGE)
+    )
     second = arc(
         2,
         ("http://b.example/empty", OK),

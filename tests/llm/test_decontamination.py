@@ -36,7 +36,8 @@ def test_phrases_are_found_wherever_a_scan_finds_them(spark, slop):
                 expected += [(doc_id, phrase_id, start, len(phrase), distance)] * (distance <= slop)
 
     index = materialize(postings_of(documents(spark, [" ".join(text) for text in texts])))
-    found = find_phrases(index, small_table(spark, list(enumerate(phrases)), "phrase_id long, terms array<string>"), slop)
+    wanted = small_table(spark, list(enumerate(phrases)), "phrase_id long, terms array<string>")
+    found = find_phrases(index, wanted, slop)
     assert_same_rows(found, expected)
     assert "Python" not in final_plan(found)
 

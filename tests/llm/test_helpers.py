@@ -55,7 +55,7 @@ def test_work_gets_slices_of_bounded_size(spark):
 
 def test_bytes_that_are_no_text_arrive_as_replacement_characters(spark):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert broken.select(map_texts("text", pa.array, "string")).first()[0] == "a�b"
+    assert broken.select(map_texts("text", pa.array, "string")).first()[0] == "a\ufffdb"
 
 
 def test_the_join_filter_keeps_every_wanted_row_however_small_it_is(spark):

@@ -30,7 +30,7 @@ ENDORSEMENT = """ * 4. Neither the name of Example nor the names of its contribu
  *    products derived from this software without specific prior written permission.
 """
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.\n'
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software, to deal:\n\n"
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software:\n\n"
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all\ncopies of the Software.\n"
 GNU_HEADER = """# This program is free software: you can redistribute it and/or modify it under the terms of the
 # GNU {} Public License as published by the Free Software Foundation, either version {} of the
@@ -85,7 +85,8 @@ def test_own_rules_repeated_rows_and_clashing_columns(spark):
     rows = table(spark, "documents", [(None, MIT_NOTICE + AS_IS)] * 2)
     rules = [Rule("House-Terms", "restricted", ("mit-notice", "no-warranty"))]
     found = with_licenses(with_extras(rows, "licenses", "license_sentences", "other"), rules)
-    assert_same_rows(found.select("licenses", "license_category", "other"), [(["House-Terms"], "restricted", "extra")] * 2)
+    expected = (["House-Terms"], "restricted", "extra")
+    assert_same_rows(found.select("licenses", "license_category", "other"), [expected] * 2)
 
 
 def test_the_job_finds_every_licence_line_of_the_sample_without_a_shuffle(spark, sample_dir):

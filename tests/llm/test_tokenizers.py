@@ -19,7 +19,7 @@ from ridgebeam.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_extras
 from tests.support import assert_same_rows, read_rows
 
-_PIECES = [*"aab1'.!é漢😀\t\n\r\xa0\x1c ", " ", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+_PIECES = [*"aab1'.!é漢😀\t\n\r\xa0\x1c\u2028", " ", " ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 _JUMBLES = ["".join(random.Random(seed).choices(_PIECES, k=40)) for seed in range(300)]
 TEXTS = [*ODD_TEXTS, *_JUMBLES, "".join(_JUMBLES) * 6, prose(1, 30_000)]
 BYTES = [bytes([byte]) for byte in range(256)]

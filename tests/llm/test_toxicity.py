@@ -2,7 +2,6 @@
 
 import random
 from itertools import combinations
-from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -13,6 +12,7 @@ from hypothesis import strategies as st
 from ridgebeam.llm import jobs
 from ridgebeam.llm.toxicity import drop_toxic, fit_toxicity_model, maximal_segments, with_toxicity
 from ridgebeam.sources.tables import small_table
+from tests.conftest import sample_tables
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_extras, write_corpus
 from tests.support import assert_same_rows, read_rows
 
@@ -96,8 +96,8 @@ def test_held_out_labels_play_no_part(spark, tmp_path_factory):
     assert_same_rows(scores(False), scores(True))
 
 
-def test_held_out_accuracy_on_the_large_sample(spark, sample_dir):
-    folder = str(Path(sample_dir).with_name("sf0.1"))
+def test_held_out_accuracy_on_the_large_sample(spark):
+    folder = sample_tables("sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     rows = jobs.toxicity_scores(spark, folder).where("held_out").collect()
     for label, least in ((0, 0.99), (1, 0.9)):

@@ -89,17 +89,20 @@ def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
 
 def test_quantiles_match_those_of_random_draws(spark):
     shapes = [(a, b) for a in (0.02, 0.5, 3.0, 400.0, 1e9) for b in (0.1, 1.0, 25.0, 1e9)]
-    found = small_table(spark, shapes, "a double, b double").coalesce(1).select(beta_quantile(F.col("a"), F.col("b"), 0.1))
+    rows = small_table(spark, shapes, "a double, b double").coalesce(1)
+    found = rows.select(beta_quantile(F.col("a"), F.col("b"), 0.1))
     drawn = [np.quantile(np.random.default_rng(0).beta(a, b, 1_000_000), 0.1) for a, b in shapes]
     assert [value for (value,) in found.collect()] == pytest.approx(drawn, abs=0.005)
 
 
 def test_tied_rules_repeated_rows_clashing_columns_and_no_labels(spark):
     extras = ("site", "domain", "rate", "host", "rule", "verdict", "bad_rate")
-    pages = with_extras(table(spark, "pages", [(None, "http://a.org/", None)] * 2 + [(1, "http://b.org/", None)]), *extras)
+    rows = [(None, "http://a.org/", None)] * 2 + [(1, "http://b.org/", None)]
+    pages = with_extras(table(spark, "pages", rows), *extras)
     rules = [Rule("allow", "a.org"), Rule("block", "a.org")]
-    judged = judge_urls(pages, fit_reputation(label_spam(pages)), rules).select("page_id", "site", "verdict", "bad_rate")
-    assert_same_rows(judged, [(None, "extra", "block", 0.5)] * 2 + [(1, "extra", "allow", 0.5)])
+    judged = judge_urls(pages, fit_reputation(label_spam(pages)), rules)
+    expected = [(None, "extra", "block", 0.5)] * 2 + [(1, "extra", "allow", 0.5)]
+    assert_same_rows(judged.select("page_id", "site", "verdict", "bad_rate"), expected)
 
 
 def test_spam_terms_count_as_whole_words_of_the_text(spark):
