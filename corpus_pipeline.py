@@ -7,6 +7,7 @@ null text as empty and a null or repeated id like any other. No documents give n
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgebeam import cli
 from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
 from ridgebeam.llm.decontamination import drop_contaminated
 from ridgebeam.llm.inputs import QUALITY_HOLDOUT, RANK_FILE, TOXICITY_HOLDOUT, read, tokenizer_path, training_labels
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
