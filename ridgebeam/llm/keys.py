@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 19
+FILTER_WORDS_SETTING = "spark.ridgebeam.filterWords"
 
+_FILTER_WORDS = 1 << 19
 _BITS_PER_KEY = 4
 
 
@@ -13,13 +14,15 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", F.isnull("doc_id"), "doc_id", F.xxhash64("text"))))
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *key: str, words: int = FILTER_WORDS) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
 
     The keys, which must have the same types on both sides, are folded into a blocked Bloom filter of
-    at most ``words`` 64-bit words. That bounds the broadcast however many keys there are. Beyond
-    some twenty keys a word it lets most rows through, so an exact join has to follow.
+    at most half a million 64-bit words, or as many as ``FILTER_WORDS_SETTING`` says. That bounds the
+    broadcast however many keys there are. Beyond some twenty keys a word it lets most rows through,
+    so an exact join has to follow.
     """
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, None) or _FILTER_WORDS)
     hashed = F.xxhash64(*key)
     word = F.pmod(F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY), F.lit(words))
     mask = F.lit(0)

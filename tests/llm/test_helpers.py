@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ridgebeam.llm.batches import SLICE_BYTES, balanced_slices, cut_after_words, map_texts
 from ridgebeam.llm.examples import sample_examples
-from ridgebeam.llm.keys import prefilter, row_key
+from ridgebeam.llm.keys import FILTER_WORDS_SETTING, prefilter, row_key
 from ridgebeam.llm.words import WordHasher
 from ridgebeam.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.support import session_settings
 
 
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
@@ -61,7 +62,10 @@ def test_bytes_that_are_no_text_arrive_as_replacement_characters(spark):
 def test_the_join_filter_keeps_every_wanted_row_however_small_it_is(spark):
     rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 50)
     assert 200 <= prefilter(rows, wanted, "id").count() < 210
-    assert wanted.subtract(prefilter(rows, wanted, "id", words=2)).isEmpty()
+    with session_settings(spark, {FILTER_WORDS_SETTING: "2"}):
+        saturated = prefilter(rows, wanted, "id")
+    assert saturated.count() > 5000
+    assert wanted.subtract(saturated).isEmpty()
 
 
 def test_row_keys_differ_unless_id_and_text_are_equal(spark):
