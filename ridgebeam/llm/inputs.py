@@ -32,6 +32,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return rows
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. Working on a text outweighs reading it, so a few small files are spread over the cores."""
+    docs, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = docs.rdd.getNumPartitions() <= cores and 2 * len(docs.inputFiles()) <= cores
+    return docs.repartition(cores, "doc_id") if is_small else docs
+
+
 def training_labels(spark: SparkSession, folder: str, label: str, holdout: Holdout) -> DataFrame:
     """``doc_id`` and ``label`` of the labelled documents that may be learned from."""
     return read(spark, folder, "labels").where(~holdout.holds()).select("doc_id", F.col(label).alias("label"))

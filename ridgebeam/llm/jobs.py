@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from ridgebeam.llm.archives import convert_to_warc
 from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
 from ridgebeam.llm.decontamination import contamination_report
-from ridgebeam.llm.inputs import QUALITY_HOLDOUT, RANK_FILE, TOXICITY_HOLDOUT, read, tokenizer_path, training_labels
+from ridgebeam.llm.inputs import (
+    QUALITY_HOLDOUT,
+    RANK_FILE,
+    TOXICITY_HOLDOUT,
+    read,
+    read_documents,
+    tokenizer_path,
+    training_labels,
+)
 from ridgebeam.llm.licenses import with_licenses
 from ridgebeam.llm.near_duplicates import Similarity, near_duplicate_groups
 from ridgebeam.llm.quality import fit_quality_model
@@ -27,7 +35,7 @@ URL_RULES = (
 
 def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document for quality, with a network that learned from the labels that are not held out."""
-    docs = read(spark, input_dir, "documents")
+    docs = read_documents(spark, input_dir)
     model = fit_quality_model(docs, training_labels(spark, input_dir, "quality", QUALITY_HOLDOUT))
     scored = docs.select("doc_id", QUALITY_HOLDOUT.holds().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -35,7 +43,7 @@ def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
 
 def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document for toxicity by its toxic passages, learning from the labels that are not held out."""
-    docs = read(spark, input_dir, "documents")
+    docs = read_documents(spark, input_dir)
     model = fit_toxicity_model(docs, training_labels(spark, input_dir, "toxic", TOXICITY_HOLDOUT))
     return with_toxicity(docs, model).select(
         "doc_id",
@@ -48,13 +56,13 @@ def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
 
 def near_duplicates(spark: SparkSession, input_dir: str, shingle_words: int = 4, percent: int = 80) -> DataFrame:
     """Give every document the id of its group of near copies, and mark the one to keep."""
-    docs = read(spark, input_dir, "documents")
+    docs = read_documents(spark, input_dir)
     return near_duplicate_groups(docs, Similarity(shingle_words, percent)).drop("row_key")
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for every document how many of its words quote the benchmark, with a digest of the items quoted."""
-    report = contamination_report(read(spark, input_dir, "documents"), read(spark, input_dir, "benchmark"))
+    report = contamination_report(read_documents(spark, input_dir), read(spark, input_dir, "benchmark"))
     return report.select(
         "doc_id",
         "n_words",
@@ -69,7 +77,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, input_dir: str, rank_file: str = RANK_FILE) -> DataFrame:
     """Encode every document and decode it again, with digests to compare the ids and the bytes by."""
     vocabulary = ByteBpe.from_rank_file(tokenizer_path(rank_file))
-    encoded = with_token_ids(read(spark, input_dir, "documents"), vocabulary)
+    encoded = with_token_ids(read_documents(spark, input_dir), vocabulary)
     return encoded.select(
         "doc_id",
         "n_tokens",
@@ -82,13 +90,13 @@ def token_counts(
     spark: SparkSession, input_dir: str, tokenizer_file: str = "byte_bpe_50k.json", limit: int = 1024
 ) -> DataFrame:
     """Count the bytes and tokens of every document, and mark those with more than ``limit`` tokens."""
-    counted = with_token_counts(read(spark, input_dir, "documents"), tokenizer_path(tokenizer_file), limit)
+    counted = with_token_counts(read_documents(spark, input_dir), tokenizer_path(tokenizer_file), limit)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name the licences of every document, their strictest category, and the sentences that they rest on."""
-    return with_licenses(read(spark, input_dir, "documents")).select(
+    return with_licenses(read_documents(spark, input_dir)).select(
         "doc_id",
         F.array_join("licenses", ",").alias("licenses"),
         "license_category",
