@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgebeam import cli
 from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
 from ridgebeam.llm.decontamination import drop_contaminated
-from ridgebeam.llm.inputs import QUALITY_HOLDOUT, RANK_FILE, TOXICITY_HOLDOUT, read, tokenizer_path, training_labels
+from ridgebeam.llm.inputs import (
+    QUALITY_HOLDOUT,
+    RANK_FILE,
+    TOXICITY_HOLDOUT,
+    read,
+    read_documents,
+    tokenizer_path,
+    training_labels,
+)
 from ridgebeam.llm.near_duplicates import drop_near_duplicates
 from ridgebeam.llm.quality import fit_quality_model, keep_good
 from ridgebeam.llm.toxicity import drop_toxic, fit_toxicity_model
@@ -55,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
