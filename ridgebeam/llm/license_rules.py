@@ -52,7 +52,7 @@ SPELLINGS = (
 # Naming a licence puts a work under it only in a sentence that grants, or that is the licence's title.
 GRANT = (
     r" (?:licensed|licenses this|released|distributed|available|published|provided|modify|used) (?:[a-z]+ ){0,6}under "
-    r"| subject to the terms of | governed by |^ (?:spdx license identifier|license) "
+    r"| subject to the (?:terms of|[a-z]+ \d) | governed by |^ (?:spdx license identifier|license) "
     r"|^ (?:the )?[a-z]+ (?:license (?:[a-z]+ )?|\d (?:\d+ )?[a-z]+ \d{4} .*)$"
 )
 DENIAL = r" (?:not|never|no longer|isn t) (?:[a-z]+ )?(?:licensed|released|distributed|available|published|subject) "

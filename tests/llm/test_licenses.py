@@ -54,6 +54,7 @@ CASES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
     "Licence: GPLv3+": (["GPL-3.0-or-later"], "copyleft"),
     "This Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "This file is subject to the Mozilla Public License Version 1.1.": (["MPL-1.1"], "weak_copyleft"),
     "Text is available under the Creative Commons Attribution-ShareAlike License.": (["CC-BY-SA"], "copyleft"),
     "This photograph is in the public domain.": (["Public-Domain"], "public_domain"),
     "This code is not licensed under the MIT License.": ([], "unknown"),
