@@ -1,5 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +10,23 @@ from ridgebeam.operators.joins import lookup
 from ridgebeam.sources.folders import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """Group the nodes of undirected ``(left, right)`` edges between non-null whole numbers.
 
     Returns ``node``, ``component`` (its lowest node) and ``component_size``. A node without
     neighbours takes part through an edge to itself.
 
     In each pass every node merges into the neighbour, or itself, with the lowest hash. The graph
-    shrinks by a constant factor on average, so even a long chain takes few passes.
+    shrinks by a constant factor on average, so even a long chain takes few passes. Once they have
+    left at most ``last_edges``, one task joins those up, in place of ten more passes over next to nothing.
     """
     merges = []
-    remaining = materialize(edges.toDF("left", "right").distinct())
-    while not merges or not remaining.isEmpty():
+    remaining = materialize(edges.toDF("left", "right"))
+    while not merges or remaining.count() > last_edges:
         merges.append(_merge_targets(remaining, salt=len(merges)))
         remaining = materialize(_contract(remaining, merges[-1]))
 
-    labels = merges.pop()
+    labels = _join_up(remaining)
     while merges:
         later = labels.toDF("target", "final")
         labels = lookup(merges.pop(), later, "target", "left").select(
@@ -50,3 +54,22 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
         .select(F.least("new_left", "new_right").alias("left"), F.greatest("new_left", "new_right").alias("right"))
         .distinct()
     )
+
+
+def _join_up(few_edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for left, right in zip(*batch.to_pydict().values(), strict=True):
+                parents[root(left)] = root(right)
+        nodes = list(parents)
+        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "target": pa.array(map(root, nodes), pa.int64())})
+
+    return few_edges.coalesce(1).mapInArrow(union_find, "node long, target long")

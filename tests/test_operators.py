@@ -70,7 +70,8 @@ def test_ranks_run_through_all_partitions(spark):
     assert_same_rows(top_k(table, ["team"], order, 4), [row for row in in_teams if row[-1] <= 4])
 
 
-def test_components_of_chains_stars_and_random_edges(spark):
+@pytest.mark.parametrize("last_edges", [0, 50, 100_000])
+def test_components_of_chains_stars_and_random_edges(spark, last_edges):
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(400)] + [(1500, leaf) for leaf in range(1000, 1300)] + [(9999, 9999)]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(200)]
@@ -78,7 +79,7 @@ def test_components_of_chains_stars_and_random_edges(spark):
     for left, right in edges:
         joined = members[left] | members[right]
         members |= dict.fromkeys(joined, joined)
-    found = connected_components(small_table(spark, edges * 2, "a bigint, b bigint"))
+    found = connected_components(small_table(spark, edges * 2, "a bigint, b bigint"), last_edges)
     assert_same_rows(found, [(node, min(group), len(group)) for node, group in members.items()])
 
 
