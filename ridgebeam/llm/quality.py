@@ -20,7 +20,8 @@ from ridgebeam.llm.examples import sample_examples, sigmoid
 CHUNK_BYTES = 80
 CHUNK_STRIDE = 64
 
-_PADDING = 256
+# No UTF-8 text holds this byte.
+_PADDING = b"\xff"
 _EMBEDDING = 8
 _FILTER_BYTES = 4
 _FILTERS = 32
@@ -85,7 +86,7 @@ class QualityModel(NamedTuple):
         under = np.take_along_axis(sliding_window_view(chunks, _FILTER_BYTES, axis=1), strongest.swapaxes(1, 2), axis=1)
         d_embedded = (d_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING)
         return QualityModel(
-            embedding=np.column_stack([np.bincount(under.ravel(), each, _PADDING + 1) for each in d_embedded.T]),
+            embedding=np.column_stack([np.bincount(under.ravel(), each, 256) for each in d_embedded.T]),
             filters=np.tensordot(windows, d_responses, axes=((0, 1), (0, 1))),
             filter_bias=d_pooled.sum(axis=0),
             hidden=pooled.T @ d_hidden,
@@ -125,9 +126,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 
     examples = sample_examples(docs, labels, training.max_examples)
     sample = examples.select("doc_id", "label", map_texts("text", spread_chunks, "binary").alias("chunks"))
-    table = sample.toArrow().sort_by("doc_id")
-    chunks = [np.frombuffer(each, np.uint16).reshape(-1, CHUNK_BYTES) for each in table["chunks"].to_pylist()]
-    return train(chunks, table["label"].to_numpy(), training)
+    rows = sorted(sample.collect())
+    chunks = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in rows]
+    return train(chunks, np.array([row.label for row in rows]), training)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -137,10 +138,8 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> D
 
 def chunks_of(text: str) -> np.ndarray:
     """Rows of ``CHUNK_BYTES`` that cover the text. The last ends where it does; only a short text is padded."""
-    codes = np.frombuffer(text.encode(), np.uint8).astype(np.uint16)
+    codes = np.frombuffer(text.encode().ljust(CHUNK_BYTES, _PADDING), np.uint8)
     spare = len(codes) - CHUNK_BYTES
-    if spare < 0:
-        return np.pad(codes, (0, -spare), constant_values=_PADDING)[None]
     return sliding_window_view(codes, CHUNK_BYTES)[np.arange(0, spare + CHUNK_STRIDE, CHUNK_STRIDE).clip(max=spare)]
 
 
@@ -173,7 +172,7 @@ def _initial_model(random: np.random.Generator) -> QualityModel:
         return random.standard_normal(shape, np.float32) / shape[0] ** 0.5
 
     return QualityModel(
-        embedding=random.standard_normal((_PADDING + 1, _EMBEDDING), np.float32) / 2,
+        embedding=random.standard_normal((256, _EMBEDDING), np.float32) / 2,
         filters=layer(_FILTER_BYTES * _EMBEDDING, _FILTERS),
         filter_bias=np.zeros(_FILTERS, np.float32),
         hidden=layer(_FILTERS, _HIDDEN),

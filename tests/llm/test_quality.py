@@ -33,7 +33,7 @@ def model(examples):
 @pytest.mark.parametrize("length", [0, 1, 79, 80, 81, 127])
 def test_chunks_cover_every_byte_and_overlap(length):
     chunks = chunks_of("".join(map(chr, range(length))))
-    assert set(chunks.ravel()) - {256} == set(range(length))
+    assert set(chunks.ravel()) - {0xFF} == set(range(length))
     assert all(later[0] < earlier[-4] for earlier, later in zip(chunks, chunks[1:], strict=False))
 
 
