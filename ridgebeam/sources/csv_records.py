@@ -30,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A longer record is taken for a quote that never closes, which would pull the rest of a file into one task.
 LONGEST_RECORD = 1 << 26
-_TOO_LONG = f"A CSV record is longer than {LONGEST_RECORD} characters; is a quote left open?"
 
 # A quote opens a value only at the start of a field. Anywhere else it is a plain character.
 _QUOTES = r'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
@@ -38,6 +37,8 @@ _BALANCED = re.compile(rf'(?:[^"]++|{_QUOTES})*+')
 _RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTES})*+[\r\n]')
 _RECORDS = re.compile(f"(?:{_RECORD.pattern})*+")
 
+# Either the fields of a whole record, or the text of a loose end and its place in the file.
+_PARSED = "file long, fields array<string>, end long, text string"
 _FIELDS = pa.list_(pa.string())
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _PINNING = Lock()
@@ -55,31 +56,18 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
     """
     # Files are cut at commas, which they have in common whichever way their lines end.
     scan = spark.read.text(list(paths), lineSep=",")
-    pieces = scan.select(file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+    columns = (file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+    has_next_split = F.expr("_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size")
     with _same_splits(spark):
-        changes = _state_changes(pieces.where(F.col("value").cast("string").contains('"')))
+        changes = _state_changes(scan.where(has_next_split & F.col("value").contains('"')).select(*columns))
 
         def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (file, split), texts in _texts_by_split(batches):
                 yield from _parse_split(file, split, texts, bool(np.searchsorted(changes.get(file, []), split) % 2))
 
-        parsed = materialize(pieces.mapInArrow(parse_splits, "file long, fields array<string>, end long, text string"))
+        parsed = materialize(scan.select(*columns).mapInArrow(parse_splits, _PARSED))
 
-    # An even end finishes a record, so the even ends before a loose end number its record.
-    earlier = Window.partitionBy("file").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
-    loose = parsed.where(F.isnotnull("end"))
-    numbers = loose.select("file", "end", F.length("text").alias("length"))
-    numbers = numbers.withColumn("number", F.count_if(F.col("end") % 2 == 0).over(earlier))
-    fits = F.sum("length").over(Window.partitionBy("file", "number")) <= LONGEST_RECORD
-    numbers = numbers.withColumn("number", F.when(fits, F.col("number")).otherwise(F.raise_error(_TOO_LONG)))
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("end", "text")))["text"], "").alias("text")
-    joined = loose.join(numbers, ["file", "end"]).groupBy("file", "number").agg(in_order)
-
-    @F.arrow_udf("array<string>")
-    def fields_of(texts: pa.Array) -> pa.Array:
-        return pa.array([next(_rows(text), []) for text in texts.to_pylist()], _FIELDS)
-
-    mended = materialize(joined.select("file", "number", fields_of("text").alias("fields")))
+    mended = materialize(_mend(parsed.where(F.isnotnull("end")).drop("fields")))
     later = mended.where("number > 0 AND size(fields) > 0").drop("number")
     return mended.where("number = 0").drop("number"), parsed.where(F.isnull("end")).select(later.columns).union(later)
 
@@ -146,13 +134,36 @@ def _parse_split(file: int, split: int, texts: Iterator[str], inside: bool) -> I
                 yield _batch(file, [None], 2 * split, unfinished + scanned[inside:start])
                 unfinished = ""
             yield _batch(file, list(filter(None, _rows(unfinished + scanned[start:last_end]))))
-        unfinished = scanned[last_end:] if last_end else unfinished + text
+        unfinished = _within_limit(scanned[last_end:] if last_end else unfinished + text)
         inside = not _BALANCED.fullmatch(scanned, last_end)
-        if len(unfinished) > LONGEST_RECORD:
-            raise ValueError(_TOO_LONG)
     yield _batch(file, [None], 2 * split + 1, unfinished)
 
 
+def _mend(loose_ends: DataFrame) -> DataFrame:
+    """The records that loose ends make up, with their ``number`` among those of the file."""
+    # An even end finishes a record, so the even ends before a loose end number its record.
+    earlier = Window.partitionBy("file").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = loose_ends.repartition("file").withColumn("number", F.count_if(F.col("end") % 2 == 0).over(earlier))
+
+    def join_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = (end for batch in batches for end in batch.to_pylist())
+        for (file, number), parts in groupby(ends, itemgetter("file", "number")):
+            text = ""
+            for part in parts:
+                text = _within_limit(text + part["text"])
+            fields = pa.array([next(_rows(text), [])], _FIELDS)
+            yield pa.record_batch({"file": [file], "number": [number], "fields": fields})
+
+    in_order = numbered.sortWithinPartitions("file", "end")
+    return in_order.mapInArrow(join_texts, "file long, number long, fields array<string>")
+
+
+def _within_limit(record: str) -> str:
+    if len(record) > LONGEST_RECORD:
+        raise ValueError(f"A CSV record is longer than {LONGEST_RECORD} characters; is a quote left open?")
+    return record
+
+
 def _rows(text: str) -> Iterator[list[str]]:
     csv.field_size_limit(LONGEST_RECORD)
     return csv.reader(io.StringIO(text, newline=""))
