@@ -3,13 +3,13 @@
 Characters 1-2 are the year of application, 3-5 the work code and 9-11 the supplement number.
 """
 
-import re
-from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridgebeam.config import Rules
+from ridgebeam.functions.text import any_of
 
 # The query parameters of a permit page, one for each piece of the id.
 URL_PARAMETERS = ("id1", "id2", "id3")
@@ -23,11 +23,12 @@ def normalize_permit_id(spaced: Column) -> Column:
 
 def has_adu_code(permit_id: Column, rules: Rules) -> Column:
     """Whether the id's year and work code are those of ADU construction."""
-    work_codes = [
-        *map(re.escape, rules.adu_work_codes),
-        *(f"{re.escape(code)}...{NO_SUPPLEMENT}" for code in rules.adu_work_codes_unless_supplement),
-    ]
-    return permit_id.rlike(rf"(?s)\A{_one_of(map(re.escape, rules.adu_application_years))}{_one_of(work_codes)}")
+    years = rules.adu_application_years
+    always = (permit_id.startswith(year + code) for year, code in product(years, rules.adu_work_codes))
+    unless_supplement = (
+        permit_id.startswith(year + code) for year, code in product(years, rules.adu_work_codes_unless_supplement)
+    )
+    return any_of(always) | (any_of(unless_supplement) & (permit_id.substr(9, 3) == NO_SUPPLEMENT))
 
 
 def id_pieces(permit_id: Column) -> dict[str, Column]:
@@ -56,7 +57,3 @@ def permit_id_from_url(url: Column) -> Column:
         for name in URL_PARAMETERS
     )
     return F.concat(first, F.lit("-"), second, F.lit("-"), third)
-
-
-def _one_of(patterns: Iterable[str]) -> str:
-    return f"(?:{'|'.join(patterns) or '(?!)'})"

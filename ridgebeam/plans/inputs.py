@@ -87,12 +87,19 @@ class Inputs:
         """The measured projects without outliers."""
         return projects.select_facts(self.parts, self.rules)
 
+    @cached_property
+    def adu_parts(self) -> projects.ProjectParts:
+        """The parts for ids with the codes of an ADU. All other ids are dropped at the scans."""
+        tables = self.read_all(schemas.PERMITS, schemas.FULL_DESCRIPTIONS, *_FEEDS)
+        # Each table starts with its id. The codes read the same with spaces for dashes.
+        permits, descriptions, *feeds = (rows.where(has_adu_code(rows[0], self.rules)) for rows in tables)
+        records = projects.PermitRecords(permits, descriptions, inspections.unify(*feeds))
+        return projects.reduce_records(records, self.rules)
+
     @cached_property
     def adu_facts(self) -> DataFrame:
-        """The facts that are ADUs. Ids that cannot be an ADU's are dropped before anything is aggregated."""
-        may_be_adu = has_adu_code(F.col("permit_id"), self.rules)
-        narrowed = projects.PermitRecords(*(rows.where(may_be_adu) for rows in self.records))
-        return projects.select_facts(projects.reduce_records(narrowed, self.rules), self.rules).where("is_adu")
+        """The facts that are ADUs."""
+        return projects.select_facts(self.adu_parts, self.rules).where("is_adu")
 
     @cached_property
     def parsed_profile_pages(self) -> DataFrame:

@@ -194,8 +194,8 @@ def adu_scores_after_crawl(spark: SparkSession, input_dir: str, rules: Rules = D
     parsed = inputs.parsed_permit_pages.where(may_be_adu)
 
     # The large inputs are read once for both sides, and only for ids that can be ADUs at all.
-    eligible = materialize(inputs.parts.eligible.where(may_be_adu))
-    summary = materialize(inputs.parts.summary.where(may_be_adu))
+    eligible = materialize(inputs.adu_parts.eligible)
+    summary = materialize(inputs.adu_parts.summary)
     crawled = materialize(permit_pages.current(parsed, "full_description", "inspections"))
 
     def scores(side: str, descriptions: DataFrame, inspected: DataFrame) -> DataFrame:

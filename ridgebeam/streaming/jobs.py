@@ -54,7 +54,7 @@ def stream_inspection_summary(
     stream: StreamSettings = DEFAULT_STREAM,
 ) -> DataFrame:
     """Keep the summary of both arriving inspection feeds in the table ``streamed_inspection_summary``."""
-    summary = inspections.summarize(_arriving_inspections(spark, arrivals_dir, stream), rules)
+    summary = inspections.summarize(inspections.unify(*_arriving_feeds(spark, arrivals_dir, stream)), rules)
     return upsert_rows(summary, "permit_id", OutputFolder(spark, output_dir), "streamed_inspection_summary", stream)
 
 
@@ -101,8 +101,8 @@ def stream_adu_scores(
     tagged = adu.tag_adus(eligible, read_table(spark, input_dir, schemas.FULL_DESCRIPTIONS), rules)
     adus = materialize(tagged.where("is_adu").drop("work_description"))
 
-    may_be_adu = _arriving_inspections(spark, arrivals_dir, stream).where(has_adu_code(F.col("permit_id"), rules))
-    summary = inspections.summarize(may_be_adu, rules)
+    may_be_adu = (feed.where(has_adu_code(feed[0], rules)) for feed in _arriving_feeds(spark, arrivals_dir, stream))
+    summary = inspections.summarize(inspections.unify(*may_be_adu), rules)
     summaries = KeyedTable(spark, output.path("streamed_adu_inspections"), "permit_id", summary.schema)
     score_schema = updates.scores_of(adus, summaries.read(), rules).schema
     scores = KeyedTable(spark, output.path("streamed_adu_scores"), "license_no", score_schema)
@@ -127,6 +127,6 @@ def stream_contractor_scoring(
     return append_rows(predictions, OutputFolder(spark, output_dir), "streamed_predictions", stream)
 
 
-def _arriving_inspections(spark: SparkSession, arrivals_dir: str, stream: StreamSettings) -> DataFrame:
+def _arriving_feeds(spark: SparkSession, arrivals_dir: str, stream: StreamSettings) -> list[DataFrame]:
     feeds = (schemas.INSPECTIONS, schemas.INSPECTION_REQUESTS)
-    return inspections.unify(*(stream_table(spark, arrivals_dir, feed, stream.files_per_chunk) for feed in feeds))
+    return [stream_table(spark, arrivals_dir, feed, stream.files_per_chunk) for feed in feeds]

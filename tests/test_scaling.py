@@ -74,7 +74,7 @@ def scans_feeding_aggregates(rows, stop_at: str) -> set[str]:
 
 
 def test_ids_that_cannot_be_adus_are_dropped_before_inspections_are_aggregated(spark, small_dir):
-    inputs, id_test = Inputs(spark, small_dir), r"^Filter .*RLIKE\((replace\()?permit"
+    inputs, id_test = Inputs(spark, small_dir), r"^Filter .*StartsWith\(permit"
     assert "inspections" in scans_feeding_aggregates(inputs.facts, id_test)
     assert not scans_feeding_aggregates(inputs.adu_facts, id_test)
 
