@@ -182,7 +182,7 @@ def _may_be_similar(similarity: Similarity) -> Column:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the few texts behind ``nodes`` again; storing all sets at first would take twice the corpus."""
-    wanted = materialize(nodes.select("node", "fingerprint", "first.row_key"))
-    texts = prefilter(docs.select(row_key().alias("row_key"), "text"), wanted, "row_key")
-    sets = texts.select(_shingles(similarity)).select("shingles.*").dropDuplicates(["fingerprint"])
-    return materialize(lookup(wanted, sets, "fingerprint").select("node", "size", "hashes"))
+    wanted = materialize(nodes.select("node", "first.row_key"))
+    rows = prefilter(docs.select(row_key().alias("row_key"), "text"), wanted, "row_key")
+    texts = rows.join(wanted, "row_key").select("node", "text").distinct()
+    return materialize(texts.select("node", _shingles(similarity)).select("node", "shingles.size", "shingles.hashes"))
