@@ -16,6 +16,8 @@ from ridgebeam.sources.folders import materialize
 
 # What a member costs a block apart from its set, in shingles. It bounds the number of tiny sets.
 _MEMBER_WEIGHT = 64
+# Full blocks shuffle least, but small ones keep more cores busy. A side gets so many before they start to fill.
+_SMALL_BLOCKS = 12
 
 
 def crowd_links(
@@ -31,7 +33,7 @@ def crowd_links(
 
     weight = F.col("size") + _MEMBER_WEIGHT
     sides = {"asking_blocks": F.col("asks"), "answering_blocks": ~F.col("asks")}
-    blocks = (F.ceil(F.sum(F.when(side, weight)) / block_shingles).alias(name) for name, side in sides.items())
+    blocks = (_block_count(F.sum(F.when(side, weight)), block_shingles).alias(name) for name, side in sides.items())
     meetings = seats.groupBy("meeting").agg(*blocks).dropna()
     cells = (
         lookup(seats, meetings, "meeting")
@@ -81,6 +83,11 @@ def _seats(members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _block_count(weight: Column, block_shingles: int) -> Column:
+    full_blocks = weight / block_shingles
+    return F.ceil(F.when(full_blocks < 1, full_blocks * _SMALL_BLOCKS).otherwise(full_blocks + _SMALL_BLOCKS - 1))
+
+
 def _blocks_to_join(is_own_side: Column, blocks: Column) -> Column:
     """A member lies in one block of its own side, and meets every block of the other."""
     return F.when(is_own_side, F.array(F.pmod(F.xxhash64("node"), blocks))).otherwise(F.sequence(F.lit(0), blocks - 1))
