@@ -44,8 +44,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     anchored = lookup(prefilter(index.where("doc_id IS NOT NULL"), anchors, "term"), anchors, "term")
     matches = anchored.select("doc_id", "phrase_id", start, "length", F.lit(0).alias("distance")).distinct()
 
-    matches = _intersect(materialize(matches), index, slots.where("rarity = 2"), slop)
-    return _intersect(materialize(matches), index, slots.where("rarity > 2"), slop)
+    matches = materialize(_intersect(materialize(matches), index, slots.where("rarity = 2"), slop))
+    # Few documents are left by now, so a filter on them still works at sizes that swamp finer ones.
+    return _intersect(matches, prefilter(index, matches, "doc_id"), slots.where("rarity > 2"), slop)
 
 
 def _words(text: Column | str) -> Column:
