@@ -32,7 +32,7 @@ _CERTAIN_LOG_ODDS = 8.0
 
 @dataclass(frozen=True)
 class Training:
-    """How the network is fitted. Only the first two fields decide how much reaches the driver."""
+    """How the network is fitted. The first two fields bound the sample that is collected: 12 MB."""
 
     max_examples: int = 6000
     # Spread evenly over the example. Scoring always reads all chunks.

@@ -35,7 +35,7 @@ _PRIOR_CURVE = (-5.0, 3.0)
 
 @dataclass(frozen=True)
 class Learning:
-    """How the model is fitted. ``max_examples`` and ``max_lexicon`` bound what reaches the driver."""
+    """How the model is fitted. ``max_examples`` and ``max_lexicon`` bound all that is collected."""
 
     max_examples: int = 12_000
     max_lexicon: int = 100_000
