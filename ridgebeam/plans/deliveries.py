@@ -37,11 +37,11 @@ def upsert_inspection_summary(
     ``delivery_dir``, by default the input folder; each shard number is applied once.
     """
     requests = Inputs(spark, delivery_dir or input_dir).read(schemas.INSPECTION_REQUESTS)
-    table = FeatureStore(OutputFolder(spark, output_dir), rules).summary
-    if not table.exists():
-        updates.start_summary(table, Inputs(spark, input_dir).read(schemas.INSPECTIONS), rules)
-    updates.upsert_summary(table, requests, rules)
-    return table.read()
+    store = FeatureStore(OutputFolder(spark, output_dir), rules)
+    if not store.summary.exists():
+        store.start_summary(Inputs(spark, input_dir))
+    updates.upsert_summary(store.summary, requests, rules)
+    return store.summary.read()
 
 
 def refresh_contractor_features(

@@ -26,12 +26,17 @@ class FeatureStore:
         self.summary = KeyedTable(output.spark, output.path("current_inspection_summary"), "permit_id")
         self.profiles = KeyedTable(output.spark, output.path(MERGED_PROFILES), "license_no")
 
+    def start_summary(self, inputs: Inputs) -> None:
+        """Compute the summary anew, from the public feed alone."""
+        updates.start_summary(self.summary, inputs.read(INSPECTIONS), self.rules)
+
     def start(self, inputs: Inputs, with_shards: bool = True) -> None:
-        """Compute the summary and the features anew, from all inputs or as if no permit page had been crawled."""
+        """Compute the features anew, from all inputs or as if no permit page had been crawled."""
         shards = inputs.read_all(FULL_DESCRIPTIONS, INSPECTION_REQUESTS)
         descriptions, requests = shards if with_shards else (rows.limit(0) for rows in shards)
         adus, known_profiles = find_adu_permits(inputs.eligible, descriptions, self.rules), self._known_profiles(inputs)
-        updates.start_summary(self.summary, inputs.read(INSPECTIONS), self.rules)
+        if not self.summary.exists():
+            self.start_summary(inputs)
         updates.upsert_summary(self.summary, requests, self.rules)
 
         facts = select_facts(ProjectParts(inputs.eligible, adus, self.summary.read()), self.rules)

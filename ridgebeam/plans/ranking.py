@@ -108,22 +108,25 @@ def rerank_after_crawl(
     output = OutputFolder(spark, output_dir)
     tables, store = output.path("tables"), FeatureStore(output, rules)
     run_together(spark, [partial(load, spark, export_dir, tables) for load in _LOADS])
-    registry = Inputs(spark, tables).read(LICENSE_REGISTRY)
+    loaded = Inputs(spark, tables, rules)
 
     def rank(table: DataFrame, side: str, folder: OutputFolder) -> DataFrame:
         model = forests.train(table.where(cohorts.in_training(rules)), cohorts.input_columns(rules), forest, seed)
         ranked = forests.rank(model, table.where(cohorts.in_scoring(rules)))
-        _publish(ranked, registry, folder)
+        _publish(ranked, loaded.read(LICENSE_REGISTRY), folder)
         standing = table.join(ranked.select("license_no", PREDICTION, "rank"), "license_no", "left")
         return standing.select("license_no", *(F.col(old).alias(f"{new}_{side}") for new, old in _COMPARED.items()))
 
+    def start_over() -> None:
+        store.start_summary(loaded)
+        store.start(loaded)
+
     def deliver_and_rank() -> DataFrame:
         crawl_delivery(spark, tables, output.root, pages_dir=pages_dir, append=True)
         store.add_new_shards(Inputs(spark, tables, rules))
         return rank(materialize(store.features.read()), "after", output)
 
-    validate = partial(input_validation_report, spark, tables, output.root)
-    run_together(spark, [validate, partial(store.start, Inputs(spark, tables, rules))])
+    run_together(spark, [partial(input_validation_report, spark, tables, output.root), start_over])
     rank_first = partial(rank, store.features.read(), "before", OutputFolder(spark, output.path("before")))
     before, after = run_together(spark, [rank_first, deliver_and_rank])
     side_by_side = (f"{name}_{side}" for name in _COMPARED for side in ("before", "after"))
