@@ -74,6 +74,7 @@ def convert_to_warc(
 
     Text that is no record is skipped and counted. A file that breaks off is converted up to there. A
     file appears whole or not at all, and is the same each time, so tasks and runs can be repeated.
+    Empty and very large payloads are copied like any other, and an empty folder gives no rows.
     """
     files, target = _list_files(spark, arc_folder, "arc"), make_folder(spark, warc_folder)
     records = _read_records(files, _arc_rows, _RECORD).where("record_type = 'response' AND NOT is_truncated")

@@ -74,7 +74,11 @@ class ByteBpe:
 
 
 def with_token_ids(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` of ``text`` to every row, replacing columns of those names."""
+    """Add ``token_ids`` and ``n_tokens`` of ``text`` to every row, replacing columns of those names.
+
+    Each text is encoded by itself and to its end; of merges that tie, the leftmost comes first. A null
+    or empty text has no tokens, repeated rows stay, and no rows give no rows.
+    """
     encoded = docs.withColumn("token_ids", vocabulary.encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

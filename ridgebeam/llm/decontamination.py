@@ -34,7 +34,8 @@ def contamination_report(
 
     Null texts have no words, on either side. An item without an id hits, but is not listed; repeated
     items count once. Rows that share an id are one document, laid over each other, and all get its
-    result. A row with a null id cannot be looked up, and has no words.
+    result. A row with a null id cannot be looked up, and has no words. Long texts are indexed to their
+    end, and other columns are not read. No documents give no rows; no items leave all documents clean.
     """
     index = materialize(postings_of(docs)) if index is None else index
     windows, items = _windows(benchmark, overlap.window_words)

@@ -39,6 +39,8 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     - ``licenses``: those that the rules find, each once, in the order of the text;
     - ``license_category``: the most restrictive of their categories; without a licence, "unknown" if
       there are legal sentences and "none" if not, as for a null or empty text.
+
+    Where two rules fit the same sentences, the earlier wins. Repeated rows stay, and no rows give no rows.
     """
     strictness = {rule.license: CATEGORIES.index(rule.category) for rule in rules}
     strictness_of = F.map_from_arrays(F.lit(list(strictness)), F.lit(list(strictness.values())))

@@ -58,7 +58,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words end at ASCII white space, and A-Z count as a-z. A text with fewer words than a shingle is
     one shingle. A null or blank text has none and is a group by itself. Repeated rows get the same
-    result. Null ids sort last, and ``row_key`` decides between different texts under one id.
+    result. Null ids sort last, and ``row_key`` decides between different texts under one id. Every
+    shingle of even the longest text counts, a pair right on the threshold is linked, and no rows give no rows.
     """
     sketched = docs.select("doc_id", row_key().alias("row_key"), _shingles(similarity, similarity.sketch_size))
     rows = materialize(sketched.select("doc_id", "row_key", "shingles.*"))

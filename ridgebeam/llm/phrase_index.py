@@ -37,6 +37,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     Each term may stand up to ``slop`` words from where the rarest one puts it. Returns ``doc_id``,
     ``phrase_id``, ``start``, ``length`` and ``distance``, the most that any term is out of place:
     0 for an exact match. A phrase without terms matches nothing, nor does a null ``doc_id``.
+    Of equally rare terms the first counts as the rarest.
     """
     slots = _slots(index, phrases)
     anchors = slots.where("rarity = 1")

@@ -132,7 +132,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows whose ``text`` scores at least ``threshold``, unchanged. Each row is judged by itself."""
+    """The rows whose ``text`` scores at least ``threshold``, unchanged and with any extra columns.
+
+    Each row is judged by its own text, however long, so repeated rows fare alike and the id may be null.
+    A null text counts as empty. No rows give no rows.
+    """
     return docs.where(model.score(F.col("text")) >= threshold)
 
 

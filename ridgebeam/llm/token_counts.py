@@ -25,7 +25,8 @@ _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]+
 def with_token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of ``text``, replacing columns of those names.
 
-    Every row is counted by itself, repeated ones too. A null text counts as empty: no bytes, no tokens.
+    Every text is counted by itself and to its end, repeated ones too. A null text counts as empty: no
+    bytes, no tokens. Exactly ``limit`` tokens are not over it. No rows give no rows.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = docs.withColumns({"n_bytes": n_bytes, "n_tokens": token_count("text", tokenizer_file)})

@@ -23,6 +23,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
     Left out are rows with a null id or vector, with a null or non-finite component, or so long that a
     score might not fit in 64 bits. Of rows that share an id, the smallest vector stands for all.
+    Other columns are not read.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
@@ -43,7 +44,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5, queries_per_task: i
     """For each of the quantised ``queries``, the ``k`` indexed rows of other ids with the highest inner product.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id, and a
-    short vector counts as padded with zeros. Every group of queries meets every block in a task of its own.
+    short vector counts as padded with zeros. With fewer than ``k`` other rows a query gets all there are,
+    and an empty side gives no hits. Every group of queries meets every block in a task of its own.
     """
     last_block, n_groups = index.agg(F.max("block")).first()[0] or 0, max(1, ceil(queries.count() / queries_per_task))
     blocks = index.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1))))

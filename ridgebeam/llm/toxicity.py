@@ -63,7 +63,10 @@ class Segment(NamedTuple):
 
 
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
-    """All maximal-scoring segments, in order: the best one, then the best to its left and right, and so on."""
+    """All maximal-scoring segments, in order: the best one, then the best to its left and right, and so on.
+
+    Of segments that tie, one within the other, the shorter is taken.
+    """
     totals = np.concatenate([[0], np.cumsum(scores)])
     segments: list[Segment] = []
     # For each segment, the nearest earlier one that starts lower. Following these keeps the scan linear.
@@ -162,7 +165,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows whose ``text`` scores under ``threshold``, unchanged. Each row is judged by itself."""
+    """The rows whose ``text`` scores under ``threshold``, unchanged and with any extra columns.
+
+    Each row is judged by its own text, however long, so repeated rows fare alike and the id may be null.
+    Null and empty texts stay. No rows give no rows.
+    """
     return docs.where(model.assess("text")["score"] < threshold)
 
 

@@ -109,7 +109,7 @@ def judge_urls(
     The longest fitting ``rule`` decides, and of two as long the one that blocks. Without one, the URL
     is blocked if ``bad_rate_bound``, which the host's ``bad_rate`` exceeds with the given confidence,
     is over ``max_bad_rate``. A null or malformed URL has an empty ``host`` and ``path``, and is judged
-    as an unknown host.
+    as an unknown host. A URL may be of any length, repeated rows stay, and no rows give no rows.
     """
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")}).drop("bad_rate", "bad_rate_bound")
     hosts = _with_ancestry(located.select("host").distinct(), reputation.long_suffixes)
