@@ -14,16 +14,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ridgebeam.llm.batches import SLICE_BYTES, balanced_slices, cut_after_words, list_array, map_texts
-
-# The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space. What is a letter
-# follows the Unicode version of the regex module, which may know a few more than another program does.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from ridgebeam.llm.pre_tokens import splitter
 
 # Bytes become the letters U+0100 to U+01FF, none of which means anything to SentencePiece.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -89,10 +85,11 @@ class _Codec(dict):
     def __init__(self, model_proto: bytes):
         super().__init__()
         self._model_proto = model_proto
+        self._splitter = splitter()
         self._remembered_bytes = 0
 
     def encode(self, texts: list[str]) -> pa.Array:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = self._splitter.split
         packed = (
             b"".join(b"".join(map(self.__getitem__, split(part))) for part in cut_after_words(text, _PART_LENGTH))
             for text in texts

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +20,7 @@ from ridgebeam.llm.batches import WHITE_SPACE, balanced_slices, cut_after_words,
 _BATCH_BYTES = 1 << 16
 _REMEMBERED_CHARACTERS = 1 << 22
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
+_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -42,7 +43,8 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
     path = Path(tokenizer_file)
     if path.suffix == ".model":
         model = SentencePieceProcessor(model_proto=path.read_bytes())
-        counter = _TextCounter(lambda batch: model.encode(batch, num_threads=1))
+        kind = _PartCounter if _restarts_at_spaces(model) else _TextCounter
+        counter = kind(lambda batch: model.encode(batch, num_threads=1))
     elif path.suffix == ".json":
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
@@ -72,6 +74,21 @@ def _restarts_after_words(settings: dict) -> bool:
     )
 
 
+def _restarts_at_spaces(model: SentencePieceProcessor) -> bool:
+    """Whether the model puts a space before every text, and has no piece that reaches from a word over a space."""
+    pieces = model.id_to_piece(list(range(len(model))))
+    return model.normalize("1 2") == "▁1▁2" and "▁" in pieces and not any("▁" in piece.lstrip("▁") for piece in pieces)
+
+
+def _cut_at_spaces(text: str, length: int) -> Iterator[str]:
+    """The text in parts of about ``length`` characters. Each cut takes out a lone space between two words."""
+    start = 0
+    while space := _LONE_SPACE.search(text, start + length):
+        yield text[start : space.start()]
+        start = space.end()
+    yield text[start:]
+
+
 class _TextCounter:
     """Encodes texts whole, for tokenizers in which no boundary is known to be safe."""
 
@@ -86,6 +103,16 @@ class _TextCounter:
         return [len(tokens) for batch in batches for tokens in self._encode(texts[batch])]
 
 
+class _PartCounter(_TextCounter):
+    """Cuts long texts at spaces, which the model puts back before each part."""
+
+    def __call__(self, texts: list[str]) -> pa.Array:
+        parts = [(row, part) for row, text in enumerate(texts) for part in _cut_at_spaces(text, _BATCH_BYTES)]
+        counts = np.zeros(len(texts), np.int64)
+        np.add.at(counts, [row for row, _ in parts], self._lengths([part for _, part in parts]))
+        return pa.array(counts)
+
+
 class _WordCounter(_TextCounter):
     """Cuts texts after every word, and encodes only the pieces that the task has not met lately."""
 

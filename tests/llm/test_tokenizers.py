@@ -10,9 +10,10 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ridgebeam.llm import jobs
-from ridgebeam.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, with_token_ids
+from ridgebeam.llm import jobs, token_counts
+from ridgebeam.llm.byte_bpe import ByteBpe, with_token_ids
 from ridgebeam.llm.inputs import RANK_FILE, tokenizer_path
+from ridgebeam.llm.pre_tokens import SPLIT_PATTERN
 from ridgebeam.llm.token_counts import token_count, with_token_counts
 from ridgebeam.sources.schemas import InputError
 from ridgebeam.sources.tables import small_table
@@ -48,6 +49,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
 
 
+def test_every_character_is_a_letter_digit_sign_or_space_as_it_is_for_tiktoken(spark):
+    # A character's first byte merges with the probe before it only if the two are in one pre-token.
+    tokens = [*BYTES, *(bytes([probe, byte]) for probe in b"a1!" for byte in range(256))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("probes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    blocks = [*range(0, 0xD800, 256), *range(0xE000, 0x40000, 256), 0xE0000, 0x10FF00]
+    texts = ["".join("a{0}1{0}!{0}".format(chr(code)) for code in range(first, first + 256)) for first in blocks]
+    encoded = with_token_ids(documents(spark, texts), ByteBpe(tokens)).toArrow().to_pylist()
+    assert len(encoded) == len(texts)
+    assert [row["doc_id"] for row in encoded if row["token_ids"] != library.encode_ordinary(row["text"])] == []
+
+
 def test_a_pre_token_in_the_vocabulary_is_one_token_even_if_no_merges_lead_to_it(spark):
     vocabulary = ByteBpe([*BYTES, b"aa", b"xyz"])
     encoded = with_token_ids(documents(spark, ["xyz", "xyzx", "aaa"]), vocabulary)
@@ -74,6 +87,16 @@ def test_counts_are_those_of_the_library(spark, name):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), count(text), count(text) > 40)
 
 
+def test_a_sentencepiece_model_gives_the_same_ids_wherever_a_text_may_be_cut():
+    model = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    assert token_counts._restarts_at_spaces(model)
+    assert not token_counts._restarts_at_spaces(SentencePieceProcessor(model_proto=ByteBpe(BYTES).model_proto))
+    assert list(token_counts._cut_at_spaces("a b  c, d e ", 1)) == ["a", "b  c, d", "e "]
+    for text in filter(None, TEXTS):
+        parts = model.encode(list(token_counts._cut_at_spaces(text, 1)), num_threads=1)
+        assert [token for part in parts for token in part] == model.encode(text)
+
+
 def test_truncation_and_padding_in_the_file_are_ignored(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.enable_truncation(2)
