@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.llm.keys import row_key, without_rows
-from ridgebeam.llm.phrase_index import find_phrases, postings_of, terms_of
+from ridgebeam.llm.phrase_index import build_index, find_phrases, indexed_documents, terms_of
 from ridgebeam.operators.joins import lookup
 from ridgebeam.sources.folders import materialize
 
@@ -33,31 +33,28 @@ def contamination_report(
     place) and ``contaminated``. Pass the stored ``index`` of ``docs`` to use it for several benchmarks.
 
     Null texts have no words, on either side. An item without an id hits, but is not listed; repeated
-    items count once. Rows that share an id are one document, laid over each other, and all get its
-    result. A row with a null id cannot be looked up, and has no words. Long texts are indexed to their
-    end, and other columns are not read. No documents give no rows; no items leave all documents clean.
+    items count once. Each row is judged by its own text, even if its id is null or repeats. Long texts
+    are indexed to their end, and other columns are not read. No documents give no rows; no items leave
+    all documents clean.
     """
-    index = materialize(postings_of(docs)) if index is None else index
+    index = build_index(docs) if index is None else index
     windows, items = _windows(benchmark, overlap.window_words)
     matches = materialize(find_phrases(index, windows, overlap.slop))
 
     positions = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")
-    covered = matches.where("distance = 0").select("doc_id", positions)
-    hits = covered.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
-    quoted = lookup(matches.select("doc_id", "phrase_id", "distance").distinct(), items, "phrase_id")
-    sources = quoted.groupBy("doc_id").agg(
+    covered = matches.where("distance = 0").select("doc_no", positions)
+    hits = covered.groupBy("doc_no").agg(F.count_distinct("position").alias("n_hit"))
+    quoted = lookup(matches.select("doc_no", "phrase_id", "distance").distinct(), items, "phrase_id")
+    sources = quoted.groupBy("doc_no").agg(
         F.sort_array(F.collect_set(F.when(F.col("distance") == 0, F.col("item_id")))).alias("exact"),
         F.sort_array(F.collect_set("item_id")).alias("exact_or_near"),
     )
-    lengths = index.groupBy("doc_id").agg((F.max("position") + 1).cast("long").alias("n_words"))
 
-    report = docs.select("doc_id")
-    for per_document in (lengths, hits, sources):
-        report = report.join(per_document, "doc_id", "left")
-    n_words, n_hit = F.coalesce("n_words", F.lit(0)), F.coalesce("n_hit", F.lit(0))
+    report = indexed_documents(index).join(hits, "doc_no", "left").join(sources, "doc_no", "left")
+    n_words, n_hit = F.col("n_words"), F.coalesce("n_hit", F.lit(0))
     return report.select(
         "doc_id",
-        n_words.alias("n_words"),
+        n_words,
         n_hit.alias("n_hit"),
         F.coalesce("exact", F.array()).alias("item_ids"),
         F.coalesce(F.array_except("exact_or_near", "exact"), F.array()).alias("near_item_ids"),

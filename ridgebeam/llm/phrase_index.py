@@ -13,7 +13,7 @@ from ridgebeam.sources.folders import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_MATCH = ("doc_id", "phrase_id", "start", "length")
+_MATCH = ("doc_no", "phrase_id", "start", "length")
 
 
 def terms_of(text: Column | str) -> Column:
@@ -21,10 +21,23 @@ def terms_of(text: Column | str) -> Column:
     return F.transform(_words(text), _term)
 
 
-def postings_of(docs: DataFrame) -> DataFrame:
-    """The index of ``docs``: ``term``, ``doc_id`` and ``position`` (from 0) of every word. Null texts have none."""
-    words = docs.select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
-    return words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
+def build_index(docs: DataFrame) -> DataFrame:
+    """The stored index of ``docs``: ``term``, ``doc_no`` and ``position`` (from 0) of every word.
+
+    Every row gets a ``doc_no`` of its own, so ids may be null or repeat. Its first posting describes
+    it in ``document``; a text without words, such as a null one, has one posting without a term for that.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_no"), "doc_id", _words("text").alias("words"))
+    document = F.struct("doc_id", F.coalesce(F.array_size("words"), F.lit(0)).cast("long").alias("n_words"))
+    described = numbered.select("doc_no", document.alias("document"), "words")
+    words = described.select("doc_no", "document", F.posexplode_outer("words").alias("position", "word"))
+    once = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("document")).alias("document")
+    return materialize(words.select(_term(F.col("word")).alias("term"), "doc_no", "position", once))
+
+
+def indexed_documents(index: DataFrame) -> DataFrame:
+    """``doc_no``, ``doc_id`` and ``n_words`` of every row that the index was built from."""
+    return index.where("document.n_words IS NOT NULL").select("doc_no", "document.*")
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -34,20 +47,20 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     ``start``. They are intersected with the lists of the next rarest term, and what is left with
     those of all others, so that the long lists of common terms are barely touched.
 
-    Each term may stand up to ``slop`` words from where the rarest one puts it. Returns ``doc_id``,
+    Each term may stand up to ``slop`` words from where the rarest one puts it. Returns ``doc_no``,
     ``phrase_id``, ``start``, ``length`` and ``distance``, the most that any term is out of place:
-    0 for an exact match. A phrase without terms matches nothing, nor does a null ``doc_id``.
-    Of equally rare terms the first counts as the rarest.
+    0 for an exact match. :func:`indexed_documents` has the id behind each number. A phrase without
+    terms matches nothing. Of equally rare terms the first counts as the rarest.
     """
     slots = _slots(index, phrases)
     anchors = slots.where("rarity = 1")
     start = (F.col("position") - F.col("offset")).alias("start")
-    anchored = lookup(prefilter(index.where("doc_id IS NOT NULL"), anchors, "term"), anchors, "term")
-    matches = anchored.select("doc_id", "phrase_id", start, "length", F.lit(0).alias("distance")).distinct()
+    anchored = lookup(prefilter(index, anchors, "term"), anchors, "term")
+    matches = anchored.select("doc_no", "phrase_id", start, "length", F.lit(0).alias("distance")).distinct()
 
     matches = materialize(_intersect(materialize(matches), index, slots.where("rarity = 2"), slop))
     # Few documents are left by now, so a filter on them still works at sizes that swamp finer ones.
-    return _intersect(matches, prefilter(index, matches, "doc_id"), slots.where("rarity > 2"), slop)
+    return _intersect(matches, prefilter(index, matches, "doc_no"), slots.where("rarity > 2"), slop)
 
 
 def _words(text: Column | str) -> Column:
@@ -74,9 +87,9 @@ def _intersect(matches: DataFrame, index: DataFrame, slots: DataFrame, slop: int
     asked = lookup(matches, slots.select("phrase_id", "offset", "term"), "phrase_id", "left")
     probes = asked.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
     probes = probes.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    postings = prefilter(prefilter(index, slots, "term"), asked, "doc_id", "term").withColumn("found", F.lit(True))
+    postings = prefilter(prefilter(index, slots, "term"), asked, "doc_no", "term").withColumn("found", F.lit(True))
 
-    answered = probes.join(postings, ["doc_id", "position", "term"], "left")
+    answered = probes.join(postings, ["doc_no", "position", "term"], "left")
     out_of_place = F.min(F.when(F.col("found") | F.isnull("term"), F.abs("shift"))).alias("out_of_place")
     by_slot = answered.groupBy(*_MATCH, "distance", "offset").agg(out_of_place)
     judged = by_slot.groupBy(*_MATCH).agg(

@@ -7,8 +7,7 @@ import pytest
 from ridgebeam.llm import jobs
 from ridgebeam.llm.decontamination import contamination_report, drop_contaminated
 from ridgebeam.llm.jobs_sql import BENCHMARK_CONTAMINATION_SQL
-from ridgebeam.llm.phrase_index import find_phrases, postings_of
-from ridgebeam.sources.folders import materialize
+from ridgebeam.llm.phrase_index import build_index, find_phrases, indexed_documents
 from ridgebeam.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_rows, table, with_extras, write_corpus
 from tests.support import assert_same_rows, final_plan
@@ -35,10 +34,10 @@ def test_phrases_are_found_wherever_a_scan_finds_them(spark, slop):
                 )
                 expected += [(doc_id, phrase_id, start, len(phrase), distance)] * (distance <= slop)
 
-    index = materialize(postings_of(documents(spark, [" ".join(text) for text in texts])))
+    index = build_index(documents(spark, [" ".join(text) for text in texts]))
     wanted = small_table(spark, list(enumerate(phrases)), "phrase_id long, terms array<string>")
-    found = find_phrases(index, wanted, slop)
-    assert_same_rows(found, expected)
+    found = find_phrases(index, wanted, slop).join(indexed_documents(index), "doc_no")
+    assert_same_rows(found.select("doc_id", "phrase_id", "start", "length", "distance"), expected)
     assert "Python" not in final_plan(found)
 
 
@@ -61,7 +60,15 @@ def test_a_quote_with_a_word_put_in_is_near_but_clean_and_odd_ids_get_a_row(spar
     rows = [(1, QUESTION.replace("first", "over first")), (2, QUESTION), (2, QUESTION), (None, QUESTION)]
     report = contamination_report(table(spark, "documents", rows), table(spark, "benchmark", [(7, QUESTION)]))
     quoting = (2, 15, 15, [7], [], True)
-    assert_same_rows(report, [(1, 16, 0, [], [7], False), quoting, quoting, (None, 0, 0, [], [], False)])
+    assert_same_rows(report, [(1, 16, 0, [], [7], False), quoting, quoting, (None, *quoting[1:])])
+
+
+def test_texts_under_one_id_are_not_laid_over_each_other_and_a_stored_index_needs_no_texts(spark):
+    words = QUESTION.split()
+    halves = [" ".join(words[:8]), " ".join(["other"] * 8 + words[8:])]
+    docs = with_extras(table(spark, "documents", [(1, text) for text in (*halves, None)]), "doc_no", "document", "words")
+    report = contamination_report(docs.limit(0), table(spark, "benchmark", [(7, QUESTION)]), index=build_index(docs))
+    assert_same_rows(report, [(1, n_words, 0, [], [], False) for n_words in (8, 15, 0)])
 
 
 def test_the_filter_judges_each_row_by_its_own_text(spark):
