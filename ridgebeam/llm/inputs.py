@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.llm.examples import Holdout
-from ridgebeam.sources.folders import exists
+from ridgebeam.sources.folders import exists, hadoop_path
 from ridgebeam.sources.schemas import InputError, require_columns
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -21,6 +21,9 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
 }
 
+# Spark's default size of a split.
+_SPLIT_BYTES = 1 << 27
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All columns of ``<table>.parquet``, after a check that those which the jobs need are there."""
@@ -35,7 +38,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents. Working on a text outweighs reading it, so a few small files are spread over the cores."""
     docs, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    is_small = docs.rdd.getNumPartitions() <= cores and 2 * len(docs.inputFiles()) <= cores
+    file_system, location = hadoop_path(spark, f"{folder}/documents.parquet")
+    has_few_files = 2 * len(docs.inputFiles()) <= cores
+    is_small = has_few_files and file_system.getContentSummary(location).getLength() <= cores * _SPLIT_BYTES
     return docs.repartition(cores, "doc_id") if is_small else docs
 
 
