@@ -11,7 +11,9 @@ from ridgebeam.llm.keys import prefilter
 from ridgebeam.operators.joins import lookup
 from ridgebeam.sources.folders import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks single characters of a class up in a table, which is much faster than its tests of ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MATCH = ("doc_no", "phrase_id", "start", "length")
 
