@@ -60,6 +60,13 @@ def test_a_hot_permit_id_is_split_over_tasks(spark, tmp_path, job):
         assert "skew=true" in final_plan(job(spark, str(tmp_path)))
 
 
+def test_the_feeds_are_not_sorted_to_find_the_crawled_permits(spark, small_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(permits.inspection_feed_overlap(spark, small_dir))
+    assert re.search("ShuffledHashJoin.*LeftSemi, BuildRight", plan)
+    assert "Sort" not in plan
+
+
 def scans_feeding_aggregates(rows, stop_at: str) -> set[str]:
     """The tables from which rows reach an aggregate without passing an operator that matches ``stop_at``."""
 
