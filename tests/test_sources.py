@@ -175,3 +175,10 @@ def test_a_cluster_must_name_a_shared_folder():
     assert folders.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/x"})) == "/x"
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_scratch_copy_of_parsed_records_is_packed_tightly(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f"{at},row {at}\n" for at in range(100)))
+    _, records = csv_records.read_records(spark, [str(tmp_path / "rows.csv")])
+    assert sorted(row.fields for row in records.collect()) == sorted([str(at), f"row {at}"] for at in range(100))
+    assert any(name.endswith(".zstd.parquet") for name in records.inputFiles())
