@@ -66,3 +66,15 @@ def test_a_spread_forest_learns_what_one_in_a_single_task_does(spark, cohort):
     assert spread == pytest.approx(single, rel=0.05)
     spread, single = (dict(forests.importances(spark, model).drop("position").collect()) for model in models)
     assert spread == pytest.approx(single, abs=0.01)
+
+
+def test_a_grid_grows_in_the_jobs_of_its_deepest_forest_and_each_trial_as_it_would_alone(spark, cohort):
+    splits = draw_splits(cohort, "license_no", HoldoutSettings(splits=2))
+    grid = [Trial(INPUTS, replace(SPREAD, num_trees=3, max_depth=depth)) for depth in (1, 3, 5, 11)]
+    with work_done(spark) as work:
+        together = evaluation.fit_holdouts(cohort, splits, grid, 1, 4).predictions
+    assert work["jobs"] < 40
+    alone = evaluation.fit_holdouts(cohort, splits, grid[1:2], 1, 4).predictions
+    assert sorted(together.where("trial = 2").drop("trial").collect()) == sorted(alone.drop("trial").collect())
+    errors = together.where("NOT is_test").groupBy("trial").agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL))))
+    assert [trial for trial, _ in sorted(errors.collect(), key=lambda row: row[1])] == [4, 3, 2, 1]
