@@ -78,3 +78,17 @@ def test_a_grid_grows_in_the_jobs_of_its_deepest_forest_and_each_trial_as_it_wou
     assert sorted(together.where("trial = 2").drop("trial").collect()) == sorted(alone.drop("trial").collect())
     errors = together.where("NOT is_test").groupBy("trial").agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL))))
     assert [trial for trial, _ in sorted(errors.collect(), key=lambda row: row[1])] == [4, 3, 2, 1]
+
+
+def test_a_deep_forest_shuffles_little_and_is_saved_with_its_settings(spark, cohort, tmp_path):
+    with work_done(spark) as work:
+        model = forests.train(cohort, INPUTS, replace(SPREAD, num_trees=4, max_depth=9, min_leaf_rows=3))
+    assert work["shuffled"] < 1_000_000
+    forests.save(model, str(tmp_path / "model"))
+    loaded = forests.load(spark, str(tmp_path / "model"))
+    forest = loaded.stages[1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (4, 9, 3)
+    assert [tree.depth for tree in forest.trees] == [9] * 4
+    assert forests.predict(loaded, cohort).collect() == forests.predict(model, cohort).collect()
+    nodes = spark.read.parquet(*map(str, tmp_path.glob("model/stages/1_*/data")))
+    assert nodes.agg(F.min("nodeData.rawCount")).first()[0] == 3
