@@ -92,3 +92,16 @@ def test_a_deep_forest_shuffles_little_and_is_saved_with_its_settings(spark, coh
     assert forests.predict(loaded, cohort).collect() == forests.predict(model, cohort).collect()
     nodes = spark.read.parquet(*map(str, tmp_path.glob("model/stages/1_*/data")))
     assert nodes.agg(F.min("nodeData.rawCount")).first()[0] == 3
+
+
+def test_input_sets_shuffle_little_and_see_neither_other_inputs_nor_held_out_labels(spark, cohort):
+    splits = draw_splits(cohort, "license_no", HoldoutSettings(splits=1))
+    input_sets = [Trial(names, SPREAD) for names in (INPUTS, ["step"], ["constant"])]
+    with work_done(spark) as work:
+        honest = evaluation.fit_holdouts(cohort, splits, input_sets, 1, 4).predictions
+    assert work["shuffled"] < 1_000_000
+    distinct = dict(honest.groupBy("trial").agg(F.count_distinct("prediction")).collect())
+    assert distinct[1] > 8 and (distinct[2], distinct[3]) == (3, 1)
+    spoiled = cohort.withColumn(LABEL, F.when(splits.is_test(0), 999.0).otherwise(F.col(LABEL))).repartition(3)
+    other = evaluation.fit_holdouts(spoiled, splits, input_sets, 1, 4).predictions
+    assert sorted(other.drop(LABEL).collect()) == sorted(honest.drop(LABEL).collect())
