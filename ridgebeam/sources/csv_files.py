Scan the CSV files once in load_inspection_files

Symptom: load_inspection_files scanned every CSV file twice, once only to find the quotes, and looked up the headers twice.
Evidence: Loading 7.8 million inspections read 84,783,739 rows and took 111 CPU seconds, with 6 Python steps and 8 broadcasts in its plans.
Fix: A task guesses whether its split starts inside quotes and follows the quotes while it parses; a wrong guess is always found and that split parsed again. Headers are looked up once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1812 -> 1592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 7.21 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8828 -> 6931 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 70.92 -> 43.35 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1962 -> 1499 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 7.10 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,8 @@ or a folder of part files.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.functions.dates import parse_date
@@ -38,18 +39,18 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table, pass_through:
         raise InputError(f"{folder} holds no {expected}")
     headers, records = read_records(spark, paths)
     listing = spark.read.format("binaryFile").load(paths).select(file_key(), "path")
-    files = headers.join(listing, "file")
+    alike = F.collect_list(F.struct("file", _shard_number(table)))
+    layouts = sorted(headers.join(listing, "file").groupBy("fields").agg(F.min("path"), alike).collect())
 
     fields = [*table.fields, ROW_NO] if table.shard_prefix else list(table.fields)
     required = [field.header for field in (fields[:1] if pass_through else fields)]
-    for header, path in sorted(files.groupBy("fields").agg(F.min("path")).collect()):
+    for header, path, _ in layouts:
         require_columns(header, required, path)
         if pass_through:
             known = {"", *table.schema.names, *(field.header for field in fields)}
             fields += [Field(name, TEXT) for name in dict.fromkeys(header) if name not in known]
 
-    positions = F.array(*(F.array_position("fields", field.header).cast("int") - 1 for field in fields))
-    one_row_per_file = files.select("file", positions.alias("positions"), _shard_number(table).alias(SHARD.name))
+    one_row_per_file = _column_positions(spark, layouts, fields)
     texts = (F.get("fields", F.col("positions")[at]) for at in range(len(fields)))
     columns = [_typed(text, field).alias(field.name) for text, field in zip(texts, fields, strict=True)]
     if table.shard_prefix:
@@ -67,6 +68,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _column_positions(spark: SparkSession, layouts: list[Row], fields: list[Field]) -> DataFrame:
+    """Per file, its shard and the ``positions`` of the fields in its header: the first of equal names, or -1."""
+    rows = []
+    for header, _, files in layouts:
+        positions = [header.index(field.header) if field.header in header else -1 for field in fields]
+        rows += [{"file": file, "positions": positions, SHARD.name: shard} for file, shard in files]
+    schema = pa.schema({"file": "int64", "positions": pa.list_(pa.int32()), SHARD.name: "int64"})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def _name_pattern(table: Table) -> str:
     stem = f"{table.shard_prefix}([0-9]+)" if table.shard_prefix else f"{table.name}()"
     return rf"{stem}\.csv(?:\.gz|\.bz2)?"

@@ -1,18 +1,20 @@
 """Records of CSV files whose quoted values may span lines, read by many tasks.
 
 Spark reads such a file in one task, since a task that starts in the middle cannot tell whether it is
-inside quotes. A first pass settles that: it finds how each split ends if it starts inside quotes and
-if it does not. Then each task hands its whole records to Python's ``csv.reader``, and only the two
-loose ends of its split are shuffled. Every file takes this one path, whatever its size.
+inside quotes. Here a task guesses that, hands its whole records to Python's ``csv.reader``, and notes
+how its split ends if it starts inside quotes and if it does not. The notes settle how every split truly
+starts, and one that was guessed wrong is parsed again. Only the two loose ends of a split are shuffled.
+Every file takes this one path, whatever its size.
 """
 
 import csv
 import io
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from threading import Lock
 
@@ -20,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridgebeam.sources.folders import materialize
 
@@ -30,20 +33,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A longer record is taken for a quote that never closes, which would pull the rest of a file into one task.
 LONGEST_RECORD = 1 << 26
+# A wrong guess can make the rest of a split look like one record, so a guess is given up much sooner.
+_LONGEST_GUESSED_RECORD = 1 << 20
 
 # A quote opens a value only at the start of a field. Anywhere else it is a plain character.
 _QUOTES = r'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
 _BALANCED = re.compile(rf'(?:[^"]++|{_QUOTES})*+')
 _RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTES})*+[\r\n]')
 _RECORDS = re.compile(f"(?:{_RECORD.pattern})*+")
+# A text most likely starts inside quotes if its first single quote ends a field and does not start one.
+_FIRST_QUOTE_CLOSES = re.compile(r'(?:[^"]++|"")*+(?<![,\r\n])"(?![^,\r\n])')
 
-# Either the fields of a whole record, or the text of a loose end and its place in the file.
-_PARSED = "file long, fields array<string>, end long, text string"
 _FIELDS = pa.list_(pa.string())
+# The start that was guessed for a split, null if given up, and whether it ends inside quotes from either start.
+_NOTE = {"guess": "bool", "from_outside": "bool", "from_inside": "bool"}
+# The fields of a whole record, or the text of a loose end and its place in the file, or the note on a split.
+_PARSED = pa.schema({"file": "int64", "split": "int64", "fields": _FIELDS, "end": "int64", "text": "string"} | _NOTE)
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _PINNING = Lock()
 
 
+class RecordTooLong(ValueError):
+    """A record outgrew what a task may hold."""
+
+
 def file_key() -> Column:
     """The number that stands for a scanned file in the column ``file``."""
     return F.xxhash64("_metadata.file_path").alias("file")
@@ -55,22 +68,43 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
     Records may end in LF, CRLF or CR, and line breaks inside quotes are kept as they are.
     """
     # Files are cut at commas, which they have in common whichever way their lines end.
-    scan = spark.read.text(list(paths), lineSep=",")
-    columns = (file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
-    has_next_split = F.expr("_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size")
+    parsed = _parse_files(spark.read.text(list(paths), lineSep=","))
+    mended = materialize(_mend(parsed.where(F.isnotnull("end")).select("file", "end", "text")))
+    later = mended.where("number > 0 AND size(fields) > 0").drop("number")
+    whole = parsed.where(F.isnotnull("fields")).select(later.columns)
+    return mended.where("number = 0").drop("number"), whole.union(later)
+
+
+def _parse_files(scan: DataFrame) -> DataFrame:
+    """The whole records and loose ends of every split. The text is scanned again only after a wrong guess."""
+    spark = scan.sparkSession
+    pieces = scan.select(file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
     with _same_splits(spark):
-        changes = _state_changes(scan.where(has_next_split & F.col("value").contains('"')).select(*columns))
+        parsed = _store_splits(pieces, _parse_on_a_guess)
+        notes = parsed.where(F.isnotnull("from_outside")).select("file", "split", *_NOTE).collect()
+        changes = _state_changes(notes)
 
-        def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (file, split), texts in _texts_by_split(batches):
-                yield from _parse_split(file, split, texts, bool(np.searchsorted(changes.get(file, []), split) % 2))
+        def starts_inside(file: int, split: int) -> bool:
+            return bool(bisect_left(changes.get(file, []), split) % 2)
 
-        # This is a copy of all the text, which the default codec leaves much larger.
-        parsed = materialize(scan.select(*columns).mapInArrow(parse_splits, _PARSED), compression="zstd")
+        def parse_again(file: int, split: int, texts: Iterator[str]) -> Iterator[pa.RecordBatch]:
+            return _parse_split(file, split, texts, starts_inside(file, split), LONGEST_RECORD)
 
-    mended = materialize(_mend(parsed.where(F.isnotnull("end")).drop("fields")))
-    later = mended.where("number > 0 AND size(fields) > 0").drop("number")
-    return mended.where("number = 0").drop("number"), parsed.where(F.isnull("end")).select(later.columns).union(later)
+        wrong = [(file, split) for file, split, guess, *_ in notes if guess != starts_inside(file, split)]
+        if wrong:
+            misread = F.broadcast(spark.createDataFrame(wrong, "file long, split long"))
+            reread = _store_splits(pieces.join(misread, misread.columns, "left_semi"), parse_again)
+            parsed = parsed.join(misread, misread.columns, "left_anti").unionByName(reread)
+    return parsed
+
+
+def _store_splits(pieces: DataFrame, parse: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, split), texts in _texts_by_split(batches):
+            yield from parse(file, split, texts)
+
+    # This is a copy of all the text, which the default codec leaves much larger.
+    return materialize(pieces.mapInArrow(parse_splits, from_arrow_schema(_PARSED)), compression="zstd")
 
 
 @contextmanager
@@ -86,19 +120,10 @@ def _same_splits(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(_LEAST_SPLITS)
 
 
-def _state_changes(pieces_with_quotes: DataFrame) -> dict[int, list[int]]:
+def _state_changes(notes: list[Row]) -> dict[int, list[int]]:
     """Per file, the splits that start inside quotes and end outside, or the other way round."""
-
-    def try_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, split), texts in _texts_by_split(batches):
-            states = [False, True]
-            for text in texts:
-                states = [not _BALANCED.fullmatch('"' * inside + text) for inside in states]
-            yield pa.record_batch({"file": [file], "split": [split], "ends_inside": [states]})
-
-    one_row_per_split = pieces_with_quotes.mapInArrow(try_both, "file long, split long, ends_inside array<boolean>")
     changes: dict[int, list[int]] = {}
-    for file, split, ends_inside in sorted(one_row_per_split.collect()):
+    for file, split, _, *ends_inside in sorted(notes):
         starts_inside = len(changes.get(file, [])) % 2
         if ends_inside[starts_inside] != starts_inside:
             changes.setdefault(file, []).append(split)
@@ -122,22 +147,44 @@ def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[i
     return ((key, map(itemgetter(1), parts)) for key, parts in groupby(runs(), itemgetter(0)))
 
 
-def _parse_split(file: int, split: int, texts: Iterator[str], inside: bool) -> Iterator[pa.RecordBatch]:
+def _parse_on_a_guess(file: int, split: int, texts: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    """The split as parsed from its likelier start, and then its note."""
+    first, states = next(texts), [False, True]
+    guess = split > 0 and bool(_FIRST_QUOTE_CLOSES.match(first))
+
+    def follow_quotes(text: str) -> str:
+        after = {inside: not _BALANCED.fullmatch('"' * inside + text) for inside in set(states)}
+        states[:] = [after[inside] for inside in states]
+        return text
+
+    try:
+        longest = min(LONGEST_RECORD, _LONGEST_GUESSED_RECORD)
+        yield from _parse_split(file, split, map(follow_quotes, chain([first], texts)), guess, longest)
+    except (RecordTooLong, csv.Error):
+        guess = None
+        for text in texts:
+            follow_quotes(text)
+    yield _batch(file, split, [None], guess=guess, from_outside=states[False], from_inside=states[True])
+
+
+def _parse_split(file: int, split: int, texts: Iterator[str], inside: bool, longest: int) -> Iterator[pa.RecordBatch]:
     """The split's whole records, and as loose ends its text up to the first record's end and after the last one's."""
-    unfinished, is_first = "", True
+    unfinished, head = "", None
     for text in texts:
         scanned = '"' * inside + text
         last_end = _RECORDS.match(scanned).end()
         if last_end:
             start = inside
-            if is_first:
-                start, is_first = _RECORD.match(scanned).end(), False
-                yield _batch(file, [None], 2 * split, unfinished + scanned[inside:start])
-                unfinished = ""
-            yield _batch(file, list(filter(None, _rows(unfinished + scanned[start:last_end]))))
-        unfinished = _within_limit(scanned[last_end:] if last_end else unfinished + text)
+            if head is None:
+                start = _RECORD.match(scanned).end()
+                head, unfinished = unfinished + scanned[inside:start], ""
+            yield _batch(file, split, list(filter(None, _rows(unfinished + scanned[start:last_end]))))
+        unfinished = _within_limit(scanned[last_end:] if last_end else unfinished + text, longest)
         inside = not _BALANCED.fullmatch(scanned, last_end)
-    yield _batch(file, [None], 2 * split + 1, unfinished)
+    # Stored side by side, the loose ends are found without reading the Parquet pages before them.
+    if head is not None:
+        yield _batch(file, split, [None], end=2 * split, text=head)
+    yield _batch(file, split, [None], end=2 * split + 1, text=unfinished)
 
 
 def _mend(loose_ends: DataFrame) -> DataFrame:
@@ -151,7 +198,7 @@ def _mend(loose_ends: DataFrame) -> DataFrame:
         for (file, number), parts in groupby(ends, itemgetter("file", "number")):
             text = ""
             for part in parts:
-                text = _within_limit(text + part["text"])
+                text = _within_limit(text + part["text"], LONGEST_RECORD)
             fields = pa.array([next(_rows(text), [])], _FIELDS)
             yield pa.record_batch({"file": [file], "number": [number], "fields": fields})
 
@@ -159,9 +206,9 @@ def _mend(loose_ends: DataFrame) -> DataFrame:
     return in_order.mapInArrow(join_texts, "file long, number long, fields array<string>")
 
 
-def _within_limit(record: str) -> str:
-    if len(record) > LONGEST_RECORD:
-        raise ValueError(f"A CSV record is longer than {LONGEST_RECORD} characters; is a quote left open?")
+def _within_limit(record: str, longest: int) -> str:
+    if len(record) > longest:
+        raise RecordTooLong(f"A CSV record is longer than {longest} characters; is a quote left open?")
     return record
 
 
@@ -170,9 +217,10 @@ def _rows(text: str) -> Iterator[list[str]]:
     return csv.reader(io.StringIO(text, newline=""))
 
 
-def _batch(file: int, fields: list, end: int | None = None, text: str | None = None) -> pa.RecordBatch:
-    def repeated(value: int | str | None, kind: str) -> pa.Array:
-        return pa.repeat(pa.scalar(value, kind), len(fields))
+def _batch(file: int, split: int, fields: list, **same_in_all_rows: int | str | None) -> pa.RecordBatch:
+    values = {"file": file, "split": split, **same_in_all_rows}
+
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        return pa.array(fields, kind) if name == "fields" else pa.repeat(pa.scalar(values.get(name), kind), len(fields))
 
-    columns = [repeated(file, "int64"), pa.array(fields, _FIELDS), repeated(end, "int64"), repeated(text, "string")]
-    return pa.record_batch(columns, ["file", "fields", "end", "text"])
+    return pa.record_batch([column(field.name, field.type) for field in _PARSED], schema=_PARSED)

@@ -113,6 +113,56 @@ def test_a_quote_that_never_closes_cannot_swallow_a_large_file(spark, tmp_path,
             read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS)
 
 
+def bytes_read(spark) -> int:
+    return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def assert_read_as_by_the_csv_module(spark, path, text):
+    path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+    header, *rows = csv.reader(io.StringIO(text, newline=""))
+    headers, records = csv_records.read_records(spark, [str(path)])
+    assert [row.fields for row in headers.collect()] == [header]
+    assert sorted(row.fields for row in records.collect()) == sorted(filter(None, rows))
+
+
+def test_a_file_is_scanned_once_although_its_splits_start_inside_quotes(spark, tmp_path):
+    description = "a line, and then another\n" * 40 + "the end"
+    text = ",permit_ID,full_description\n" + f'0,a,"{description}"\n' * 6000
+    (tmp_path / "full_descriptions0.csv").write_text(text)
+    before = bytes_read(spark)
+    with session_settings(spark, {SPLIT_SIZE: "1m"}):
+        table = read_csv_table(spark, str(tmp_path), schemas.FULL_DESCRIPTIONS)
+    assert len(text) <= bytes_read(spark) - before < 1.5 * len(text)
+    assert not any(name.endswith(".csv") for name in table.inputFiles())
+    assert_same_rows(table.groupBy(*table.columns).count(), [("a", description, 0, 0, 6000)])
+
+
+@pytest.mark.parametrize("longest_guess", [1000, 20])
+def test_splits_whose_first_quote_misleads_are_parsed_again(spark, tmp_path, monkeypatch, longest_guess):
+    monkeypatch.setattr(csv_records, "_LONGEST_GUESSED_RECORD", longest_guess)
+    # Made up to mislead: inch marks that seem to close a value, and a value that seems to hold records.
+    rows = ['1,slab 4",x'] * 20 + ['2,"' + "not,a,record\n" * 30 + '",y', ",,", "", '3,"",'] + ["4,plain,z"] * 20
+    with session_settings(spark, {SPLIT_SIZE: "100", BATCH_ROWS: "3"}):
+        assert_read_as_by_the_csv_module(spark, tmp_path / "rows.csv", "\n".join(["id,text,more", *rows, *rows]))
+
+
+def test_an_inspection_load_keeps_repeated_and_empty_rows_and_survives_a_bad_export(spark, tmp_path):
+    exports, output = tmp_path / "exports", str(tmp_path / "tables")
+    public = [{"permit": "1 2", "inspection_date": "1/2/2019", "inspection_result": "Approved"}, {}] * 2
+    write_exports(exports, inspections=public)
+    (exports / "inspection_requests1.csv").write_text(",permit_ID,section,date,status,inspector,status\n" * 2)
+    (exports / "inspection_requests2.csv").write_text(",permit_ID,section,date,status,inspector\n")
+    day = date(2019, 1, 2)
+    expected = [("public", None, 4, 2, 2, 2, day, day), ("scraped", 1, 1, 0, 1, 0, None, None)]
+    assert_same_rows(loads.load_inspection_files(spark, str(exports), output), expected)
+
+    write_exports(exports, inspections=public[:1])
+    (exports / "inspection_requests3.csv").write_text(",permit_ID,section,date,status\n")
+    with pytest.raises(InputError, match=r"inspection_requests3\.csv lacks .*'inspector'"):
+        loads.load_inspection_files(spark, str(exports), output)
+    assert read_table(spark, output, schemas.INSPECTIONS).count() == 4
+
+
 def test_inspection_load_report(spark, tmp_path):
     header = "Inspection Result,PERMIT,Inspection Date,Inspection Type\n"
     (tmp_path / "inspections.csv").write_text(f"{header}Approved,1 2 3,1/2/2019,Frame\n,,,\nApproved ,4,2020-05-06,\n")
