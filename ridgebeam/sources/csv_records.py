Scan CSV by line instead of by field in load_permits_csv

Symptom: load_permits_csv cut its files at every comma, so Spark handled more than nine rows for each permit.
Evidence: For 1,013,040 permits the text scan gave 9,550,430 rows and was the costliest stage; the job read 12,863,111 rows in 35.6 CPU seconds.
Fix: Uncompressed files with LF or CRLF line ends are cut at line feeds, and reach Python in batches of 256 KB. Other files are cut at commas as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 652 -> 615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.52 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3223 -> 2229 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.38 -> 15.23 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 787 -> 601 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.52 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,10 +13,12 @@ import re
 import sys
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from threading import Lock
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ridgebeam.sources.folders import materialize
+from ridgebeam.operators.overlap import run_together
+from ridgebeam.sources.folders import hadoop_path, materialize
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +44,7 @@ _QUOTES = r'(?<=[^,\r\n])"|"(?:[^"]++|"")*+"'
 _BALANCED = re.compile(rf'(?:[^"]++|{_QUOTES})*+')
 _RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTES})*+[\r\n]')
 _RECORDS = re.compile(f"(?:{_RECORD.pattern})*+")
-# A text most likely starts inside quotes if its first single quote ends a field and does not start one.
+# A text most likely starts inside quotes if its first undoubled quote ends a field and does not start one.
 _FIRST_QUOTE_CLOSES = re.compile(r'(?:[^"]++|"")*+(?<![,\r\n])"(?![^,\r\n])')
 
 _FIELDS = pa.list_(pa.string())
@@ -50,7 +53,9 @@ _NOTE = {"guess": "bool", "from_outside": "bool", "from_inside": "bool"}
 # The fields of a whole record, or the text of a loose end and its place in the file, or the note on a split.
 _PARSED = pa.schema({"file": "int64", "split": "int64", "fields": _FIELDS, "end": "int64", "text": "string"} | _NOTE)
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PINNING = Lock()
+_PEEKED_BYTES, _PEEKS_AT_ONCE = 4096, 32
 
 
 class RecordTooLong(ValueError):
@@ -67,20 +72,50 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
 
     Records may end in LF, CRLF or CR, and line breaks inside quotes are kept as they are.
     """
-    # Files are cut at commas, which they have in common whichever way their lines end.
-    parsed = _parse_files(spark.read.text(list(paths), lineSep=","))
-    mended = materialize(_mend(parsed.where(F.isnotnull("end")).select("file", "end", "text")))
+    scan, separator = _scan(spark, paths)
+    parsed = _parse_files(scan, separator)
+    # A scan by lines hides the line feed that each file ends in. It counts if a quote is left open.
+    hidden_end = "\n" if separator == "\n" else ""
+    mended = materialize(_mend(parsed.where(F.isnotnull("end")).select("file", "end", "text"), hidden_end))
     later = mended.where("number > 0 AND size(fields) > 0").drop("number")
     whole = parsed.where(F.isnotnull("fields")).select(later.columns)
     return mended.where("number = 0").drop("number"), whole.union(later)
 
 
-def _parse_files(scan: DataFrame) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, str]:
+    """The text of the files in pieces, and the separator that it is cut at.
+
+    Lines make far fewer rows, but commas are what files have in common whichever way their lines end.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n")
+    peeks = [partial(_has_line_feeds, spark, unquote(uri)) for uri in lines.inputFiles()]
+    if all(run_together(spark, peeks, _PEEKS_AT_ONCE)):
+        return lines, "\n"
+    return spark.read.text(list(paths), lineSep=","), ","
+
+
+def _has_line_feeds(spark: SparkSession, path: str) -> bool:
+    """Whether the file is uncompressed, and LF or CRLF ends its last line and most lines near either end."""
+    if not path.endswith(".csv"):
+        return False
+    file_system, location = hadoop_path(spark, path)
+    size = file_system.getFileStatus(location).getLen()
+    if not size:
+        return True
+    with closing(file_system.open(location)) as stream:
+        head = stream.readNBytes(_PEEKED_BYTES)
+        stream.seek(max(size - _PEEKED_BYTES, 0))
+        tail = stream.readNBytes(_PEEKED_BYTES)
+    return tail.endswith(b"\n") and all(2 * part.count(b"\n") > part.count(b"\r") for part in (head, tail))
+
+
+def _parse_files(scan: DataFrame, separator: str) -> DataFrame:
     """The whole records and loose ends of every split. The text is scanned again only after a wrong guess."""
     spark = scan.sparkSession
     pieces = scan.select(file_key(), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
-    with _same_splits(spark):
-        parsed = _store_splits(pieces, _parse_on_a_guess)
+    # Batches are limited by their size, or a task would hold the more text the longer the lines are.
+    with _same_splits(spark), _setting(spark, _BATCH_BYTES, "256k"):
+        parsed = _store_splits(pieces, separator, _parse_on_a_guess)
         notes = parsed.where(F.isnotnull("from_outside")).select("file", "split", *_NOTE).collect()
         changes = _state_changes(notes)
 
@@ -93,14 +128,14 @@ def _parse_files(scan: DataFrame) -> DataFrame:
         wrong = [(file, split) for file, split, guess, *_ in notes if guess != starts_inside(file, split)]
         if wrong:
             misread = F.broadcast(spark.createDataFrame(wrong, "file long, split long"))
-            reread = _store_splits(pieces.join(misread, misread.columns, "left_semi"), parse_again)
+            reread = _store_splits(pieces.join(misread, misread.columns, "left_semi"), separator, parse_again)
             parsed = parsed.join(misread, misread.columns, "left_anti").unionByName(reread)
     return parsed
 
 
-def _store_splits(pieces: DataFrame, parse: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+def _store_splits(pieces: DataFrame, separator: str, parse: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
     def parse_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, split), texts in _texts_by_split(batches):
+        for (file, split), texts in _texts_by_split(batches, separator):
             yield from parse(file, split, texts)
 
     # This is a copy of all the text, which the default codec leaves much larger.
@@ -111,13 +146,22 @@ def _store_splits(pieces: DataFrame, parse: Callable[..., Iterator[pa.RecordBatc
 def _same_splits(spark: SparkSession) -> Iterator[None]:
     """Spark sizes splits by the cores it has at the moment, and executors may come or go between the passes."""
     with _PINNING:
-        chosen = spark.conf.get(_LEAST_SPLITS, None)
-        spark.conf.set(_LEAST_SPLITS, chosen or spark.sparkContext.defaultParallelism)
-        try:
+        least_splits = spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism
+        with _setting(spark, _LEAST_SPLITS, least_splits):
             yield
-        finally:
-            if not chosen:
-                spark.conf.unset(_LEAST_SPLITS)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
 
 
 def _state_changes(notes: list[Row]) -> dict[int, list[int]]:
@@ -130,8 +174,10 @@ def _state_changes(notes: list[Row]) -> dict[int, list[int]]:
     return changes
 
 
-def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[str]]]:
-    """Each split's text in parts. A part starts with the comma before it, unless it starts the file."""
+def _texts_by_split(
+    batches: Iterator[pa.RecordBatch], separator: str
+) -> Iterator[tuple[tuple[int, int], Iterator[str]]]:
+    """Each split's text in parts. A part starts with the separator before it, unless it starts the file."""
 
     def runs() -> Iterator[tuple[tuple[int, int], str]]:
         previous = None
@@ -140,8 +186,9 @@ def _texts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[i
             cuts = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
             for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
                 key = files.item(start), splits.item(start)
-                text = pc.binary_join(pa.ListArray.from_arrays([start, stop], batch["value"]), b",")[0].as_py()
-                yield key, "," * (key == previous or key[1] > 0) + text.decode(errors="replace")
+                pieces = pa.ListArray.from_arrays([start, stop], batch["value"])
+                text = pc.binary_join(pieces, separator.encode())[0].as_py()
+                yield key, separator * (key == previous or key[1] > 0) + text.decode(errors="replace")
                 previous = key
 
     return ((key, map(itemgetter(1), parts)) for key, parts in groupby(runs(), itemgetter(0)))
@@ -187,7 +234,7 @@ def _parse_split(file: int, split: int, texts: Iterator[str], inside: bool, long
     yield _batch(file, split, [None], end=2 * split + 1, text=unfinished)
 
 
-def _mend(loose_ends: DataFrame) -> DataFrame:
+def _mend(loose_ends: DataFrame, hidden_end: str) -> DataFrame:
     """The records that loose ends make up, with their ``number`` among those of the file."""
     # An even end finishes a record, so the even ends before a loose end number its record.
     earlier = Window.partitionBy("file").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
@@ -199,7 +246,7 @@ def _mend(loose_ends: DataFrame) -> DataFrame:
             text = ""
             for part in parts:
                 text = _within_limit(text + part["text"], LONGEST_RECORD)
-            fields = pa.array([next(_rows(text), [])], _FIELDS)
+            fields = pa.array([next(_rows(text + hidden_end), [])], _FIELDS)
             yield pa.record_batch({"file": [file], "number": [number], "fields": fields})
 
     in_order = numbered.sortWithinPartitions("file", "end")

@@ -32,6 +32,7 @@ from tests.support import (
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -146,6 +147,65 @@ def test_splits_whose_first_quote_misleads_are_parsed_again(spark, tmp_path, mon
         assert_read_as_by_the_csv_module(spark, tmp_path / "rows.csv", "\n".join(["id,text,more", *rows, *rows]))
 
 
+@pytest.fixture
+def scanned_rows(monkeypatch):
+    """The number of rows in each scan of CSV text."""
+    counts, store_splits = [], csv_records._store_splits
+
+    def counting(pieces, *others):
+        counts.append(pieces.count())
+        return store_splits(pieces, *others)
+
+    monkeypatch.setattr(csv_records, "_store_splits", counting)
+    return counts
+
+
+def test_permits_are_scanned_by_line_and_keep_repeated_and_empty_rows(spark, tmp_path, scanned_rows):
+    text = ' a, "b"\r\nc\rd\n'
+    row = {"permit_id": "1-2", "license_no": 5, "issue_date": "1/2/2019", "work_description": text}
+    exports = write_exports(tmp_path / "100% a+b", permits=[row, {"permit_id": ""}] * 50)
+    loaded = loads.load_permits_csv(spark, exports)
+    assert scanned_rows == [1 + 50 * 4]
+    assert_same_rows(loaded, [("1-2", 5, None, None, None, date(2019, 1, 2), None, text, None), (None,) * 9] * 50)
+    assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+@pytest.mark.parametrize("settings", [{}, {SPLIT_SIZE: "97", BATCH_ROWS: "3"}], ids=str)
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_scan_by_line_keeps_every_line_break(spark, tmp_path, scanned_rows, end, settings):
+    # Sloppy on purpose: stray quotes, blank lines, and a last quote that never closes.
+    body = "".join(random.Random(5).choices(["a", "é", ",", ",", '"', '""', "\r", end, end, end], k=600))
+    text = f'id,text{end}{body}x",{end}1,"open{end}{end}'
+    with session_settings(spark, settings):
+        assert_read_as_by_the_csv_module(spark, tmp_path / "rows.csv", text)
+    assert scanned_rows[0] == text.count("\n")
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("rows.csv", "id,text\n" + "1,a\r" * 3000 + "2,b\n"),
+        ("rows.csv", 'id,text\n1,a\n2,"open'),
+        ("rows.csv.gz", 'id,text\n1,a\n2,"open\n'),
+    ],
+    ids=["mostly CR", "no last line feed", "compressed"],
+)
+def test_files_that_may_lack_line_feeds_are_cut_at_commas(spark, tmp_path, scanned_rows, name, text):
+    # The files are made up, and damaged on purpose.
+    assert_read_as_by_the_csv_module(spark, tmp_path / name, text)
+    assert scanned_rows == [text.count(",") + 1]
+
+
+def test_long_lines_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def batch_length(text):
+        return iter([[str(len(text))]])
+
+    monkeypatch.setattr(csv_records, "_rows", batch_length)
+    (tmp_path / "rows.csv").write_text(("a," * 1000 + "\n") * 1000)
+    _, records = csv_records.read_records(spark, [str(tmp_path)])
+    assert max(int(row.fields[0]) for row in records.collect()) < 300_000
+
+
 def test_an_inspection_load_keeps_repeated_and_empty_rows_and_survives_a_bad_export(spark, tmp_path):
     exports, output = tmp_path / "exports", str(tmp_path / "tables")
     public = [{"permit": "1 2", "inspection_date": "1/2/2019", "inspection_result": "Approved"}, {}] * 2
